@@ -21,6 +21,7 @@ from synclane.operators.diff import COMPANY_COMPARE, CONTACT_COMPARE, FACILITY_C
 from synclane.operators.match import attach_record_ids, match_contacts, target_lookup
 from synclane.operators.names import match_by_name as name_match
 from synclane.plans import entity as P
+from synclane.plans import run
 from synclane.plans.edge import CHANGE_COLUMNS, EdgePlan
 from synclane.plans.sequence import with_sequence
 from synclane.sources import loaders as L
@@ -635,3 +636,40 @@ def enrich_matched_records(spark: SparkSession, root: str) -> DataFrame:
         .select(*[c for c in inputs.companies.columns if c != ORD],
                 "src_external_id", "src_name", "src_state", "src_zip", "src_phone")
     )
+
+
+# Whole runs and applying plans ----------------------------------------------
+
+# Rows per file of a chunked batch export; the importer's upload limit.
+DEFAULT_MAX_ROWS = 500
+
+
+def full_sync(spark: SparkSession, root: str) -> DataFrame:
+    return run.full_sync(_inputs(spark, root), output_dir(spark, "full_sync"))
+
+
+def bootstrap_edge_export(spark: SparkSession, root: str) -> DataFrame:
+    inputs = load_inputs(spark, root, with_targets=False)
+    return run.bootstrap_edge_export(inputs, output_dir(spark, "bootstrap_edge_export"))
+
+
+def chunked_batch_export(spark: SparkSession, root: str, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
+    return run.chunked_batch_export(_inputs(spark, root), output_dir(spark, "chunked_batch_export"), max_rows)
+
+
+def matched_entity_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    return run.write_snapshots(_inputs(spark, root), output_dir(spark, "matched_entity_snapshot"))
+
+
+def apply_facility_sync(spark: SparkSession, root: str) -> DataFrame:
+    nxt = run.apply_facility_sync(_inputs(spark, root), output_dir(spark, "apply_facility_sync"))
+    return nxt.select("record_id", "external_id", "name", "ccn", "zip", "phone", "npi", "beds", "company_ids")
+
+
+def apply_edge_changes(spark: SparkSession, root: str) -> DataFrame:
+    out = output_dir(spark, "apply_edge_changes")
+    return _publish(run.apply_edge_changes(_inputs(spark, root)), f"{out}/facility_company_ids")
+
+
+def sync_convergence(spark: SparkSession, root: str) -> DataFrame:
+    return run.sync_convergence(_inputs(spark, root), output_dir(spark, "sync_convergence"))
