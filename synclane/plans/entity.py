@@ -57,25 +57,38 @@ def _reject(missing: Column, insert_first: Column, update_kept: Column) -> Colum
     )
 
 
-def facility_plan(inputs: Inputs) -> DataFrame:
-    """Plan for in-scope facilities, deduplicated by provider number.
+def facility_candidates(orgs: DataFrame, facilities: DataFrame) -> DataFrame:
+    """Row-local part of the facility plan: projection, match and diff.
+
+    Each source row is handled on its own against the target snapshot, so
+    this step can run per micro-batch of a stream.
+    """
+    source = scope.in_scope_facilities(orgs)
+    matched = attach_record_ids(source, facilities, _fields(FACILITY_COMPARE))
+    return _classify(matched, FACILITY_COMPARE)
+
+
+def label_facility_plan(candidates: DataFrame, order: list[str] | None = None) -> DataFrame:
+    """Order-dependent part: reject reasons by provider number and record.
 
     Insert candidates keep the first row per CCN (SNF rows before ALF rows, then
     row order). Update candidates keep the first per CCN and then the first per
     record among the survivors. A missing CCN rejects either kind.
     """
-    source = scope.in_scope_facilities(inputs.orgs)
-    matched = attach_record_ids(source, inputs.facilities, _fields(FACILITY_COMPARE))
-    plan = _classify(matched, FACILITY_COMPARE)
     has_key = F.col("ccn") != ""
-    order = ["priority", ORD]
-    plan = flag_first(plan, ["ccn"], order, {"_insert_first": (F.col("action") == "insert") & has_key})
+    order = order or ["priority", ORD]
+    plan = flag_first(candidates, ["ccn"], order, {"_insert_first": (F.col("action") == "insert") & has_key})
     plan = cascade_first(plan, ["ccn"], ["record_id"], order, "_update_kept",
                          (F.col("action") == "update") & has_key)
     reject = _reject(~has_key, F.col("_insert_first"), F.col("_update_kept"))
     return plan.withColumn("reject_reason", reject).drop("_insert_first", "_update_kept")
 
 
+def facility_plan(inputs: Inputs) -> DataFrame:
+    """Plan for in-scope facilities, deduplicated by provider number."""
+    return label_facility_plan(facility_candidates(inputs.orgs, inputs.facilities))
+
+
 def company_plan(inputs: Inputs) -> DataFrame:
     """Plan for parent companies, deduplicated by external id then record."""
     source = scope.company_projection(inputs.orgs)

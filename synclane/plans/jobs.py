@@ -631,10 +631,9 @@ def enrich_matched_records(spark: SparkSession, root: str) -> DataFrame:
         F.col("external_id").alias("src_external_id"), F.col("name").alias("src_name"),
         F.col("state").alias("src_state"), F.col("zip").alias("src_zip"), F.col("phone").alias("src_phone"))
     return (
-        inputs.companies.drop(ORD).join(chosen, "record_id", "left")
+        inputs.companies.join(chosen, "record_id", "left")
         .join(src, "src_external_id", "left")
-        .select(*[c for c in inputs.companies.columns if c != ORD],
-                "src_external_id", "src_name", "src_state", "src_zip", "src_phone")
+        .select("record_id", "name", "src_external_id", "src_name", "src_state", "src_zip", "src_phone")
     )
 
 
