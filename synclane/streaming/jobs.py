@@ -20,7 +20,10 @@ from synclane.plans import entity as P
 from synclane.sources.sinks import output_dir, write_csv
 from synclane.sources.tables import ORD, SCHEMAS, check_schema, load_inputs, read_table, table_path
 
-ROW_POSITION = F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+
+def row_position():
+    """Storage position of a streamed row: (file path, row index in the file)."""
+    return F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
 
 
 def stream_table(spark: SparkSession, path: str, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -35,7 +38,7 @@ def stream_table(spark: SparkSession, path: str, table: str, files_per_batch: in
     reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    stream = reader.parquet(pattern).withColumn(ORD, ROW_POSITION)
+    stream = reader.parquet(pattern).withColumn(ORD, row_position())
     return check_schema(stream, SCHEMAS[table], table)
 
 
