@@ -23,6 +23,8 @@ class EdgePlan:
     """
 
     inputs: Inputs
+    # The resolved desired links when already computed (e.g. a written table).
+    resolved_table: DataFrame | None = None
 
     @cached_property
     def desired(self) -> DataFrame:
@@ -30,6 +32,8 @@ class EdgePlan:
 
     @cached_property
     def resolved(self) -> DataFrame:
+        if self.resolved_table is not None:
+            return self.resolved_table
         return E.resolve_edge_ids(self.desired, self.inputs)
 
     @cached_property

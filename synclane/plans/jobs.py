@@ -657,7 +657,7 @@ def chunked_batch_export(spark: SparkSession, root: str, max_rows: int = DEFAULT
 
 
 def matched_entity_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    return run.write_snapshots(_inputs(spark, root), output_dir(spark, "matched_entity_snapshot"))
+    return run.write_snapshots(_plans(_inputs(spark, root)), output_dir(spark, "matched_entity_snapshot"))
 
 
 def apply_facility_sync(spark: SparkSession, root: str) -> DataFrame:

@@ -15,7 +15,6 @@ from synclane.operators import edges as E
 from synclane.operators import reports as R
 from synclane.operators import review as V
 from synclane.operators import scope
-from synclane.operators.match import attach_record_ids, match_contacts
 from synclane.plans import entity as P
 from synclane.plans.apply import apply_entity_plan, apply_link_changes
 from synclane.plans.edge import CHANGE_COLUMNS, EdgePlan
@@ -39,26 +38,27 @@ def _union_all(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
-def matched_snapshots(inputs: Inputs) -> dict[str, DataFrame]:
-    """The matched entity tables before cleaning, each with its record id."""
-    fac = attach_record_ids(scope.in_scope_facilities(inputs.orgs), inputs.facilities)
-    com = attach_record_ids(scope.company_projection(inputs.orgs), inputs.companies)
-    con = match_contacts(scope.contact_survivorship(inputs.people), inputs.contacts)
+def matched_snapshots(plans: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The matched entity tables before cleaning, each with its record id.
+
+    Every plan holds one row per in-scope source record with its projected
+    fields and match, so the snapshots are projections of the plans.
+    """
     return {
-        "facility": fac.select(*scope.FACILITY_FIELDS, "record_id"),
-        "company": com.select(*scope.COMPANY_FIELDS, "record_id"),
-        "contact": con.select(*P.BATCH_COLUMNS["contact"], "record_id"),
+        "facility": plans["facility"].select(*scope.FACILITY_FIELDS, "record_id"),
+        "company": plans["company"].select(*scope.COMPANY_FIELDS, "record_id"),
+        "contact": plans["contact"].select(*P.BATCH_COLUMNS["contact"], "record_id"),
     }
 
 
-def write_snapshots(inputs: Inputs, root: str) -> DataFrame:
+def write_snapshots(plans: dict[str, DataFrame], root: str) -> DataFrame:
     """Write the three matched snapshots; rows written per entity."""
-    spark = inputs.orgs.sparkSession
     counts = []
-    for entity, df in matched_snapshots(inputs).items():
+    for entity, df in matched_snapshots(plans).items():
         path = f"{root}/snapshot_{entity}"
         write_csv(df, path)
-        counts.append(_count(read_csv(spark, path, written_schema(df)), entity).withColumnRenamed("output", "entity"))
+        written = read_csv(df.sparkSession, path, written_schema(df))
+        counts.append(_count(written, entity).withColumnRenamed("output", "entity"))
     return _union_all(counts)
 
 
@@ -72,9 +72,11 @@ def full_sync(inputs: Inputs, root: str, pipeline: str = P.DEFAULT_PIPELINE) ->
     for entity, plan in plans.items():
         write_csv(P.new_batch(plan, entity, pipeline), f"{root}/batches/{entity}_new")
         write_csv(P.update_batch(plan, entity), f"{root}/batches/{entity}_update")
-    write_snapshots(inputs, f"{root}/snapshots")
+    write_snapshots(plans, f"{root}/snapshots")
 
-    edges = EdgePlan(inputs)
+    resolved = publish(E.resolve_edge_ids(E.desired_edges(inputs.orgs, inputs.people), inputs),
+                       f"{root}/_plans/resolved_edges")
+    edges = EdgePlan(inputs, resolved)
     changes = publish(edges.changes, f"{root}/_plans/edge_changes")
     write_csv(changes.select(*CHANGE_COLUMNS), f"{root}/edge_changes", partition_by=["tier", "action", "edge_type"])
     pending = publish(edges.pending, f"{root}/_plans/pending_edges")
@@ -83,7 +85,7 @@ def full_sync(inputs: Inputs, root: str, pipeline: str = P.DEFAULT_PIPELINE) ->
     review = publish(V.transition_review(V.classify_transitions(changes), inputs.facilities, inputs.companies),
                      f"{root}/_plans/transition_review")
     write_csv(review, f"{root}/transition_review")
-    summary = publish(R.sync_summary(plans, edges.desired), f"{root}/_plans/sync_summary")
+    summary = publish(R.sync_summary(plans, resolved), f"{root}/_plans/sync_summary")
     write_csv(summary, f"{root}/sync_summary")
     manifest = publish(R.import_manifest(plans, changes), f"{root}/_plans/import_manifest")
     write_csv(manifest, f"{root}/import_manifest")
