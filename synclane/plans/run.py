@@ -171,10 +171,15 @@ def apply_edge_changes(inputs: Inputs) -> DataFrame:
     return nxt.select("record_id", "company_ids")
 
 
-def _next_targets(inputs: Inputs, root: str) -> Inputs:
+def _round_plans(inputs: Inputs, root: str) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Publish the three entity plans and the link changes of one round."""
+    plans = {e: publish(fn(inputs), f"{root}/plan_{e}") for e, fn in P.ENTITY_PLANS.items()}
+    changes = publish(EdgePlan(inputs).changes.select(*CHANGE_COLUMNS), f"{root}/plan_edges")
+    return plans, changes
+
+
+def _next_targets(inputs: Inputs, plans: dict[str, DataFrame], changes: DataFrame, root: str) -> Inputs:
     """Load every standard batch into the target and write the next snapshot."""
-    plans = {e: fn(inputs) for e, fn in P.ENTITY_PLANS.items()}
-    changes = EdgePlan(inputs).changes.select(*CHANGE_COLUMNS)
     fac = apply_entity_plan(inputs.facilities, plans["facility"], "facility")
     fac = apply_link_changes(fac, changes, E.FACILITY_COMPANY, "company_ids")
     com = apply_entity_plan(inputs.companies, plans["company"], "company")
@@ -189,17 +194,14 @@ def _next_targets(inputs: Inputs, root: str) -> Inputs:
     )
 
 
-def remaining_work(inputs: Inputs) -> dict[str, int]:
+def remaining_work(plans: dict[str, DataFrame], changes: DataFrame) -> dict[str, int]:
     """Loadable inserts and updates, and link changes by tier (four scalars)."""
-    parts = [
-        fn(inputs).where(F.col("reject_reason").isNull()).select("action")
-        for fn in P.ENTITY_PLANS.values()
-    ]
-    work = _union_all(parts).agg(
+    rows = _union_all([p.where(F.col("reject_reason").isNull()).select("action") for p in plans.values()])
+    work = rows.agg(
         F.count_if(F.col("action") == "insert").alias("inserts"),
         F.count_if(F.col("action") == "update").alias("updates"),
     ).first()
-    links = EdgePlan(inputs).changes.agg(
+    links = changes.agg(
         F.count_if(F.col("tier") == "standard").alias("standard"),
         F.count_if(F.col("tier") == "protected").alias("protected"),
     ).first()
@@ -209,22 +211,24 @@ def remaining_work(inputs: Inputs) -> dict[str, int]:
     }
 
 
-def sync_convergence(inputs: Inputs, root: str, max_rounds: int = 4) -> DataFrame:
+def sync_convergence(inputs: Inputs, root: str, max_rounds: int = 3) -> DataFrame:
     """Apply the standard work and re-plan until none is left.
 
     Protected link changes wait for review, so they are counted but never
-    applied. Each round's target is written under ``root`` and re-read, which
-    cuts the lineage between rounds. Returns one row per round.
+    applied. Each round publishes its plans once, counts them, and writes the
+    next target under ``root``; re-reading it cuts the lineage between rounds.
+    Returns one row per round with the work its plan still holds.
     """
     spark = inputs.orgs.sparkSession
     rows = []
     current = inputs
     for rnd in range(max_rounds + 1):
-        work = remaining_work(current)
+        plans, changes = _round_plans(current, f"{root}/round_{rnd}")
+        work = remaining_work(plans, changes)
         rows.append((rnd, work["inserts"], work["updates"],
                      work["standard_link_changes"], work["protected_link_changes"]))
-        if rows[-1][1] == rows[-1][2] == rows[-1][3] == 0 or rnd == max_rounds:
+        if work["inserts"] == work["updates"] == work["standard_link_changes"] == 0 or rnd == max_rounds:
             break
-        current = _next_targets(current, f"{root}/round_{rnd + 1}")
+        current = _next_targets(current, plans, changes, f"{root}/round_{rnd + 1}")
     return spark.createDataFrame(rows, "round int, inserts bigint, updates bigint, "
                                        "standard_link_changes bigint, protected_link_changes bigint")
