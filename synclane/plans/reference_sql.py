@@ -1,0 +1,164 @@
+"""DuckDB statements of what some jobs return, over the input tables as views.
+
+They restate the jobs' rules in plain SQL so the Spark plans can be checked
+against an independent engine. Only jobs whose result does not depend on
+stored row order are stated.
+"""
+
+# The 50 states and DC, as a SQL list.
+_STATES = (
+    "('AL','AK','AZ','AR','CA','CO','CT','DE','FL','GA','HI','ID','IL','IN','IA','KS','KY','LA','ME','MD',"
+    "'MA','MI','MN','MS','MO','MT','NE','NV','NH','NJ','NM','NY','NC','ND','OH','OK','OR','PA','RI','SC',"
+    "'SD','TN','TX','UT','VT','VA','WA','WV','WI','WY','DC')"
+)
+
+_FIRM_TYPES = (
+    "('Skilled Nursing Facility','Assisted Living Facility',"
+    "'Skilled Nursing Facility Corporation','Assisted Living Facility Corporation')"
+)
+
+_ACTIVE = "subtype IN ('Skilled Nursing Facility','Assisted Living Facility') AND status = 'Active'"
+_CCN_RULE = "(subtype <> 'Skilled Nursing Facility' OR (ccn IS NOT NULL AND ccn <> ''))"
+
+ACTIVE_SUBTYPE_FILTER_SQL = f"""
+SELECT external_id, name, subtype, status, ccn, state, network_id FROM org_master WHERE {_ACTIVE}
+"""
+
+CONDITIONAL_CCN_FILTER_SQL = f"""
+SELECT external_id, subtype, ccn, state, network_id FROM org_master WHERE {_ACTIVE} AND {_CCN_RULE}
+"""
+
+STATE_ALLOWLIST_FILTER_SQL = f"SELECT external_id, state FROM org_master WHERE state IN {_STATES}"
+
+FIRM_TYPE_FILTER_SQL = f"SELECT * FROM person_roles WHERE firm_type IN {_FIRM_TYPES}"
+
+RECODE_SUBTYPES_SQL = """
+SELECT external_id, subtype,
+       CASE subtype WHEN 'Skilled Nursing Facility' THEN 'SNF' WHEN 'Assisted Living Facility' THEN 'ALF' END
+         AS facility_type
+FROM org_master
+"""
+
+DISTINCT_PARENT_IDS_SQL = f"""
+SELECT DISTINCT network_id FROM org_master WHERE {_ACTIVE} AND network_id IS NOT NULL
+"""
+
+PARENT_COMPANY_DISCOVERY_SQL = f"""
+SELECT external_id, name, subtype, status, state FROM org_master
+WHERE external_id IN (SELECT network_id FROM org_master WHERE {_ACTIVE} AND network_id IS NOT NULL)
+"""
+
+ROLES_IN_ALLOWED_STATES_SQL = f"""
+SELECT person_id, title, firm_type, employer_id, employer_name FROM person_roles
+WHERE firm_type IN {_FIRM_TYPES}
+  AND employer_id IN (SELECT external_id FROM org_master WHERE state IN {_STATES})
+"""
+
+FACILITY_COMPANY_EDGES_SQL = f"""
+SELECT f.external_id AS facility_external_id, f.name AS facility_name,
+       p.external_id AS company_external_id, p.name AS company_name,
+       f.network_name, 'Facility-Company' AS association_type
+FROM org_master f JOIN org_master p ON p.external_id = f.network_id
+WHERE f.{_ACTIVE.replace(" AND status", " AND f.status")} AND {_CCN_RULE.replace("subtype", "f.subtype").replace("ccn", "f.ccn")}
+"""
+
+CONTACT_FACILITY_EDGES_SQL = f"""
+SELECT person_id AS contact_external_id, first_name || ' ' || last_name AS contact_name,
+       employer_id AS facility_external_id, employer_name AS facility_name,
+       title AS contact_title, 'Contact-Facility' AS association_type
+FROM person_roles
+WHERE firm_type IN {_FIRM_TYPES}
+  AND employer_id IN (SELECT external_id FROM org_master WHERE state IN {_STATES})
+"""
+
+CONTACT_COMPANY_EDGES_SQL = f"""
+WITH fc AS ({FACILITY_COMPANY_EDGES_SQL}),
+roles AS (
+  SELECT * FROM person_roles
+  WHERE firm_type IN {_FIRM_TYPES}
+    AND employer_id IN (SELECT external_id FROM org_master WHERE state IN {_STATES})
+)
+SELECT r.person_id AS contact_external_id, r.first_name || ' ' || r.last_name AS contact_name,
+       fc.company_external_id, fc.company_name, r.title AS contact_title,
+       'Contact-Company' AS association_type
+FROM roles r JOIN fc ON fc.facility_external_id = r.employer_id
+"""
+
+COMPOSE_PERSON_NAMES_SQL = "SELECT person_id, first_name || ' ' || last_name AS full_name FROM person_roles"
+
+DUPLICATE_KEY_PROFILE_SQL = f"""
+SELECT count(*)::BIGINT AS total_rows, count(DISTINCT person_id)::BIGINT AS distinct_keys,
+       (count(*) - count(DISTINCT person_id))::BIGINT AS duplicate_rows
+FROM person_roles WHERE firm_type IN {_FIRM_TYPES}
+"""
+
+FIRM_TYPE_COUNTS_SQL = """
+SELECT firm_type, count(*)::BIGINT AS rows,
+       (row_number() OVER (ORDER BY count(*) DESC, firm_type))::INTEGER AS rank
+FROM person_roles WHERE firm_type IS NOT NULL GROUP BY firm_type
+"""
+
+APPROX_PEOPLE_PER_EMPLOYER_SQL = f"""
+SELECT employer_id, count(DISTINCT person_id)::BIGINT AS approx_people, count(*)::BIGINT AS role_rows
+FROM person_roles WHERE firm_type IN {_FIRM_TYPES} AND employer_id IS NOT NULL GROUP BY employer_id
+"""
+
+COMPANY_FACILITY_COUNTS_SQL = f"""
+WITH fc AS ({FACILITY_COMPANY_EDGES_SQL}),
+cc AS ({CONTACT_COMPANY_EDGES_SQL})
+SELECT a.company_external_id, a.facilities, a.facility_links, coalesce(b.contact_links, 0)::BIGINT AS contact_links
+FROM (SELECT company_external_id, count(DISTINCT facility_external_id)::BIGINT AS facilities,
+             count(*)::BIGINT AS facility_links FROM fc GROUP BY company_external_id) a
+LEFT JOIN (SELECT company_external_id, count(*)::BIGINT AS contact_links FROM cc GROUP BY company_external_id) b
+  USING (company_external_id)
+"""
+
+FILL_DEFAULTS_SQL = """
+SELECT 'facility' AS entity, record_id, coalesce(status_a, 'None') AS status_a, coalesce(status_b, 'None') AS status_b,
+       NULL::BIGINT AS customers_a, NULL::BIGINT AS customers_b, NULL::BIGINT AS prospects_a, NULL::BIGINT AS prospects_b
+FROM crm_facilities
+UNION ALL
+SELECT 'company', record_id, NULL, NULL, coalesce(customers_a, 0), coalesce(customers_b, 0),
+       coalesce(prospects_a, 0), coalesce(prospects_b, 0)
+FROM crm_companies
+"""
+
+PROTECTED_RECORD_FLAGS_SQL = """
+SELECT 'facility' AS entity, record_id,
+       coalesce(status_a IN ('Customer', 'Prospect'), false) OR coalesce(status_b IN ('Customer', 'Prospect'), false)
+         AS protected
+FROM crm_facilities
+UNION ALL
+SELECT 'company', record_id,
+       greatest(coalesce(customers_a, 0), coalesce(customers_b, 0), coalesce(prospects_a, 0), coalesce(prospects_b, 0)) > 0
+FROM crm_companies
+"""
+
+STANDARDIZE_ZIPS_SQL = """
+SELECT external_id, zip,
+       CASE WHEN zip IS NULL OR zip = '' THEN NULL
+            ELSE lpad(left(regexp_replace(replace(zip, '.0', ''), '[^0-9]', '', 'g'), 5), 5, '0') END AS zip_clean
+FROM org_master
+"""
+
+REFERENCE_SQL = {
+    "active_subtype_filter": ACTIVE_SUBTYPE_FILTER_SQL,
+    "conditional_ccn_filter": CONDITIONAL_CCN_FILTER_SQL,
+    "state_allowlist_filter": STATE_ALLOWLIST_FILTER_SQL,
+    "firm_type_filter": FIRM_TYPE_FILTER_SQL,
+    "recode_subtypes": RECODE_SUBTYPES_SQL,
+    "distinct_parent_ids": DISTINCT_PARENT_IDS_SQL,
+    "parent_company_discovery": PARENT_COMPANY_DISCOVERY_SQL,
+    "roles_in_allowed_states": ROLES_IN_ALLOWED_STATES_SQL,
+    "facility_company_edges": FACILITY_COMPANY_EDGES_SQL,
+    "contact_facility_edges": CONTACT_FACILITY_EDGES_SQL,
+    "contact_company_edges": CONTACT_COMPANY_EDGES_SQL,
+    "compose_person_names": COMPOSE_PERSON_NAMES_SQL,
+    "duplicate_key_profile": DUPLICATE_KEY_PROFILE_SQL,
+    "firm_type_counts": FIRM_TYPE_COUNTS_SQL,
+    "approx_people_per_employer": APPROX_PEOPLE_PER_EMPLOYER_SQL,
+    "company_facility_counts": COMPANY_FACILITY_COUNTS_SQL,
+    "fill_defaults": FILL_DEFAULTS_SQL,
+    "protected_record_flags": PROTECTED_RECORD_FLAGS_SQL,
+    "standardize_zips": STANDARDIZE_ZIPS_SQL,
+}

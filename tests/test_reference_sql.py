@@ -1,0 +1,38 @@
+"""Spark jobs against their DuckDB statements over the sf0.01 tables."""
+
+from collections import Counter
+
+import duckdb
+import pytest
+
+from synclane.plans import jobs
+from synclane.plans.reference_sql import REFERENCE_SQL
+from tests.conftest import data_dir
+
+TABLES = ("org_master", "person_roles", "crm_facilities", "crm_companies", "crm_contacts")
+
+
+@pytest.fixture(scope="module")
+def duck():
+    con = duckdb.connect()
+    root = data_dir("sf0.01")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
+    return con
+
+
+def normalise(value):
+    if isinstance(value, list):
+        return tuple(value)
+    return value
+
+
+@pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
+def test_job_equals_sql(spark, duck, name):
+    df = getattr(jobs, name)(spark, data_dir("sf0.01"))
+    expected_cur = duck.execute(REFERENCE_SQL[name])
+    expected_cols = [d[0] for d in expected_cur.description]
+    expected = Counter(tuple(normalise(v) for v in row) for row in expected_cur.fetchall())
+    assert df.columns == expected_cols
+    got = Counter(tuple(normalise(v) for v in row) for row in df.collect())
+    assert got == expected
