@@ -68,15 +68,9 @@ def standardize_phone(c: Column) -> Column:
     Anything else is the stripped original; blank input is null.
     """
     digits = F.regexp_replace(c, "[^0-9]", "")
-    ten = (
-        F.when(F.length(digits) == 10, digits)
-        .when((F.length(digits) == 11) & digits.startswith("1"), F.substring(digits, 2, 10))
-    )
-    formatted = F.concat(
-        F.lit("("), F.substring(ten, 1, 3), F.lit(") "),
-        F.substring(ten, 4, 3), F.lit("-"), F.substring(ten, 7, 4),
-    )
-    return F.when(ten.isNotNull(), formatted).otherwise(empty_to_null(strip(c)))
+    ten = F.regexp_extract(digits, "^1?([0-9]{10})$", 1)
+    formatted = F.regexp_replace(ten, "^([0-9]{3})([0-9]{3})([0-9]{4})$", "($1) $2-$3")
+    return F.when(ten != "", formatted).otherwise(empty_to_null(strip(c)))
 
 
 def standardize_zip(c: Column) -> Column:
@@ -125,8 +119,7 @@ def email_is_well_formed(c: Column) -> Column:
 
 def canon_text(c: Column) -> Column:
     """Null becomes ''; outer space removed; whole-value 'nan'/'None' is ''."""
-    s = strip(F.coalesce(c, F.lit("")))
-    return F.when(s.isin("nan", "None"), F.lit("")).otherwise(s)
+    return F.regexp_replace(strip(F.coalesce(c, F.lit(""))), "^(nan|None)$", "")
 
 
 def canon_number(c: Column) -> Column:
@@ -136,8 +129,7 @@ def canon_number(c: Column) -> Column:
 
 def canon_code(c: Column) -> Column:
     """Number form without leading zeros; '' becomes '0'."""
-    s = F.regexp_replace(canon_number(c), "^0+", "")
-    return F.when(s == "", F.lit("0")).otherwise(s)
+    return F.regexp_replace(F.regexp_replace(canon_number(c), "^0+", ""), "^$", "0")
 
 
 CANONICAL_FORMS = {"text": canon_text, "number": canon_number, "code": canon_code}

@@ -45,24 +45,37 @@ def flag_first(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     compete under it. A competing row gets true when it is the first of its key
     group by ``order`` among rows of the same condition; other rows get null.
     The order columns must be unique per row within a group.
+
+    The rows are hash-partitioned once by (key, salt). The winner aggregate and
+    the join back both read that one shuffle, so the input is computed once,
+    and the join needs no further exchange of the rows. Conditions are applied
+    inside the aggregate rather than as filters, which keeps both branches
+    identical below the shuffle.
     """
     pos = order_struct(order)
     taking_part = F.lit(False)
     for cond in flags.values():
         taking_part = taking_part | F.coalesce(cond, F.lit(False))
+    join_keys = [f"_jk{i}" for i in range(len(keys))]
+    keyed = df
+    for jk, k in zip(join_keys, keys):
+        keyed = keyed.withColumn(jk, F.when(taking_part, F.col(k)))
+    keyed = keyed.withColumn("_salt", spread_salt(taking_part, *[F.col(c) for c in order]))
+    for n, cond in flags.items():
+        keyed = keyed.withColumn(f"_in_{n}", F.coalesce(cond, F.lit(False)))
+    keyed = keyed.repartition(*join_keys, "_salt")
     winners = (
-        df.filter(taking_part)
-        .groupBy(*[F.col(k).alias(f"_wk{i}") for i, k in enumerate(keys)])
-        .agg(*[F.min(F.when(cond, pos)).alias(f"_win_{n}") for n, cond in flags.items()])
+        keyed.groupBy(*[F.col(jk).alias(f"_wk{i}") for i, jk in enumerate(join_keys)])
+        .agg(*[F.min(F.when(F.col(f"_in_{n}"), pos)).alias(f"_win_{n}") for n in flags])
         .withColumn("_wsalt", F.lit(0))
     )
-    keyed = df.withColumn("_salt", spread_salt(taking_part, *[F.col(c) for c in order]))
-    on = [F.when(taking_part, keyed[k]) == winners[f"_wk{i}"] for i, k in enumerate(keys)]
+    on = [keyed[jk] == winners[f"_wk{i}"] for i, jk in enumerate(join_keys)]
     on.append(keyed["_salt"] == winners["_wsalt"])
     flagged = keyed.join(winners, on, "left")
-    for n, cond in flags.items():
-        flagged = flagged.withColumn(n, F.when(cond, pos == F.col(f"_win_{n}")))
-    helper = [f"_wk{i}" for i in range(len(keys))] + [f"_win_{n}" for n in flags] + ["_salt", "_wsalt"]
+    for n in flags:
+        flagged = flagged.withColumn(n, F.when(F.col(f"_in_{n}"), pos == F.col(f"_win_{n}")))
+    helper = (join_keys + [f"_wk{i}" for i in range(len(keys))] + [f"_win_{n}" for n in flags]
+              + [f"_in_{n}" for n in flags] + ["_salt", "_wsalt"])
     return flagged.drop(*helper)
 
 

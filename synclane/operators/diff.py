@@ -29,9 +29,12 @@ def changed_fields(fields: Sequence[tuple[str, str]], prefix: str = "t_") -> Col
 
     The source value sits in column ``f`` and the target value in
     ``prefix + f``. Canonical values are never null, so ``!=`` is two-valued.
+    The list is a concatenation of one-element arrays, which keeps the whole
+    comparison inside generated code (a lambda-based filter would not be).
     """
-    flags = [
-        F.when(canonical(F.col(f), kind) != canonical(F.col(prefix + f), kind), F.lit(f))
+    none = F.array().cast("array<string>")
+    parts = [
+        F.when(canonical(F.col(f), kind) != canonical(F.col(prefix + f), kind), F.array(F.lit(f))).otherwise(none)
         for f, kind in fields
     ]
-    return F.array_compact(F.array(*flags))
+    return F.concat(*parts)
