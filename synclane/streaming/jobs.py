@@ -1,7 +1,7 @@
 """Incremental versions of three jobs on Structured Streaming.
 
-Feeds are read as file streams in storage order; each row carries its
-position as (file path, row index). State lives in the query's checkpoint, so
+Feeds are read as file streams in arrival order; each row carries its
+position as (file time, file path, row index). State lives in the query's checkpoint, so
 a stopped job resumes where it left off: the file source never hands a file
 over twice, and every micro-batch write replaces its own batch folder, so a
 replayed batch neither loses nor repeats rows.
@@ -22,8 +22,17 @@ from synclane.sources.tables import ORD, SCHEMAS, check_schema, load_inputs, rea
 
 
 def row_position():
-    """Storage position of a streamed row: (file path, row index in the file)."""
-    return F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    """Arrival position of a streamed row: (file time, file path, row index).
+
+    A feed grows by new files, so a file's modification time orders it after
+    the files that came before; the path breaks ties between files written in
+    the same instant, and the row index orders rows within a file.
+    """
+    return F.struct(
+        F.col("_metadata.file_modification_time").alias("time"),
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.row_index").alias("row"),
+    )
 
 
 def stream_table(spark: SparkSession, path: str, table: str, files_per_batch: int | None = None) -> DataFrame:
