@@ -10,9 +10,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing white space, Unicode white space included (tabs,
-# non-breaking spaces). Spark's trim() only removes the ASCII space.
-_OUTER_SPACE = r"(?U)^\s+|\s+$"
+# The Unicode white space characters (what "(?U)\s" matches in Java): tab,
+# line feed, vertical tab, form feed, carriage return, space, next line,
+# no-break space, ogham space mark, en quad through hair space, line
+# separator, paragraph separator, narrow no-break space, medium mathematical
+# space and ideographic space. Spark's trim() only removes the ASCII space.
+WHITE_SPACE = (
+    "\t\n\u000b\u000c\r \u0085\u00a0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # A key as exports print it: digits with an optional fraction, or the same
 # with an exponent ("1.2E1").
@@ -34,8 +41,12 @@ _EMAIL_SHAPE = r"(?U)^[^@]+@[^@\s.]+(\.[^@\s.]+)+$"
 
 
 def strip(c: Column) -> Column:
-    """Remove outer white space, Unicode white space included."""
-    return F.regexp_replace(c, _OUTER_SPACE, "")
+    """Remove outer white space, Unicode white space included.
+
+    ``btrim`` with an explicit character set is a plain scan from both ends,
+    much cheaper than an anchored regular expression on long values.
+    """
+    return F.btrim(c, F.lit(WHITE_SPACE))
 
 
 def present(c: Column) -> Column:

@@ -22,6 +22,7 @@ from synclane.operators import scope
 from synclane.operators.dedupe import cascade_first, flag_first
 from synclane.operators.diff import COMPANY_COMPARE, CONTACT_COMPARE, FACILITY_COMPARE, changed_fields
 from synclane.operators.match import attach_record_ids, match_contacts
+from synclane.sources.sinks import stage
 from synclane.sources.tables import ORD, Inputs
 
 PLAN_COLUMNS = ("record_id", "action", "reject_reason", "changed_fields")
@@ -34,14 +35,15 @@ def _fields(compare) -> list[str]:
 def _classify(matched: DataFrame, compare) -> DataFrame:
     """Add ``changed_fields`` and the candidate ``action``."""
     matched_row = F.col("record_id").isNotNull()
-    changes = F.when(matched_row, changed_fields(compare))
     action = (
         F.when(~matched_row, F.lit("insert"))
-        .when(F.size(changes) > 0, F.lit("update"))
+        .when(F.size("changed_fields") > 0, F.lit("update"))
         .otherwise(F.lit("unchanged"))
     )
+    # The action reads the computed list rather than repeating its expression,
+    # so each field is compared once.
     return (
-        matched.withColumn("changed_fields", changes)
+        matched.withColumn("changed_fields", F.when(matched_row, changed_fields(compare)))
         .withColumn("action", action)
         .drop(*[f"t_{f}" for f in _fields(compare)])
     )
@@ -86,14 +88,14 @@ def label_facility_plan(candidates: DataFrame, order: list[str] | None = None) -
 
 def facility_plan(inputs: Inputs) -> DataFrame:
     """Plan for in-scope facilities, deduplicated by provider number."""
-    return label_facility_plan(facility_candidates(inputs.orgs, inputs.facilities))
+    return label_facility_plan(stage(facility_candidates(inputs.orgs, inputs.facilities)))
 
 
 def company_plan(inputs: Inputs) -> DataFrame:
     """Plan for parent companies, deduplicated by external id then record."""
     source = scope.company_projection(inputs.orgs)
     matched = attach_record_ids(source, inputs.companies, _fields(COMPANY_COMPARE))
-    plan = _classify(matched, COMPANY_COMPARE)
+    plan = stage(_classify(matched, COMPANY_COMPARE))
     order = [ORD]
     plan = flag_first(plan, ["external_id"], order, {"_insert_first": F.col("action") == "insert"})
     plan = cascade_first(plan, ["external_id"], ["record_id"], order, "_update_kept",
@@ -110,7 +112,7 @@ def contact_plan(inputs: Inputs) -> DataFrame:
     """
     persons = scope.contact_survivorship(inputs.people)
     matched = match_contacts(persons, inputs.contacts, _fields(CONTACT_COMPARE))
-    plan = _classify(matched, CONTACT_COMPARE)
+    plan = stage(_classify(matched, CONTACT_COMPARE))
     plan = flag_first(plan, ["record_id"], ["external_id"],
                       {"_update_kept": F.col("action") == "update"})
     reject = _reject(F.lit(False), F.lit(True), F.col("_update_kept"))

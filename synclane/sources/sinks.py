@@ -8,6 +8,8 @@ folder, so a re-run leaves no file from an earlier run.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,12 +29,27 @@ def output_dir(spark: SparkSession, name: str) -> str:
 
     The session must name that storage in ``spark.checkpoint.dir``.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
         raise RuntimeError("spark.checkpoint.dir must name a shared folder for job outputs")
     return f"{base.rstrip('/')}/synclane/{name}"
 
 
+def stage(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the cluster's shared storage and read it back.
+
+    Steps that read a frame several times (a first-wins rule joins a frame with
+    its own aggregate, and rules are chained) then scan the stored columns
+    instead of recomputing scans, lookups and comparisons for every read. The
+    lineage ends at the stored rows, so a lost executor costs a re-read of them
+    rather than a recomputation from the inputs. Each call writes a new folder.
+    """
+    spark = df.sparkSession
+    path = output_dir(spark, f"_staged/{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def csv_ready(df: DataFrame) -> DataFrame:
     """Arrays become ';'-joined text, the one non-scalar type in our outputs."""
     cols = []
