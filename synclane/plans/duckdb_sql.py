@@ -141,7 +141,87 @@ SELECT external_id, zip,
 FROM org_master
 """
 
-REFERENCE_SQL = {
+# The Unicode white space characters stripped from values, as a DuckDB string
+# (the same set as synclane.functions.standardize.WHITE_SPACE).
+_WS = "(" + " || ".join(f"chr({c})" for c in (
+    9, 10, 11, 12, 13, 32, 133, 160, 5760, *range(8192, 8203), 8232, 8233, 8239, 8287, 12288)) + ")"
+
+STANDARDIZE_PHONES_SQL = f"""
+WITH d AS (SELECT external_id, phone, regexp_replace(phone, '[^0-9]', '', 'g') AS digits FROM org_master)
+SELECT external_id, phone,
+       CASE WHEN length(digits) = 10
+              THEN '(' || substr(digits, 1, 3) || ') ' || substr(digits, 4, 3) || '-' || substr(digits, 7, 4)
+            WHEN length(digits) = 11 AND digits LIKE '1%'
+              THEN '(' || substr(digits, 2, 3) || ') ' || substr(digits, 5, 3) || '-' || substr(digits, 8, 4)
+            ELSE nullif(trim(phone, {_WS}), '') END AS phone_clean
+FROM d
+"""
+
+STANDARDIZE_NPIS_SQL = f"""
+WITH t AS (SELECT external_id, npi, trim(npi, {_WS}) AS s FROM org_master)
+SELECT external_id, npi,
+       CASE WHEN regexp_full_match(s, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+            THEN CAST(TRY_CAST(trunc(TRY_CAST(s AS DECIMAL(38, 18))) AS BIGINT) AS VARCHAR) END AS npi_clean
+FROM t
+"""
+
+NORMALIZE_EMAIL_KEYS_SQL = f"""
+SELECT person_id, email, nullif(lower(trim(email, {_WS})), '') AS email_key FROM person_roles
+"""
+
+MERGE_STREET_LINES_SQL = f"""
+SELECT external_id, trim(coalesce(street, '') || ' ' || coalesce(street2, ''), {_WS}) AS street_line FROM org_master
+"""
+
+
+def _key_sql(value: str) -> str:
+    """An exported id read as a 64-bit key: plain digits keep their integer
+    digits as text; a number with an exponent goes through a decimal."""
+    s = f"trim({value}, {_WS})"
+    return (
+        f"CASE WHEN regexp_full_match({s}, '[0-9]+(\\.[0-9]*)?') "
+        f"THEN TRY_CAST(regexp_extract({s}, '^([0-9]+)', 1) AS BIGINT) "
+        f"WHEN regexp_full_match({s}, '[0-9]+(\\.[0-9]*)?[eE][+-]?[0-9]+') "
+        f"THEN TRY_CAST(trunc(TRY_CAST({s} AS DECIMAL(38, 18))) AS BIGINT) END"
+    )
+
+
+COERCE_KEYS_SQL = f"""
+SELECT 'facility' AS entity, record_id, {_key_sql("external_id")} AS external_key FROM crm_facilities
+UNION ALL SELECT 'company', record_id, {_key_sql("external_id")} FROM crm_companies
+UNION ALL SELECT 'contact', record_id, {_key_sql("external_id")} FROM crm_contacts
+"""
+
+EXPLODE_ID_LISTS_SQL = f"""
+WITH lists AS (
+  SELECT 'Facility-Company' AS edge_type, record_id, string_split(company_ids, ';') AS ids
+  FROM crm_facilities WHERE company_ids IS NOT NULL
+  UNION ALL SELECT 'Contact-Facility', record_id, string_split(facility_ids, ';')
+  FROM crm_contacts WHERE facility_ids IS NOT NULL
+  UNION ALL SELECT 'Contact-Company', record_id, string_split(company_ids, ';')
+  FROM crm_contacts WHERE company_ids IS NOT NULL
+),
+tokens AS (
+  SELECT edge_type, record_id, unnest(ids) AS token, (generate_subscripts(ids, 1) - 1)::INTEGER AS position
+  FROM lists
+)
+SELECT edge_type, record_id, position, {_key_sql("token")} AS association_id
+FROM tokens WHERE {_key_sql("token")} IS NOT NULL
+"""
+
+# The organisation feed's columns in schema order.
+_ORG_COLUMNS = (
+    "external_id", "name", "subtype", "status", "ccn", "street", "street2", "city", "state", "zip",
+    "phone", "npi", "website", "beds", "network_id", "network_name",
+)
+
+COLUMN_COMPLETENESS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, {i}::INTEGER AS position, count(*)::BIGINT AS total_rows, "
+    f"count({c})::BIGINT AS non_null FROM org_master"
+    for i, c in enumerate(_ORG_COLUMNS, start=1)
+)
+
+DUCKDB_SQL = {
     "active_subtype_filter": ACTIVE_SUBTYPE_FILTER_SQL,
     "conditional_ccn_filter": CONDITIONAL_CCN_FILTER_SQL,
     "state_allowlist_filter": STATE_ALLOWLIST_FILTER_SQL,
@@ -161,4 +241,11 @@ REFERENCE_SQL = {
     "fill_defaults": FILL_DEFAULTS_SQL,
     "protected_record_flags": PROTECTED_RECORD_FLAGS_SQL,
     "standardize_zips": STANDARDIZE_ZIPS_SQL,
+    "standardize_phones": STANDARDIZE_PHONES_SQL,
+    "standardize_npis": STANDARDIZE_NPIS_SQL,
+    "normalize_email_keys": NORMALIZE_EMAIL_KEYS_SQL,
+    "merge_street_lines": MERGE_STREET_LINES_SQL,
+    "coerce_keys": COERCE_KEYS_SQL,
+    "explode_id_lists": EXPLODE_ID_LISTS_SQL,
+    "column_completeness": COLUMN_COMPLETENESS_SQL,
 }
