@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from synclane.functions import standardize as S
-from synclane.operators.dedupe import keep_last
 from synclane.operators.edges import FACILITY_COMPANY
 from synclane.sources.tables import ORD
 
@@ -38,15 +37,26 @@ def classify_transitions(changes: DataFrame) -> DataFrame:
     return joined.select("record_id", "old_company_id", "new_company_id", kind.alias("transition_type"))
 
 
-def review_labels(facilities: DataFrame) -> DataFrame:
-    """Readable address and external-id labels for target facilities."""
+def address_label(facilities: DataFrame):
+    """``street, city, state zip`` with blanks for missing parts, outer
+    commas and spaces removed, and the ZIP code standardised."""
     part = [F.coalesce(F.col(c), F.lit("")) for c in ("street", "city", "state")]
     zip_part = F.coalesce(S.standardize_zip(F.col("zip")), F.lit(""))
     label = F.concat(part[0], F.lit(", "), part[1], F.lit(", "), part[2], F.lit(" "), zip_part)
+    return F.btrim(label, F.lit(", "))
+
+
+def external_label():
+    """The external id as an integer without a '.0' tail."""
+    return S.to_key(F.col("external_id")).cast("string")
+
+
+def review_labels(facilities: DataFrame) -> DataFrame:
+    """Readable address and external-id labels for target facilities."""
     return facilities.select(
         "record_id",
-        F.btrim(label, F.lit(", ")).alias("address_label"),
-        S.to_key(F.col("external_id")).cast("string").alias("external_label"),
+        address_label(facilities).alias("address_label"),
+        external_label().alias("external_label"),
         *[c for c in facilities.columns if c in (ORD,)],
     )
 
@@ -58,17 +68,17 @@ REVIEW_COLUMNS = [
 
 
 def transition_review(transitions: DataFrame, facilities: DataFrame, companies: DataFrame) -> DataFrame:
-    """The review sheet: target details and company names per transition."""
-    fac = keep_last(
-        facilities.select("record_id", "name", "ccn", "facility_type", "street", "city", "state",
-                          "zip", "external_id", ORD),
-        ["record_id"],
+    """The review sheet: target details and company names per transition.
+
+    Target record ids are unique, so each transition meets at most one
+    facility and one company on each side.
+    """
+    fac = facilities.select(
+        "record_id", "name", "ccn", "facility_type",
+        address_label(facilities).alias("address_label"), external_label().alias("external_label"),
     )
-    labels = review_labels(fac)
-    fac = fac.join(labels, "record_id")
-    names = keep_last(companies.select("record_id", "name", ORD), ["record_id"]).drop(ORD)
-    old = names.select(F.col("record_id").alias("old_company_id"), F.col("name").alias("old_company_name"))
-    new = names.select(F.col("record_id").alias("new_company_id"), F.col("name").alias("new_company_name"))
+    old = companies.select(F.col("record_id").alias("old_company_id"), F.col("name").alias("old_company_name"))
+    new = companies.select(F.col("record_id").alias("new_company_id"), F.col("name").alias("new_company_name"))
     joined = (
         transitions.join(fac, "record_id", "left")
         .join(old, "old_company_id", "left")
@@ -80,9 +90,9 @@ def transition_review(transitions: DataFrame, facilities: DataFrame, companies:
         F.coalesce("name", F.lit("Unknown")).alias("facility_name"),
         F.coalesce("ccn", blank).alias("facility_ccn"),
         F.coalesce("facility_type", blank).alias("facility_type"),
-        "external_label",
+        F.col("external_label").alias("facility_external_id"),
         F.coalesce("address_label", blank).alias("facility_address"),
         "transition_type",
         F.coalesce("old_company_name", blank).alias("old_company_name"),
         F.coalesce("new_company_name", blank).alias("new_company_name"),
-    ).withColumnRenamed("external_label", "facility_external_id")
+    )

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from synclane.operators import edges as E
+from synclane.sources.sinks import stage
 from synclane.sources.tables import Inputs
 
 CHANGE_COLUMNS = ["edge_type", "record_id", "association_id", "action", "tier"]
@@ -19,7 +20,9 @@ class EdgePlan:
     """Lazily built frames of one edge sync, each a step of the plan.
 
     Frames are cached properties, so every consumer shares one logical plan
-    per step and Spark can reuse its exchanges.
+    per step and Spark can reuse its exchanges. The two frames that several
+    steps read (resolved desired links, distinct current links) are stored
+    once in the session's checkpoint storage when first used.
     """
 
     inputs: Inputs
@@ -32,9 +35,11 @@ class EdgePlan:
 
     @cached_property
     def resolved(self) -> DataFrame:
+        """Desired links with record ids, stored once: the adds, the removes,
+        the live link types and the pending links all read them."""
         if self.resolved_table is not None:
             return self.resolved_table
-        return E.resolve_edge_ids(self.desired, self.inputs)
+        return stage(E.resolve_edge_ids(self.desired, self.inputs))
 
     @cached_property
     def resolved_distinct(self) -> DataFrame:
@@ -46,7 +51,8 @@ class EdgePlan:
 
     @cached_property
     def current_distinct(self) -> DataFrame:
-        return E.current_edges(self.current)
+        """Distinct current links, stored once for the adds and the removes."""
+        return stage(E.current_edges(self.current))
 
     @cached_property
     def adds(self) -> DataFrame:
