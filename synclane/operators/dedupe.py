@@ -46,36 +46,30 @@ def flag_first(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     group by ``order`` among rows of the same condition; other rows get null.
     The order columns must be unique per row within a group.
 
-    The rows are hash-partitioned once by (key, salt). The winner aggregate and
-    the join back both read that one shuffle, so the input is computed once,
-    and the join needs no further exchange of the rows. Conditions are applied
-    inside the aggregate rather than as filters, which keeps both branches
-    identical below the shuffle.
+    The winners are a ``min`` per key, combined map-side, so a hot key sends
+    one partial row per input partition through the shuffle. The join back
+    carries one winner row per key: AQE broadcasts that side when it is small
+    at run time and otherwise splits a skewed partition of the rows. The input
+    is read twice, so callers pass a stored frame when it is costly to compute
+    (see :func:`synclane.sources.sinks.stage`).
     """
     pos = order_struct(order)
     taking_part = F.lit(False)
     for cond in flags.values():
         taking_part = taking_part | F.coalesce(cond, F.lit(False))
-    join_keys = [f"_jk{i}" for i in range(len(keys))]
-    keyed = df
-    for jk, k in zip(join_keys, keys):
-        keyed = keyed.withColumn(jk, F.when(taking_part, F.col(k)))
-    keyed = keyed.withColumn("_salt", spread_salt(taking_part, *[F.col(c) for c in order]))
-    for n, cond in flags.items():
-        keyed = keyed.withColumn(f"_in_{n}", F.coalesce(cond, F.lit(False)))
-    keyed = keyed.repartition(*join_keys, "_salt")
     winners = (
-        keyed.groupBy(*[F.col(jk).alias(f"_wk{i}") for i, jk in enumerate(join_keys)])
-        .agg(*[F.min(F.when(F.col(f"_in_{n}"), pos)).alias(f"_win_{n}") for n in flags])
+        df.filter(taking_part)
+        .groupBy(*[F.col(k).alias(f"_wk{i}") for i, k in enumerate(keys)])
+        .agg(*[F.min(F.when(cond, pos)).alias(f"_win_{n}") for n, cond in flags.items()])
         .withColumn("_wsalt", F.lit(0))
     )
-    on = [keyed[jk] == winners[f"_wk{i}"] for i, jk in enumerate(join_keys)]
+    keyed = df.withColumn("_salt", spread_salt(taking_part, *[F.col(c) for c in order]))
+    on = [F.when(taking_part, keyed[k]) == winners[f"_wk{i}"] for i, k in enumerate(keys)]
     on.append(keyed["_salt"] == winners["_wsalt"])
     flagged = keyed.join(winners, on, "left")
-    for n in flags:
-        flagged = flagged.withColumn(n, F.when(F.col(f"_in_{n}"), pos == F.col(f"_win_{n}")))
-    helper = (join_keys + [f"_wk{i}" for i in range(len(keys))] + [f"_win_{n}" for n in flags]
-              + [f"_in_{n}" for n in flags] + ["_salt", "_wsalt"])
+    for n, cond in flags.items():
+        flagged = flagged.withColumn(n, F.when(cond, pos == F.col(f"_win_{n}")))
+    helper = [f"_wk{i}" for i in range(len(keys))] + [f"_win_{n}" for n in flags] + ["_salt", "_wsalt"]
     return flagged.drop(*helper)
 
 
@@ -100,13 +94,16 @@ def keep_last(df: DataFrame, keys: Sequence[str], order: Sequence[str] = (ORD,))
 
 
 def cascade_first(df: DataFrame, first_keys: Sequence[str], then_keys: Sequence[str],
-                  order: Sequence[str], flag: str, where: Column) -> DataFrame:
+                  order: Sequence[str], flag: str, where: Column,
+                  also: Mapping[str, Column] | None = None) -> DataFrame:
     """First per ``first_keys``, then first per ``then_keys`` among survivors.
 
     This differs from one pass over the combined key: a row that loses step 1
-    cannot win step 2. Rows outside ``where`` get null.
+    cannot win step 2. Rows outside ``where`` get null. ``also`` names further
+    first-wins flags over ``first_keys`` and ``order`` (as in
+    :func:`flag_first`), computed in the same pass as step 1.
     """
-    step1 = flag_first(df, first_keys, order, {"_step1": where})
+    step1 = flag_first(df, first_keys, order, {**(also or {}), "_step1": where})
     survives = F.coalesce(F.col("_step1"), F.lit(False))
     step2 = flag_first(step1, then_keys, order, {"_step2": survives})
     kept = F.when(where, F.coalesce(F.col("_step2"), F.lit(False)))

@@ -79,9 +79,9 @@ def label_facility_plan(candidates: DataFrame, order: list[str] | None = None) -
     """
     has_key = F.col("ccn") != ""
     order = order or ["priority", ORD]
-    plan = flag_first(candidates, ["ccn"], order, {"_insert_first": (F.col("action") == "insert") & has_key})
-    plan = cascade_first(plan, ["ccn"], ["record_id"], order, "_update_kept",
-                         (F.col("action") == "update") & has_key)
+    plan = cascade_first(candidates, ["ccn"], ["record_id"], order, "_update_kept",
+                         (F.col("action") == "update") & has_key,
+                         also={"_insert_first": (F.col("action") == "insert") & has_key})
     reject = _reject(~has_key, F.col("_insert_first"), F.col("_update_kept"))
     return plan.withColumn("reject_reason", reject).drop("_insert_first", "_update_kept")
 
@@ -97,9 +97,8 @@ def company_plan(inputs: Inputs) -> DataFrame:
     matched = attach_record_ids(source, inputs.companies, _fields(COMPANY_COMPARE))
     plan = stage(_classify(matched, COMPANY_COMPARE))
     order = [ORD]
-    plan = flag_first(plan, ["external_id"], order, {"_insert_first": F.col("action") == "insert"})
     plan = cascade_first(plan, ["external_id"], ["record_id"], order, "_update_kept",
-                         F.col("action") == "update")
+                         F.col("action") == "update", also={"_insert_first": F.col("action") == "insert"})
     reject = _reject(F.lit(False), F.col("_insert_first"), F.col("_update_kept"))
     return plan.withColumn("reject_reason", reject).drop("_insert_first", "_update_kept")
 
