@@ -1,0 +1,168 @@
+"""The facility plan against a plain-Python restatement of its rules.
+
+The restatement walks the rows one by one in stored order, with dictionaries
+for the lookups and first-wins rules, and shares no code with the library. It
+runs over the small tables with nulls, repeated rows and repeated keys, and
+over the sf0.001 tables.
+"""
+
+import re
+from collections import Counter
+from decimal import Decimal, InvalidOperation
+
+import pyarrow.parquet as pq
+import pytest
+
+from synclane.plans import entity as P
+from synclane.sources.tables import load_inputs, table_path
+from tests.conftest import data_dir
+
+# The 50 states and DC.
+STATES = {
+    "AL", "AK", "AZ", "AR", "CA", "CO", "CT", "DE", "FL", "GA", "HI", "ID", "IL", "IN", "IA", "KS", "KY",
+    "LA", "ME", "MD", "MA", "MI", "MN", "MS", "MO", "MT", "NE", "NV", "NH", "NJ", "NM", "NY", "NC", "ND",
+    "OH", "OK", "OR", "PA", "RI", "SC", "SD", "TN", "TX", "UT", "VT", "VA", "WA", "WV", "WI", "WY", "DC",
+}
+# Unicode white space: tab to carriage return, space, next line, no-break
+# space, ogham space mark, en quad to hair space, line and paragraph
+# separators, narrow no-break space, medium mathematical space, ideographic
+# space.
+SPACE = "".join(chr(c) for c in (9, 10, 11, 12, 13, 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
+                                 0x2028, 0x2029, 0x202F, 0x205F, 0x3000))
+LONG_MAX = 2 ** 63 - 1
+
+
+def strip(s):
+    return None if s is None else s.strip(SPACE)
+
+
+def digits(s):
+    return "".join(ch for ch in s if "0" <= ch <= "9")
+
+
+def std_phone(s):
+    if s is None:
+        return None
+    d = digits(s)
+    if len(d) == 11 and d.startswith("1"):
+        d = d[1:]
+    if len(d) == 10:
+        return f"({d[:3]}) {d[3:6]}-{d[6:]}"
+    return strip(s) or None
+
+
+def std_zip(s):
+    if s is None or s == "":
+        return None
+    return digits(s.replace(".0", ""))[:5].rjust(5, "0")
+
+
+def truncate(text):
+    try:
+        value = int(Decimal(text))
+    except InvalidOperation:
+        return None
+    return value if -LONG_MAX - 1 <= value <= LONG_MAX else None
+
+
+def std_npi(s):
+    s = strip(s)
+    if s is None or not re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?", s):
+        return None
+    value = truncate(s)
+    return None if value is None else str(value)
+
+
+def to_key(s):
+    s = strip(s)
+    if s is None:
+        return None
+    if re.fullmatch(r"[0-9]+(\.[0-9]*)?", s):
+        value = int(s.split(".")[0])
+        return value if value <= LONG_MAX else None
+    if re.fullmatch(r"[0-9]+(\.[0-9]*)?[eE][+-]?[0-9]+", s):
+        return truncate(s)
+    return None
+
+
+def canon(value, kind):
+    s = strip(value if value is not None else "")
+    if s in ("nan", "None"):
+        s = ""
+    if kind in ("number", "code"):
+        s = re.sub(r"\.0+$", "", s)
+    if kind == "code":
+        s = s.lstrip("0") or "0"
+    return s
+
+
+COMPARE = [("name", "text"), ("street", "text"), ("city", "text"), ("state", "text"), ("zip", "code"),
+           ("phone", "number"), ("npi", "number"), ("website", "text"), ("beds", "number"), ("ccn", "code")]
+
+
+def expected_plan(root):
+    orgs = pq.read_table(table_path(root, "org_master")).to_pylist()
+    targets = pq.read_table(table_path(root, "crm_facilities")).to_pylist()
+    lookup = {}
+    for t in targets:
+        key = to_key(t["external_id"])
+        if key is not None:
+            lookup[key] = t
+    rows = []
+    for pos, o in enumerate(orgs):
+        if o["subtype"] not in ("Skilled Nursing Facility", "Assisted Living Facility") or o["status"] != "Active":
+            continue
+        if o["subtype"] == "Skilled Nursing Facility" and o["ccn"] in (None, ""):
+            continue
+        if o["state"] not in STATES:
+            continue
+        src = {
+            "name": o["name"], "street": o["street"], "city": o["city"], "state": o["state"],
+            "zip": std_zip(o["zip"]), "phone": std_phone(o["phone"]), "npi": std_npi(o["npi"]),
+            "website": o["website"] if o["website"] is not None else "",
+            "beds": o["beds"] if o["beds"] is not None else "",
+            "ccn": o["ccn"] if o["ccn"] is not None else "",
+        }
+        target = lookup.get(o["external_id"])
+        if target is None:
+            action, changed, record_id = "insert", None, None
+        else:
+            record_id = target["record_id"]
+            changed = [f for f, kind in COMPARE if canon(src[f], kind) != canon(target[f], kind)]
+            action = "update" if changed else "unchanged"
+        priority = 1 if o["subtype"] == "Skilled Nursing Facility" else 2
+        rows.append({"external_id": o["external_id"], "ccn": src["ccn"], "record_id": record_id,
+                     "action": action, "changed": changed, "order": (priority, pos), "reject": None})
+    ranked = sorted(rows, key=lambda r: r["order"])
+    insert_seen, update_ccn_seen, update_record_seen = set(), set(), set()
+    for r in ranked:
+        if r["action"] not in ("insert", "update"):
+            continue
+        if r["ccn"] == "":
+            r["reject"] = "missing_key"
+        elif r["action"] == "insert":
+            r["reject"] = "duplicate_key" if r["ccn"] in insert_seen else None
+            insert_seen.add(r["ccn"])
+        elif r["ccn"] in update_ccn_seen:
+            r["reject"] = "duplicate_key"
+        else:
+            update_ccn_seen.add(r["ccn"])
+            r["reject"] = "duplicate_key" if r["record_id"] in update_record_seen else None
+            update_record_seen.add(r["record_id"])
+    return Counter(
+        (r["external_id"], r["ccn"], r["record_id"], r["action"], r["reject"],
+         None if r["changed"] is None else tuple(r["changed"]))
+        for r in rows
+    )
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+def test_facility_plan_equals_row_by_row_rules(spark, folder):
+    root = data_dir(folder)
+    plan = P.facility_plan(load_inputs(spark, root))
+    got = Counter(
+        (r.external_id, r.ccn, r.record_id, r.action, r.reject_reason,
+         None if r.changed_fields is None else tuple(r.changed_fields))
+        for r in plan.select("external_id", "ccn", "record_id", "action", "reject_reason", "changed_fields").collect()
+    )
+    assert got == expected_plan(root)
