@@ -1,4 +1,4 @@
-"""The facility plan against a plain-Python restatement of its rules.
+"""The facility and contact plans against plain-Python restatements of their rules.
 
 The restatement walks the rows one by one in stored order, with dictionaries
 for the lookups and first-wins rules, and shares no code with the library. It
@@ -166,3 +166,67 @@ def test_facility_plan_equals_row_by_row_rules(spark, folder):
         for r in plan.select("external_id", "ccn", "record_id", "action", "reject_reason", "changed_fields").collect()
     )
     assert got == expected_plan(root)
+
+
+FIRM_TYPES = {"Skilled Nursing Facility", "Assisted Living Facility",
+              "Skilled Nursing Facility Corporation", "Assisted Living Facility Corporation"}
+PERSON_FIELDS = ("first_name", "last_name", "title", "email")
+
+
+def email_key(s):
+    s = strip(s)
+    return s.lower() if s else None
+
+
+def expected_contact_plan(root):
+    roles = pq.read_table(table_path(root, "person_roles")).to_pylist()
+    contacts = pq.read_table(table_path(root, "crm_contacts")).to_pylist()
+    persons = {}
+    for r in roles:
+        if r["firm_type"] not in FIRM_TYPES:
+            continue
+        merged = persons.setdefault(r["person_id"], dict.fromkeys(PERSON_FIELDS))
+        for f in PERSON_FIELDS:
+            if merged[f] is None:
+                merged[f] = r[f]
+    by_id, by_email = {}, {}
+    for c in contacts:
+        key = to_key(c["external_id"])
+        if key is not None:
+            by_id[key] = c
+        mail = email_key(c["email"])
+        if mail is not None:
+            by_email[mail] = c
+    rows = []
+    for person_id in sorted(persons):
+        p = persons[person_id]
+        target, matched_by = by_id.get(person_id), "id"
+        if target is None:
+            mail = email_key(p["email"])
+            target, matched_by = (by_email.get(mail), "email") if mail is not None else (None, None)
+        if target is None:
+            rows.append((person_id, None, None, "insert", None, None))
+            continue
+        changed = tuple(f for f in PERSON_FIELDS if canon(p[f], "text") != canon(target[f], "text"))
+        rows.append((person_id, target["record_id"], matched_by, "update" if changed else "unchanged", None, changed))
+    kept, out = set(), []
+    for row in rows:
+        if row[3] == "update":
+            reject = "duplicate_key" if row[1] in kept else None
+            kept.add(row[1])
+            row = row[:4] + (reject,) + row[5:]
+        out.append(row)
+    return Counter(out)
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+def test_contact_plan_equals_row_by_row_rules(spark, folder):
+    root = data_dir(folder)
+    plan = P.contact_plan(load_inputs(spark, root))
+    got = Counter(
+        (r.external_id, r.record_id, r.matched_by, r.action, r.reject_reason,
+         None if r.changed_fields is None else tuple(r.changed_fields))
+        for r in plan.select("external_id", "record_id", "matched_by", "action", "reject_reason",
+                             "changed_fields").collect()
+    )
+    assert got == expected_contact_plan(root)
