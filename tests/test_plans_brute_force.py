@@ -1,4 +1,4 @@
-"""The facility and contact plans against plain-Python restatements of their rules.
+"""The facility, contact and link plans against plain-Python restatements of their rules.
 
 The restatement walks the rows one by one in stored order, with dictionaries
 for the lookups and first-wins rules, and shares no code with the library. It
@@ -14,6 +14,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from synclane.plans import entity as P
+from synclane.plans.edge import edge_sync_plan
 from synclane.sources.tables import load_inputs, table_path
 from tests.conftest import data_dir
 
@@ -230,3 +231,87 @@ def test_contact_plan_equals_row_by_row_rules(spark, folder):
                              "changed_fields").collect()
     )
     assert got == expected_contact_plan(root)
+
+
+def expected_edge_plan(root):
+    def read(table):
+        return pq.read_table(table_path(root, table)).to_pylist()
+
+    orgs, roles = read("org_master"), read("person_roles")
+    targets = {"facility": read("crm_facilities"), "company": read("crm_companies"), "contact": read("crm_contacts")}
+    in_state = {o["external_id"] for o in orgs if o["state"] in STATES}
+    rows_by_id = {}
+    for o in orgs:
+        rows_by_id.setdefault(o["external_id"], []).append(o)
+    facility_company = []
+    for f in orgs:
+        active = f["subtype"] in ("Skilled Nursing Facility", "Assisted Living Facility") and f["status"] == "Active"
+        has_ccn = f["subtype"] != "Skilled Nursing Facility" or f["ccn"] not in (None, "")
+        if active and has_ccn and f["network_id"] is not None:
+            facility_company += [(f["external_id"], p["external_id"]) for p in rows_by_id.get(f["network_id"], [])]
+    parents_of = {}
+    for fid, cid in facility_company:
+        parents_of.setdefault(fid, []).append(cid)
+    desired = [("Facility-Company", a, b) for a, b in facility_company]
+    for r in roles:
+        if r["firm_type"] in FIRM_TYPES and r["employer_id"] in in_state:
+            desired.append(("Contact-Facility", r["person_id"], r["employer_id"]))
+            desired += [("Contact-Company", r["person_id"], c) for c in parents_of.get(r["employer_id"], [])]
+
+    lookups = {}
+    for entity, rows in targets.items():
+        lookups[entity] = {}
+        for t in rows:
+            key = to_key(t["external_id"])
+            if key is not None:
+                lookups[entity][key] = t["record_id"]
+    ends = {"Facility-Company": ("facility", "company"), "Contact-Facility": ("contact", "facility"),
+            "Contact-Company": ("contact", "company")}
+    wanted = set()
+    for edge_type, src, dst in desired:
+        a, b = lookups[ends[edge_type][0]].get(src), lookups[ends[edge_type][1]].get(dst)
+        if a is not None and b is not None:
+            wanted.add((edge_type, a, b))
+
+    current = set()
+    for edge_type, table, col in (("Facility-Company", "facility", "company_ids"),
+                                  ("Contact-Facility", "contact", "facility_ids"),
+                                  ("Contact-Company", "contact", "company_ids")):
+        for t in targets[table]:
+            for token in (t[col].split(";") if t[col] is not None else []):
+                key = to_key(token)
+                if key is not None:
+                    current.add((edge_type, t["record_id"], key))
+
+    live_types = {e for e, _, _ in wanted}
+    changes = [(e, a, b, "add") for e, a, b in wanted - current]
+    changes += [(e, a, b, "remove") for e, a, b in current - wanted if e in live_types]
+
+    managed = {entity: {t["record_id"] for t in rows if to_key(t["external_id"]) is not None}
+               for entity, rows in targets.items()}
+
+    def count(v):
+        return v if v is not None else 0
+
+    protected = {
+        "facility": {t["record_id"] for t in targets["facility"]
+                     if t["status_a"] in ("Customer", "Prospect") or t["status_b"] in ("Customer", "Prospect")},
+        "company": {t["record_id"] for t in targets["company"]
+                    if max(count(t[c]) for c in ("customers_a", "customers_b", "prospects_a", "prospects_b")) > 0},
+        "contact": set(),
+    }
+    out = Counter()
+    for e, a, b, action in changes:
+        first, second = ends[e]
+        if a in managed[first] and b in managed[second]:
+            tier = "protected" if a in protected[first] or b in protected[second] else "standard"
+            out[(e, a, b, action, tier)] += 1
+    return out
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+def test_edge_plan_equals_row_by_row_rules(spark, folder):
+    root = data_dir(folder)
+    plan = edge_sync_plan(load_inputs(spark, root))
+    got = Counter(tuple(r) for r in plan.select("edge_type", "record_id", "association_id", "action", "tier").collect())
+    assert got == expected_edge_plan(root)
