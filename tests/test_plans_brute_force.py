@@ -1,4 +1,4 @@
-"""The facility, contact and link plans against plain-Python restatements of their rules.
+"""The entity and link plans against plain-Python restatements of their rules.
 
 The restatement walks the rows one by one in stored order, with dictionaries
 for the lookups and first-wins rules, and shares no code with the library. It
@@ -315,3 +315,61 @@ def test_edge_plan_equals_row_by_row_rules(spark, folder):
     plan = edge_sync_plan(load_inputs(spark, root))
     got = Counter(tuple(r) for r in plan.select("edge_type", "record_id", "association_id", "action", "tier").collect())
     assert got == expected_edge_plan(root)
+
+
+COMPANY_COMPARE = [("name", "text"), ("street", "text"), ("city", "text"), ("state", "text"), ("zip", "code"),
+                   ("phone", "text"), ("website", "text")]
+
+
+def expected_company_plan(root):
+    orgs = pq.read_table(table_path(root, "org_master")).to_pylist()
+    targets = pq.read_table(table_path(root, "crm_companies")).to_pylist()
+    parents = {o["network_id"] for o in orgs
+               if o["subtype"] in ("Skilled Nursing Facility", "Assisted Living Facility")
+               and o["status"] == "Active" and o["network_id"] is not None}
+    lookup = {}
+    for t in targets:
+        key = to_key(t["external_id"])
+        if key is not None:
+            lookup[key] = t
+    rows = []
+    for o in orgs:
+        if o["external_id"] not in parents or o["state"] not in STATES:
+            continue
+        src = {
+            "name": o["name"], "city": o["city"], "state": o["state"],
+            "street": strip((o["street"] or "") + " " + (o["street2"] or "")),
+            "zip": std_zip(o["zip"]), "phone": std_phone(o["phone"]),
+            "website": o["website"] if o["website"] is not None else "",
+        }
+        target = lookup.get(o["external_id"])
+        if target is None:
+            rows.append([o["external_id"], None, "insert", None, None])
+            continue
+        changed = tuple(f for f, kind in COMPANY_COMPARE if canon(src[f], kind) != canon(target[f], kind))
+        rows.append([o["external_id"], target["record_id"], "update" if changed else "unchanged", None, changed])
+    inserted, updated_ids, updated_records = set(), set(), set()
+    for r in rows:
+        if r[2] == "insert":
+            r[3] = "duplicate_key" if r[0] in inserted else None
+            inserted.add(r[0])
+        elif r[2] == "update":
+            if r[0] in updated_ids:
+                r[3] = "duplicate_key"
+            else:
+                updated_ids.add(r[0])
+                r[3] = "duplicate_key" if r[1] in updated_records else None
+                updated_records.add(r[1])
+    return Counter(tuple(r) for r in rows)
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+def test_company_plan_equals_row_by_row_rules(spark, folder):
+    root = data_dir(folder)
+    plan = P.company_plan(load_inputs(spark, root))
+    got = Counter(
+        (r.external_id, r.record_id, r.action, r.reject_reason,
+         None if r.changed_fields is None else tuple(r.changed_fields))
+        for r in plan.select("external_id", "record_id", "action", "reject_reason", "changed_fields").collect()
+    )
+    assert got == expected_company_plan(root)
