@@ -218,6 +218,34 @@ def explode_id_lists(inputs: Inputs) -> DataFrame:
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
+# The target table whose records the far end of each link type names.
+FAR_END_TABLE = {
+    FACILITY_COMPANY: "companies",
+    CONTACT_FACILITY: "facilities",
+    CONTACT_COMPANY: "companies",
+}
+
+
+def stale_links(current: DataFrame, inputs: Inputs) -> DataFrame:
+    """Current links whose far end is no record of its target table.
+
+    Such links point at deleted or mistyped records; no sync plan touches
+    them, so they are listed for hand cleanup. One row per list token, so a
+    repeated stale id shows each position. The record ids of the far-end
+    tables are an anti-join side of one column, never collected.
+    """
+    frames = {"facilities": inputs.facilities, "companies": inputs.companies}
+    parts = []
+    for edge_type, table in FAR_END_TABLE.items():
+        known = frames[table].select(F.col("record_id").alias("association_id"))
+        parts.append(
+            current.where(F.col("edge_type") == edge_type)
+            .join(known, "association_id", "left_anti")
+            .select("edge_type", "record_id", "position", "association_id")
+        )
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
 def current_edges(current: DataFrame) -> DataFrame:
     """Distinct current links, with the latest (row, list position) of each."""
     return current.groupBy("edge_type", "record_id", "association_id").agg(

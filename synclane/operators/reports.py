@@ -115,3 +115,23 @@ def import_manifest(plans: dict[str, DataFrame], changes: DataFrame) -> DataFram
     joined = counts.join(F.broadcast(grid), ["batch", "kind"], "right")
     return joined.select(
         "seq", "step", "kind", "batch", F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"))
+
+
+def employer_history(roles: DataFrame) -> DataFrame:
+    """People whose role rows name more than one employer, one row per employer.
+
+    ``role_rows`` counts the person's rows at that employer and ``employers``
+    the person's distinct employers. Both are aggregates combined map-side,
+    and the two are joined on the person, so no person's rows are ever
+    gathered in one place, however many roles one person holds.
+    """
+    per_employer = (
+        roles.where(F.col("employer_id").isNotNull())
+        .groupBy("person_id", "employer_id")
+        .agg(F.count(F.lit(1)).alias("role_rows"))
+    )
+    per_person = (
+        per_employer.groupBy("person_id").agg(F.count(F.lit(1)).alias("employers"))
+        .where(F.col("employers") > 1)
+    )
+    return per_employer.join(per_person, "person_id").select("person_id", "employer_id", "role_rows", "employers")

@@ -221,6 +221,24 @@ COLUMN_COMPLETENESS_SQL = "\nUNION ALL\n".join(
     for i, c in enumerate(_ORG_COLUMNS, start=1)
 )
 
+STALE_TARGET_LINKS_SQL = f"""
+WITH cur AS ({EXPLODE_ID_LISTS_SQL})
+SELECT edge_type, record_id, position, association_id FROM cur
+WHERE (edge_type IN ('Facility-Company', 'Contact-Company')
+       AND NOT EXISTS (SELECT 1 FROM crm_companies c WHERE c.record_id = cur.association_id))
+   OR (edge_type = 'Contact-Facility'
+       AND NOT EXISTS (SELECT 1 FROM crm_facilities f WHERE f.record_id = cur.association_id))
+"""
+
+PERSON_EMPLOYER_HISTORY_SQL = f"""
+WITH per_employer AS (
+  SELECT person_id, employer_id, count(*)::BIGINT AS role_rows FROM person_roles
+  WHERE firm_type IN {_FIRM_TYPES} AND employer_id IS NOT NULL GROUP BY person_id, employer_id
+)
+SELECT person_id, employer_id, role_rows, (count(*) OVER (PARTITION BY person_id))::BIGINT AS employers
+FROM per_employer QUALIFY count(*) OVER (PARTITION BY person_id) > 1
+"""
+
 DUCKDB_SQL = {
     "active_subtype_filter": ACTIVE_SUBTYPE_FILTER_SQL,
     "conditional_ccn_filter": CONDITIONAL_CCN_FILTER_SQL,
@@ -248,4 +266,6 @@ DUCKDB_SQL = {
     "coerce_keys": COERCE_KEYS_SQL,
     "explode_id_lists": EXPLODE_ID_LISTS_SQL,
     "column_completeness": COLUMN_COMPLETENESS_SQL,
+    "stale_target_links": STALE_TARGET_LINKS_SQL,
+    "person_employer_history": PERSON_EMPLOYER_HISTORY_SQL,
 }

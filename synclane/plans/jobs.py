@@ -542,6 +542,17 @@ def orphan_target_records(spark: SparkSession, root: str) -> DataFrame:
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
+def stale_target_links(spark: SparkSession, root: str) -> DataFrame:
+    """Current target links whose far end is no target record, for hand cleanup."""
+    inputs = _inputs(spark, root)
+    return E.stale_links(E.explode_id_lists(inputs), inputs)
+
+
+def person_employer_history(spark: SparkSession, root: str) -> DataFrame:
+    """People whose in-scope roles name several employers, with each employer."""
+    return R.employer_history(scope.firm_type_filter(_people(spark, root)))
+
+
 # Reports and whole runs -----------------------------------------------------
 
 def _plans(inputs: Inputs) -> dict[str, DataFrame]:
