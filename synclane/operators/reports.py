@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from synclane.operators.dedupe import order_struct
 from synclane.operators.edges import EDGE_TYPES
 
 ENTITIES = ("company", "facility", "contact")
@@ -135,3 +136,21 @@ def employer_history(roles: DataFrame) -> DataFrame:
         .where(F.col("employers") > 1)
     )
     return per_employer.join(per_person, "person_id").select("person_id", "employer_id", "role_rows", "employers")
+
+
+def shared_key_rows(rows: DataFrame, key: str, order: Sequence[str], cols: Sequence[str]) -> DataFrame:
+    """Rows whose ``key`` value is held by more than one row, with the winner.
+
+    ``sharing`` counts the rows holding the value and ``kept`` marks the one a
+    first-wins rule over ``order`` keeps (``order`` must end in a unique
+    column). Count and winner are aggregates combined map-side and joined back
+    on the key, so a value held by a third of all rows is never gathered into
+    one task's memory.
+    """
+    per_key = (
+        rows.groupBy(key)
+        .agg(F.count(F.lit(1)).alias("sharing"), F.min(order_struct(order)).alias("_first"))
+        .where(F.col("sharing") > 1)
+    )
+    return rows.join(per_key, key).select(
+        key, *cols, "sharing", (order_struct(order) == F.col("_first")).alias("kept"))

@@ -553,6 +553,42 @@ def person_employer_history(spark: SparkSession, root: str) -> DataFrame:
     return R.employer_history(scope.firm_type_filter(_people(spark, root)))
 
 
+def duplicate_ccn_profile(spark: SparkSession, root: str) -> DataFrame:
+    """In-scope facilities sharing a provider number, with the one kept.
+
+    The new-facility batch keeps one facility per provider number (skilled
+    nursing before assisted living, then row order); this lists every facility
+    of a shared number and marks the one that rule keeps, so the choice can be
+    checked before the facility batches are loaded.
+    """
+    facilities = scope.in_scope_facilities(_inputs(spark, root).orgs).where(F.col("ccn") != "")
+    # ``source_row`` is the stored position of the row, so repeated rows of
+    # one facility stay apart.
+    return R.shared_key_rows(facilities, "ccn", ["priority", ORD],
+                             ["external_id", "name", "facility_type", "state", ORD]).withColumnRenamed(ORD, "source_row")
+
+
+def containment_match_review(spark: SparkSession, root: str) -> DataFrame:
+    """Companies matched to a target company only by one name containing the other.
+
+    Such matches are the uncertain ones; both names and both comparison keys
+    are listed for a person to confirm before the enriched records are
+    imported.
+    """
+    inputs = _inputs(spark, root)
+    source = keep_first(scope.company_projection(inputs.orgs).select("external_id", "name", ORD),
+                        ["external_id"]).drop(ORD)
+    target = inputs.companies.select("record_id", F.col("name").alias("target_name"))
+    matches = name_match(source, target.withColumnRenamed("target_name", "name"))
+    return (
+        matches.where(F.col("match_kind") == "contains")
+        .join(source.withColumnRenamed("name", "source_name"), "external_id")
+        .join(target, "record_id")
+        .select("external_id", "source_name", S.company_name_key(F.col("source_name")).alias("source_key"),
+                "record_id", "target_name", S.company_name_key(F.col("target_name")).alias("target_key"))
+    )
+
+
 # Reports and whole runs -----------------------------------------------------
 
 def _plans(inputs: Inputs) -> dict[str, DataFrame]:
