@@ -12,7 +12,7 @@ from collections import defaultdict
 import pytest
 
 from synclane.operators.dedupe import flag_first, keep_first, keep_last
-from synclane.operators.reports import shared_key_rows
+from synclane.operators.reports import employer_history, shared_key_rows
 
 ROWS = 3000
 
@@ -89,3 +89,15 @@ def test_rules_combine_map_side(skewed, rule):
     assert "partial_m" in text
     for node in ("Window", "collect_list", "collect_set", "ObjectHashAggregate"):
         assert node not in text, f"{rule} plans {node}"
+
+
+def test_employer_history_with_a_hot_person(spark):
+    # Person 1 holds a third of the role rows across three employers; person 2
+    # has one employer; person 3 has two, one row with a null employer.
+    rows = [(1, 100 + i % 3) for i in range(300)]
+    rows += [(2, 200)] * 100 + [(3, 300), (3, 301), (3, None)] + [(4 + i, 400 + i) for i in range(497)]
+    roles = spark.createDataFrame(rows, "person_id long, employer_id long").repartition(5)
+    got = {tuple(r) for r in employer_history(roles).collect()}
+    assert got == {(1, 100, 100, 3), (1, 101, 100, 3), (1, 102, 100, 3), (3, 300, 1, 2), (3, 301, 1, 2)}
+    text = plan_text(employer_history(roles))
+    assert "partial_count" in text and "Window" not in text
