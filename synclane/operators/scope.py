@@ -60,6 +60,16 @@ def recode_subtype(c):
     return F.when(c == SNF, F.lit("SNF")).when(c == ALF, F.lit("ALF"))
 
 
+def facility_type_code(c):
+    """A target facility type as its short code.
+
+    The snapshot may hold the long subtype names or the short codes; a long
+    name becomes its code, anything else is kept with outer space removed.
+    """
+    s = S.strip(c)
+    return F.coalesce(recode_subtype(s), s)
+
+
 def edge_facilities(orgs: DataFrame) -> DataFrame:
     """Facilities that link to a parent: active, in-scope subtype, CCN rule."""
     return conditional_ccn_filter(active_subtype_filter(orgs))

@@ -589,6 +589,27 @@ def containment_match_review(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def facility_type_mismatches(spark: SparkSession, root: str) -> DataFrame:
+    """Matched facilities whose target type differs from the recoded source subtype.
+
+    The facility plan does not compare the type, so such a record keeps its
+    wrong type through every sync; the list lets a person correct it. One row
+    per distinct (facility, record, source type, target type). The target type
+    is compared as its short code, so a long name that means the same type is
+    no mismatch; a missing target type is.
+    """
+    inputs = _inputs(spark, root)
+    source = scope.in_scope_facilities(inputs.orgs).select("external_id", "facility_type")
+    matched = attach_record_ids(source, inputs.facilities, ["facility_type"])
+    target_code = scope.facility_type_code(F.col("t_facility_type"))
+    differs = S.canon_text(F.col("facility_type")) != S.canon_text(target_code)
+    return (
+        matched.where(F.col("record_id").isNotNull() & differs)
+        .select("external_id", "record_id", "facility_type", F.col("t_facility_type").alias("target_facility_type"))
+        .distinct()
+    )
+
+
 # Reports and whole runs -----------------------------------------------------
 
 def _plans(inputs: Inputs) -> dict[str, DataFrame]:

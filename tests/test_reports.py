@@ -2,13 +2,15 @@
 
 from collections import defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 
 from synclane.operators import scope
 from synclane.operators.reports import shared_key_rows
 from synclane.plans import jobs
-from synclane.sources.tables import ORD, load_inputs
+from synclane.sources.tables import ORD, load_inputs, table_path
 from tests.conftest import data_dir
+from tests.test_plans_brute_force import canon, strip, to_key
 
 
 def test_shared_key_rows_small_table(spark):
@@ -63,3 +65,28 @@ def test_containment_match_review_lists_the_contains_matches(spark, folder):
         assert r["source_key"] != r["target_key"]
         assert r["source_key"] in r["target_key"] or r["target_key"] in r["source_key"]
         assert min(len(r["source_key"]), len(r["target_key"])) >= 3
+
+
+# Long facility type names and the short codes they mean.
+LONG_TYPES = {"Skilled Nursing Facility": "SNF", "Assisted Living Facility": "ALF"}
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+def test_facility_type_mismatches_equals_row_by_row_lookup(spark, folder):
+    root = data_dir(folder)
+    lookup = {}
+    for r in pq.read_table(table_path(root, "crm_facilities")).to_pylist():
+        key = to_key(r["external_id"])
+        if key is not None:
+            lookup[key] = (r["record_id"], r["facility_type"])
+    expected = set()
+    for r in scope.in_scope_facilities(load_inputs(spark, root).orgs).collect():
+        if r["external_id"] not in lookup:
+            continue
+        record_id, target_type = lookup[r["external_id"]]
+        code = None if target_type is None else LONG_TYPES.get(strip(target_type), strip(target_type))
+        if canon(r["facility_type"], "text") != canon(code, "text"):
+            expected.add((r["external_id"], record_id, r["facility_type"], target_type))
+    got = jobs.facility_type_mismatches(spark, root).collect()
+    assert len(got) == len(expected)
+    assert {tuple(r) for r in got} == expected
