@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from synclane.functions import standardize as S
+from synclane.operators.scope import facility_type_code
 
 
 def run(spark, expr, values):
@@ -73,3 +74,11 @@ def test_company_name_key(spark):
         "Costco",
     ])
     assert got == ["acme holdings", "acme holdings", "smith and sons", "inc", "café group", None, None, "costco"]
+
+
+def test_facility_type_code(spark):
+    got = run(spark, facility_type_code, [
+        "Skilled Nursing Facility", " Assisted Living Facility\t", "SNF", "Independent Living",
+        "skilled nursing facility", "", None,
+    ])
+    assert got == ["SNF", "ALF", "SNF", "Independent Living", "skilled nursing facility", "", None]
