@@ -4,7 +4,9 @@ from collections import defaultdict
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from synclane.functions.standardize import company_name_key
 from synclane.operators import scope
 from synclane.operators.reports import shared_key_rows
 from synclane.plans import jobs
@@ -90,3 +92,34 @@ def test_facility_type_mismatches_equals_row_by_row_lookup(spark, folder):
     got = jobs.facility_type_mismatches(spark, root).collect()
     assert len(got) == len(expected)
     assert {tuple(r) for r in got} == expected
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+def test_match_by_name_equals_all_pairs(spark, folder):
+    """Every source company against every target company, in plain Python."""
+    root = data_dir(folder)
+    inputs = load_inputs(spark, root)
+    first = {}
+    for r in sorted(scope.company_projection(inputs.orgs).select("external_id", "name", ORD).collect(),
+                    key=lambda r: r[ORD]):
+        first.setdefault(r["external_id"], r["name"])
+    source_keys = dict(
+        spark.createDataFrame(sorted(first.items(), key=lambda kv: kv[0]), "external_id long, name string")
+        .select("external_id", company_name_key(F.col("name"))).collect())
+    target_keys = inputs.companies.select("record_id", company_name_key(F.col("name"))).collect()
+    expected = {}
+    for ext, s in source_keys.items():
+        best = None
+        for rec, t in target_keys:
+            if s is None or t is None:
+                continue
+            if s == t:
+                rank = (0, 0, rec)
+            elif min(len(s), len(t)) >= 3 and (s in t or t in s):
+                rank = (1, abs(len(t) - len(s)), rec)
+            else:
+                continue
+            best = rank if best is None or rank < best else best
+        expected[ext] = (None, None) if best is None else (best[2], "exact" if best[0] == 0 else "contains")
+    got = {r["external_id"]: (r["record_id"], r["match_kind"]) for r in jobs.match_by_name(spark, root).collect()}
+    assert got == expected
