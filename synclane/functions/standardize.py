@@ -166,10 +166,3 @@ def company_name_key(c: Column) -> Column:
     s = F.regexp_replace(s, suffix_run, "")
     return empty_to_null(s)
 
-
-def trigrams(c: Column) -> Column:
-    """All three-character substrings of a string, as an array."""
-    return F.when(
-        F.length(c) >= 3,
-        F.transform(F.sequence(F.lit(1), F.length(c) - 2), lambda i: c.substr(i, F.lit(3))),
-    ).otherwise(F.array().cast("array<string>"))

@@ -2,11 +2,11 @@
 
 An exact match on the comparison key wins; otherwise one key must contain the
 other. A containment join written as ``contains`` plans as a nested loop, so
-candidates are found by an equi-join on character trigrams instead: if key
-``s`` lies inside key ``t``, then ``t`` holds every trigram of ``s``, in
-particular the trigram of ``s`` that is rarest among the keys being searched.
-Probing with that one trigram keeps candidate pairs few, and ``contains``
-then confirms each pair, so no match of three or more characters is lost.
+it is turned into an equi-join instead: every key that may contain others is
+exploded into its distinct substrings of three characters up to the longest
+key it may contain, and those substrings are joined with the keys themselves.
+Only true containments meet in the join, so no false candidate pair is ever
+formed, and each key adds rows bounded by its length times the longest key.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from synclane.functions.standardize import company_name_key, trigrams
+from synclane.functions.standardize import company_name_key
 
 MIN_CONTAINED = 3
 
@@ -23,31 +23,54 @@ def keyed_names(df: DataFrame, id_col: str) -> DataFrame:
     return df.select(F.col(id_col).alias("id"), company_name_key(F.col("name")).alias("name_key"))
 
 
-def _contained_pairs(inner: DataFrame, outer: DataFrame) -> DataFrame:
-    """Pairs (inner.id, outer.id) where inner's key lies inside outer's key."""
+def substrings(df: DataFrame, key: str, shortest: int, longest: int, out: str) -> DataFrame:
+    """One row per (row of ``df``, substring of ``key`` from ``shortest`` to
+    ``longest`` characters), the substring in column ``out``.
+
+    Lengths and start positions are exploded sequences and the substring a
+    plain ``substr``, so the whole step stays in generated code. A substring
+    that occurs twice in a key gives two rows.
+    """
+    top = F.least(F.length(key), F.lit(longest))
+    by_length = df.where(top >= shortest).withColumn("_n", F.explode(F.sequence(F.lit(shortest), top)))
+    by_start = by_length.withColumn("_i", F.explode(F.sequence(F.lit(1), F.length(key) - F.col("_n") + 1)))
+    return by_start.withColumn(out, F.expr(f"substr({key}, _i, _n)")).drop("_n", "_i")
+
+
+def _contained_pairs(inner: DataFrame, outer: DataFrame, longest: int | None) -> DataFrame:
+    """Pairs (inner.id, outer.id) where inner's key lies inside outer's key.
+
+    ``longest`` is the length of the longest inner key (None when there is
+    no key); it bounds the substrings worth producing.
+    """
     inner = inner.where(F.length("name_key") >= MIN_CONTAINED)
     outer = outer.where(F.length("name_key") >= MIN_CONTAINED)
-    outer_grams = outer.select("id", "name_key", F.explode(F.array_distinct(trigrams(F.col("name_key")))).alias("gram"))
-    gram_freq = outer_grams.groupBy("gram").agg(F.count(F.lit(1)).alias("freq"))
-    inner_grams = inner.select("id", "name_key", F.explode(F.array_distinct(trigrams(F.col("name_key")))).alias("gram"))
-    # A trigram absent from every outer key means no outer key can contain
-    # the inner one; the inner join drops such inner keys.
-    rarest = (
-        inner_grams.join(gram_freq, "gram")
-        .groupBy("id", "name_key")
-        .agg(F.min_by("gram", F.struct("freq", "gram")).alias("gram"),
-             F.count(F.lit(1)).alias("_found"),
-             F.max(F.size(F.array_distinct(trigrams(F.col("name_key"))))).alias("_needed"))
-        .where(F.col("_found") == F.col("_needed"))
-        .drop("_found", "_needed")
-    )
-    probe = rarest.select(F.col("id").alias("inner_id"), F.col("name_key").alias("inner_key"), "gram")
-    cand = outer_grams.select(F.col("id").alias("outer_id"), F.col("name_key").alias("outer_key"), "gram")
+    probe = inner.select(F.col("id").alias("inner_id"), F.col("name_key").alias("inner_key"))
+    if longest is None or longest < MIN_CONTAINED:
+        # No inner key is long enough: an empty frame of the same columns.
+        return probe.where(F.lit(False)).select(
+            "inner_id", "inner_key", F.col("inner_id").alias("outer_id"), F.col("inner_key").alias("outer_key"))
+    parts = substrings(
+        outer.select(F.col("id").alias("outer_id"), F.col("name_key").alias("outer_key")),
+        "outer_key", MIN_CONTAINED, longest, "inner_key")
+    # A key found twice inside another gives its pair twice; matched pairs
+    # are few, so they are made distinct after the join.
     return (
-        probe.join(cand, "gram")
-        .where(F.col("outer_key").contains(F.col("inner_key")))
+        probe.join(parts, "inner_key")
         .select("inner_id", "inner_key", "outer_id", "outer_key")
+        .dropDuplicates(["inner_id", "outer_id"])
+    )
+
+
+def longest_keys(source: DataFrame, target: DataFrame) -> tuple[int | None, int | None]:
+    """Lengths of the longest source and target keys, read in one job (two numbers)."""
+    sides = (
+        source.select(F.lit("s").alias("side"), F.length("name_key").alias("n"))
+        .unionByName(target.select(F.lit("t").alias("side"), F.length("name_key").alias("n")))
+        .groupBy("side").agg(F.max("n").alias("n"))
     )
+    found = {r["side"]: r["n"] for r in sides.collect()}
+    return found.get("s"), found.get("t")
 
 
 def match_by_name(source: DataFrame, target: DataFrame) -> DataFrame:
@@ -66,11 +89,12 @@ def match_by_name(source: DataFrame, target: DataFrame) -> DataFrame:
         .join(t.select(F.col("id").alias("record_id"), "name_key"), "name_key")
         .select(F.col("id").alias("external_id"), "record_id", F.lit(0).alias("_kind"), F.lit(0).alias("_gap"))
     )
-    s_in_t = _contained_pairs(s, t).select(
+    s_longest, t_longest = longest_keys(s, t)
+    s_in_t = _contained_pairs(s, t, s_longest).select(
         F.col("inner_id").alias("external_id"), F.col("outer_id").alias("record_id"),
         F.lit(1).alias("_kind"), (F.length("outer_key") - F.length("inner_key")).alias("_gap"),
     )
-    t_in_s = _contained_pairs(t, s).select(
+    t_in_s = _contained_pairs(t, s, t_longest).select(
         F.col("outer_id").alias("external_id"), F.col("inner_id").alias("record_id"),
         F.lit(1).alias("_kind"), (F.length("outer_key") - F.length("inner_key")).alias("_gap"),
     )
