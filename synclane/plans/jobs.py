@@ -589,6 +589,23 @@ def containment_match_review(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def name_match_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Target companies that several source companies match by name.
+
+    Enrichment copies the attributes of the smallest source id onto such a
+    company (``kept``); the others are listed so a person can resolve the
+    duplicates. One row per (record, source company) with the number of
+    claimants, never a collected list, so a record claimed by very many
+    companies stays spread over tasks.
+    """
+    inputs = _inputs(spark, root)
+    source = keep_first(scope.company_projection(inputs.orgs).select("external_id", "name", ORD),
+                        ["external_id"]).drop(ORD)
+    matches = name_match(source, inputs.companies.select("record_id", "name")).where(F.col("record_id").isNotNull())
+    return R.shared_key_rows(matches, "record_id", ["external_id"], ["external_id", "match_kind"]).withColumnRenamed(
+        "sharing", "claimants")
+
+
 def facility_type_mismatches(spark: SparkSession, root: str) -> DataFrame:
     """Matched facilities whose target type differs from the recoded source subtype.
 

@@ -123,3 +123,19 @@ def test_match_by_name_equals_all_pairs(spark, folder):
         expected[ext] = (None, None) if best is None else (best[2], "exact" if best[0] == 0 else "contains")
     got = {r["external_id"]: (r["record_id"], r["match_kind"]) for r in jobs.match_by_name(spark, root).collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+def test_name_match_conflicts_groups_the_matches(spark, folder):
+    root = data_dir(folder)
+    claims = defaultdict(list)
+    for r in jobs.match_by_name(spark, root).collect():
+        if r["record_id"] is not None:
+            claims[r["record_id"]].append((r["external_id"], r["match_kind"]))
+    expected = {
+        (rec, ext, kind, len(group), ext == min(e for e, _ in group))
+        for rec, group in claims.items() if len(group) > 1 for ext, kind in group
+    }
+    got = jobs.name_match_conflicts(spark, root).collect()
+    assert len(got) == len(expected)
+    assert {tuple(r) for r in got} == expected
