@@ -96,8 +96,11 @@ def standardize_zip(c: Column) -> Column:
 def standardize_npi(c: Column) -> Column:
     """Print a numeric NPI as an integer, truncated toward zero; junk is null."""
     s = strip(c)
-    number = s.try_cast("decimal(38,18)").try_cast("bigint")
-    return F.when(s.rlike(_SIGNED_NUMBER), number.cast("string"))
+    plain = r"^[+]?(-?)0*(\d+)(?:\.\d*)?$"
+    digits = F.regexp_extract(s, plain, 2)  # text, so that no length is too long
+    whole = F.when(digits == "0", digits).otherwise(F.concat(F.regexp_extract(s, plain, 1), digits))
+    scientific = s.try_cast("decimal(38,18)").try_cast("bigint").cast("string")
+    return F.when(s.rlike(plain), whole).when(s.rlike(_SIGNED_NUMBER), scientific)
 
 
 def compose_address(*parts: Column) -> Column:

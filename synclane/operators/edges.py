@@ -118,7 +118,7 @@ def desired_edges(orgs: DataFrame, people: DataFrame) -> DataFrame:
         F.col("company_external_id").alias("dst_external_id"),
         F.col("facility_name").alias("src_name"),
         F.col("company_name").alias("dst_name"),
-        F.struct(F.col("_o1").alias("a"), F.col("_o2").alias("b"), zero.alias("c")).alias("_pos"),
+        F.struct(F.array("_o1", "_o2").alias("rows"), zero.alias("position")).alias("_pos"),
     )
     cf = contact_facility_edges(people, orgs).select(
         F.lit(CONTACT_FACILITY).alias("edge_type"),
@@ -126,7 +126,7 @@ def desired_edges(orgs: DataFrame, people: DataFrame) -> DataFrame:
         F.col("facility_external_id").alias("dst_external_id"),
         F.col("contact_name").alias("src_name"),
         F.col("facility_name").alias("dst_name"),
-        F.struct(F.col("_o1").alias("a"), zero.alias("b"), zero.alias("c")).alias("_pos"),
+        F.struct(F.array("_o1").alias("rows"), zero.alias("position")).alias("_pos"),
     )
     cc = contact_company_edges(people, orgs).select(
         F.lit(CONTACT_COMPANY).alias("edge_type"),
@@ -134,7 +134,7 @@ def desired_edges(orgs: DataFrame, people: DataFrame) -> DataFrame:
         F.col("company_external_id").alias("dst_external_id"),
         F.col("contact_name").alias("src_name"),
         F.col("company_name").alias("dst_name"),
-        F.struct(F.col("_o1").alias("a"), F.col("_o2").alias("b"), F.col("_o3").alias("c")).alias("_pos"),
+        F.struct(F.array("_o1", "_o2", "_o3").alias("rows"), zero.alias("position")).alias("_pos"),
     )
     return fc.unionByName(cf).unionByName(cc)
 
@@ -249,8 +249,7 @@ def stale_links(current: DataFrame, inputs: Inputs) -> DataFrame:
 def current_edges(current: DataFrame) -> DataFrame:
     """Distinct current links, with the latest (row, list position) of each."""
     return current.groupBy("edge_type", "record_id", "association_id").agg(
-        F.max(F.struct(F.col(ORD).alias("a"), F.col("position").cast("bigint").alias("b"),
-                       F.lit(0).cast("bigint").alias("c"))).alias("_pos")
+        F.max(F.struct(F.array(ORD).alias("rows"), F.col("position").cast("bigint").alias("position"))).alias("_pos")
     )
 
 

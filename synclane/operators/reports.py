@@ -62,8 +62,10 @@ def action_counts(plans: dict[str, DataFrame]) -> DataFrame:
 
 def update_share(update_records, total_records):
     """100 * updates / total, rounded half up to one decimal; 0.0 when empty."""
-    pct = F.round(F.lit(100).cast("decimal(20,0)") * update_records / total_records, 1)
-    return F.when(total_records > 0, pct.cast("double")).otherwise(F.lit(0.0))
+    # In whole numbers: the floor of 1000 * updates / total + 1/2 counts tenths of a percent.
+    doubled = 2000 * update_records + total_records
+    tenths = (doubled - doubled % (2 * total_records)) / (2 * total_records)
+    return F.when(total_records > 0, F.round(tenths / 10, 1)).otherwise(F.lit(0.0))
 
 
 def sync_summary(plans: dict[str, DataFrame], desired: DataFrame) -> DataFrame:

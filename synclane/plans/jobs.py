@@ -562,10 +562,11 @@ def duplicate_ccn_profile(spark: SparkSession, root: str) -> DataFrame:
     checked before the facility batches are loaded.
     """
     facilities = scope.in_scope_facilities(_inputs(spark, root).orgs).where(F.col("ccn") != "")
-    # ``source_row`` is the stored position of the row, so repeated rows of
+    # ``source_file`` and ``source_row`` say where the row is stored, so repeated rows of
     # one facility stay apart.
-    return R.shared_key_rows(facilities, "ccn", ["priority", ORD],
-                             ["external_id", "name", "facility_type", "state", ORD]).withColumnRenamed(ORD, "source_row")
+    rows = R.shared_key_rows(facilities, "ccn", ["priority", ORD],
+                             ["external_id", "name", "facility_type", "state", ORD])
+    return rows.withColumns({"source_file": F.col(f"{ORD}.file"), "source_row": F.col(f"{ORD}.row")}).drop(ORD)
 
 
 def containment_match_review(spark: SparkSession, root: str) -> DataFrame:

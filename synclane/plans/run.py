@@ -8,6 +8,8 @@ repeated run leaves exactly one set of outputs.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from synclane.operators import reports as R
 from synclane.operators import review as V
 from synclane.operators import scope
 from synclane.plans import entity as P
-from synclane.plans.apply import apply_entity_plan, apply_link_changes
+from synclane.plans.apply import COMPARED, apply_entity_plan, apply_link_changes
 from synclane.plans.edge import CHANGE_COLUMNS, EdgePlan
 from synclane.sources.sinks import file_row_counts, read_csv, write_csv, write_table, written_schema
 from synclane.sources.tables import Inputs, read_table
@@ -211,24 +213,43 @@ def remaining_work(plans: dict[str, DataFrame], changes: DataFrame) -> dict[str,
     }
 
 
-def sync_convergence(inputs: Inputs, root: str, max_rounds: int = 3) -> DataFrame:
+def _planned_updates(plans: dict[str, DataFrame]) -> DataFrame:
+    """Each loadable update as (entity, record_id, digest of the values it writes)."""
+    return _union_all([
+        P.loadable(plan, "update").select(
+            F.lit(entity).alias("entity"), "record_id",
+            F.sha2(F.to_json(F.struct(*[F.col(f).alias(f"v{i}") for i, f in enumerate(COMPARED[entity])])), 256)
+            .alias("values"))
+        for entity, plan in plans.items()
+    ])
+
+
+def sync_convergence(inputs: Inputs, root: str) -> DataFrame:
     """Apply the standard work and re-plan until none is left.
 
     Protected link changes wait for review, so they are counted but never
     applied. Each round publishes its plans once, counts them, and writes the
     next target under ``root``; re-reading it cuts the lineage between rounds.
-    Returns one row per round with the work its plan still holds.
+    Records sharing a provider number are created one a round, so the number
+    of rounds follows the data. The last round holds no insert, no standard
+    link change and only updates that an earlier round already applied: people
+    sharing an email can overwrite one contact forever.
+    Returns one row per round, from 1, with the work its plan still holds.
     """
     spark = inputs.orgs.sparkSession
     rows = []
-    current = inputs
-    for rnd in range(max_rounds + 1):
+    current, applied = inputs, None
+    for rnd in count(1):
         plans, changes = _round_plans(current, f"{root}/round_{rnd}")
         work = remaining_work(plans, changes)
         rows.append((rnd, work["inserts"], work["updates"],
                      work["standard_link_changes"], work["protected_link_changes"]))
-        if work["inserts"] == work["updates"] == work["standard_link_changes"] == 0 or rnd == max_rounds:
+        updates = _planned_updates(plans)
+        if work["inserts"] == work["standard_link_changes"] == 0 and (
+                work["updates"] == 0
+                or applied is not None and updates.join(applied, updates.columns, "left_anti").isEmpty()):
             break
+        applied = updates if applied is None else applied.unionByName(updates)
         current = _next_targets(current, plans, changes, f"{root}/round_{rnd + 1}")
     return spark.createDataFrame(rows, "round int, inserts bigint, updates bigint, "
                                        "standard_link_changes bigint, protected_link_changes bigint")

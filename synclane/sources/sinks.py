@@ -67,7 +67,7 @@ def write_csv(df: DataFrame, path: str, max_rows: int | None = None, partition_b
     ``max_rows`` bounds the data rows of each file (the importer's upload
     limit). An empty frame still gets one header-only file.
     """
-    writer = csv_ready(df).write.mode("overwrite").options(**CSV_OPTIONS)
+    writer = csv_ready(df).write.mode("overwrite").options(**CSV_OPTIONS, partitionOverwriteMode="static")
     if max_rows:
         writer = writer.option("maxRecordsPerFile", int(max_rows))
     if partition_by:
@@ -76,7 +76,8 @@ def write_csv(df: DataFrame, path: str, max_rows: int | None = None, partition_b
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
+    """Read files of ``write_csv`` back; a quoted line break stays in its field."""
+    return spark.read.options(**CSV_OPTIONS, multiLine="true").schema(schema).csv(path)
 
 
 def written_schema(df: DataFrame) -> T.StructType:

@@ -1,24 +1,21 @@
 """Reading the five input tables with their declared schemas and row order.
 
 Rules that keep the first or last of several rows follow the order in which
-rows are stored, so every table gains an ``_ord`` column: a 64-bit position
-that sorts like (file, row within file). It comes from Parquet's row index, is
-computed on the executors during the scan and never needs a global sort.
+rows are stored, so every table gains an ``_ord`` column, which sorts like (part file, row within it). It
+comes from Parquet's row index, is computed during the scan and never needs a
+global sort.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 ORD = "_ord"
 
-# Bits of _ord that hold the row index within one file.
-_ROW_BITS = 40
-
 ORG_MASTER = T.StructType([
     T.StructField("external_id", T.LongType()),
     T.StructField("name", T.StringType()),
@@ -135,29 +132,28 @@ def check_schema(df: DataFrame, declared: T.StructType, table: str) -> DataFrame
     return df.select(*cols, *extra)
 
 
-def with_row_order(df: DataFrame) -> DataFrame:
-    """Add ``_ord``, the stored position of each row of a Parquet scan.
+def row_position() -> Column:
+    """Stored position of a scanned row: (part number, file path, row index).
 
-    A one-file table uses the row index directly. Otherwise files are ranked by
-    path (a table written as part files sorts in write order) and the rank is
-    placed above the row index. The file list holds one row per file, so its
-    broadcast is bounded by the file count, not by the data.
+    Part files sort by their number, not by its text, so part 99,999 comes
+    before part 100,000. A table stored as one file has no part number and
+    sorts by row index alone. Each row carries its own position, so reading
+    many files needs no list of them, no join and no extra pass. The streaming
+    reader uses the same positions.
     """
-    row_index = F.col("_metadata.row_index")
-    if len(df.inputFiles()) <= 1:
-        return df.withColumn(ORD, row_index)
-    files = (
-        df.select(F.col("_metadata.file_path").alias("_file")).distinct()
-        .withColumn("_file_rank", F.row_number().over(Window.orderBy("_file")) - 1)
-    )
-    return (
-        df.withColumn("_file", F.col("_metadata.file_path"))
-        .join(F.broadcast(files), "_file")
-        .withColumn(ORD, F.shiftleft(F.col("_file_rank").cast("bigint"), _ROW_BITS) + row_index)
-        .drop("_file", "_file_rank")
+    number = F.regexp_extract(F.col("_metadata.file_name"), r"(?i)^part-(\d{1,18})", 1)
+    return F.struct(
+        F.when(number != "", number.cast("bigint")).otherwise(F.lit(-1).cast("bigint")).alias("part"),
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.row_index").alias("row"),
     )
 
 
+def with_row_order(df: DataFrame) -> DataFrame:
+    """Add ``_ord``, the stored position of each row of a Parquet scan."""
+    return df.withColumn(ORD, row_position())
+
+
 def read_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read one input table with its declared schema and row order."""
     df = spark.read.parquet(path)

@@ -18,21 +18,7 @@ from synclane.operators import edges as E
 from synclane.operators import scope
 from synclane.plans import entity as P
 from synclane.sources.sinks import output_dir, write_csv
-from synclane.sources.tables import ORD, SCHEMAS, check_schema, load_inputs, read_table, table_path
-
-
-def row_position():
-    """Arrival position of a streamed row: (file time, file path, row index).
-
-    A feed grows by new files, so a file's modification time orders it after
-    the files that came before; the path breaks ties between files written in
-    the same instant, and the row index orders rows within a file.
-    """
-    return F.struct(
-        F.col("_metadata.file_modification_time").alias("time"),
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.row_index").alias("row"),
-    )
+from synclane.sources.tables import ORD, SCHEMAS, check_schema, load_inputs, read_table, row_position, table_path
 
 
 def stream_table(spark: SparkSession, path: str, table: str, files_per_batch: int | None = None) -> DataFrame:

@@ -1,6 +1,8 @@
 """Streaming jobs equal their batch versions, across batches and restarts."""
 
+import shutil
 from collections import Counter
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ def split_table(spark, source: str, folder: str, table: str, parts: int) -> list
     paths = []
     for i in range(parts):
         lo, hi = n * i // parts, n * (i + 1) // parts
-        chunk = df.where((F.col("_ord") >= lo) & (F.col("_ord") < hi)).orderBy("_ord").drop("_ord")
+        chunk = df.where((F.col("_ord.row") >= lo) & (F.col("_ord.row") < hi)).orderBy("_ord").drop("_ord")
         path = f"{folder}/part-{i:03d}"
         chunk.coalesce(1).write.parquet(path)
         paths.append(path)
@@ -31,9 +33,11 @@ def bag(df, cols):
 
 
 def move_parts(spark, paths, target):
-    """Copy written part folders' rows into one table folder, one file each."""
+    """Copy written part folders' files into one table folder, numbered in order."""
+    Path(target).mkdir(exist_ok=True)
     for p in paths:
-        spark.read.parquet(p).coalesce(1).write.mode("append").parquet(target)
+        for file in Path(p).glob("*.parquet"):
+            shutil.copy(file, f"{target}/{Path(p).name}.parquet")
 
 
 def test_survivorship_over_batches_and_restart(spark, scratch):
