@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from synclane.llm import language, mixing, neighbours, packing, sharding, simhash, sketches, toxicity
+from synclane.llm import (
+    context_tree, language, licenses, mixing, neighbours, packing, sharding, simhash, sketches, toxicity,
+)
 from synclane.llm.neighbouring_rows import with_next
 from synclane.llm.text import in_fold, words
 from synclane.sources.tables import table_path
@@ -101,3 +103,14 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The ten nearest vectors of every vector whose id divides by 100."""
     vectors = read(spark, root, "embeddings")
     return neighbours.nearest(vectors, vectors.where(F.col("vec_id") % 100 == 0))
+
+
+def license_notices(spark: SparkSession, root: str) -> DataFrame:
+    """Licence notices of every document."""
+    return licenses.scan_licenses(read(spark, root, "documents"))
+
+
+def model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log-probability of every document, learned from nine tenths of them."""
+    docs, held_out = read(spark, root, "documents"), in_fold(F.col("doc_id"), 10, 0)
+    return context_tree.score_texts(docs, docs.where(~held_out)).withColumn("held_out", held_out)
