@@ -8,7 +8,10 @@ its own estimate with those of the longer contexts below it, weighted by how
 well each would have told the training texts.
 
 Tokens depend on nothing outside them, so the tree learns from a table of
-distinct words with their counts, and each word is scored once.
+distinct words, and each word is scored once. The whole token
+is one more context, beyond the bytes: a known word is also expected as often as
+it occurred. The tree speaks for new words, whose share is that of the words
+seen once (the Good-Turing estimate).
 """
 
 from __future__ import annotations
@@ -169,9 +172,10 @@ def vocabulary(docs: DataFrame) -> DataFrame:
 
 
 def learn_tree(words: DataFrame) -> Tree:
-    """Weight the contexts of a (word, n) table.
+    """Weight the contexts of a table of distinct words.
 
-    Every byte of every word counts. Contexts too rare to be kept are counted
+    Every byte of every word counts once, however frequent the word: the tree
+    has to foretell new words, which resemble the mass of rare ones. Contexts too rare to be kept are counted
     in the longest kept context that they end in, so their number stays below
     ``CONTEXTS`` a depth however large the table is.
     """
@@ -180,14 +184,14 @@ def learn_tree(words: DataFrame) -> Tree:
             for at in range(0, batch.num_rows, 50_000):
                 part = batch.slice(at, 50_000)
                 word, context, byte = grams(part.column("word").to_pylist())
-                n = part.column("n").to_numpy()[word]
+                n = np.ones(len(word))
                 for depth in range(DEPTH, -1, -1):
                     key, own = np.unique(suffix(context, depth) << 8 | byte, return_inverse=True)
                     n = np.bincount(own, n, len(key)).astype(np.int64)
                     context, byte = key >> 8 & (1 << 8 * DEPTH) - 1, key & 255
                     yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(n)], ["key", "n"])
 
-    seen = stage(words.mapInArrow(count, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n")))
+    seen = stage(words.select("word").mapInArrow(count, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n")))
     context = F.shiftright("key", 8)
     totals = seen.groupBy(context.alias("context")).agg(F.sum("n").alias("total"))
     every = seen.where(context == 0).agg(F.sum("n")).first()[0] or 0  # the empty context sees every byte
@@ -210,7 +214,10 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     scored where the text is read; only rarer ones meet their counts in a join.
     """
     words = stage(vocabulary(training))
-    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    total, distinct, once = words.agg(
+        F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1)).first()
+    new_share = (once + 1) / (total + 1)
+    known_share = (1 - new_share) / max(total, 1)
     tree = learn_tree(words)
     common = words.where(F.col("n") * COMMON >= total).toArrow()
     counts = dict(zip(common["word"].to_pylist(), common["n"].to_pylist()))
@@ -239,25 +246,29 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
             base = np.where(seen > 0, np.log10((seen + SMOOTHING) / floor) if total else 0, 0)
             rows, ids = row + np.arange(len(texts)), batch.column("doc_id")
             row += len(texts)
+            own = score[at]
+            full = np.where(seen > 0, np.log10(known_share * seen + new_share * 10**own), 0)
             rare = np.flatnonzero(seen == 0)
             n, m = len(texts), len(rare)
             yield pa.RecordBatch.from_arrays([
                 pa.array(rows), ids, pa.nulls(n, pa.int64()), pa.array(sizes), pa.array(np.bincount(text, seen > 0, n).astype(np.int64)),
-                pa.array(np.bincount(text, base, n)), pa.array(np.bincount(text, score[at], n))], NAMES)
+                pa.array(np.bincount(text, base, n)), pa.array(np.bincount(text, full, n))], NAMES)
             zero = pa.array(np.zeros(m, np.int64))
             yield pa.RecordBatch.from_arrays([
                 pa.array(rows[text[rare]]), pa.nulls(m, pa.int64()), pa.array(keys[at[rare]]), zero, zero,
-                pa.array(np.zeros(m)), pa.array(np.zeros(m))], NAMES)
+                pa.array(np.zeros(m)), pa.array(own[rare])], NAMES)
 
     parts = docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
         work, "row bigint, doc_id bigint, word bigint, n_tokens bigint, n_known bigint, base_score double, score double")
     parts = stage(parts)
     rarer = stage(words.where(F.col("n") * COMMON < total).groupBy(F.xxhash64("word").alias("word")).agg(F.sum("n").alias("n")))
     n = F.coalesce("n", F.lit(0))
-    rare = parts.where("word is not null").select("row", "word").join(rarer, "word", "left").groupBy("row").agg(
-        F.count_if(n > 0).alias("n_known"), F.sum(F.log10((n + SMOOTHING) / floor)).alias("base_score"))
+    rare = parts.where("word is not null").select("row", "word", "score").join(rarer, "word", "left").groupBy("row").agg(
+        F.count_if(n > 0).alias("n_known"), F.sum(F.log10((n + SMOOTHING) / floor)).alias("base_score"),
+        F.sum(F.when(n > 0, F.log10(known_share * n + new_share * F.pow(F.lit(10.0), "score")))
+              .otherwise(F.log10(F.lit(new_share)) + F.col("score"))).alias("score"))
     rare = rare.select("row", F.lit(None).cast("bigint").alias("doc_id"), F.lit(0).cast("bigint").alias("n_tokens"),
-                       "n_known", "base_score", F.lit(0.0).alias("score"))
+                       "n_known", "base_score", "score")
     both = parts.where("word is null").drop("word").unionByName(rare)
     return both.groupBy("row").agg(
         F.max("doc_id").alias("doc_id"), *[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")],
