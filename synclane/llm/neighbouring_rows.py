@@ -33,7 +33,7 @@ def with_next(rows: DataFrame, key: str, carried: list[str]) -> DataFrame:
     group = F.shiftright(key, RANGE_BITS)
     heads = stage(rows.groupBy(group.alias("_g")).agg(F.min(key).alias("_head")))
     after = _next_range(heads.select(F.col("_g").alias("id"))).join(heads, F.col("next") == F.col("_g"))
-    after = after.select(F.col("id").alias("_range"), "_head")
+    after = stage(after.select(F.col("id").alias("_range"), "_head"))
     ends = rows.join(after, F.col(key) == F.col("_head")).drop("_head").withColumn("_end", F.lit(True))
     every = rows.withColumns({"_range": group, "_end": F.lit(False)}).unionByName(ends)
     order = Window.partitionBy("_range").orderBy("_end", key)
