@@ -8,6 +8,7 @@ the length of a text doesn't.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from synclane.llm.text import gram_slots, joined_bytes, map_slices
+from synclane.llm.text import gram_slots, joined_bytes, map_slices, slices
+from synclane.sources.sinks import stage
 
 GRAM_BYTES = (4, 5, 6)
 SLOT_BITS = 20
@@ -46,61 +48,87 @@ def features(batch: pa.RecordBatch, wanted: np.ndarray | None = None) -> tuple[n
     return pairs >> SLOT_BITS, pairs & (1 << SLOT_BITS) - 1
 
 
-def fit(rows: np.ndarray, slots: np.ndarray, toxic: np.ndarray, steps: int = 300, ridge: float = 1e-3) -> Model:
-    """Fit to distinct (row, slot) pairs and a label for each row."""
-    n, weights = len(toxic), np.zeros(1 << SLOT_BITS, np.float32)
-    if not n or toxic.all() or not toxic.any():
-        share = (toxic.sum() + 0.5) / (n + 1)
-        return Model(weights, float(np.log(share / (1 - share))))
-    size = 1 << SLOT_BITS
-    held = np.bincount(slots[toxic[rows]], minlength=size), np.bincount(slots[~toxic[rows]], minlength=size)
-    share = [(h + 0.5) / (k + 1) for h, k in zip(held, (toxic.sum(), n - toxic.sum()))]
-    ratio = np.log(share[0] / share[1])
-    # Documents whose label the feature tells apart, in units of chance.
-    telling = np.abs(share[0] - share[1]) / np.sqrt(share[0] / toxic.sum() + share[1] / (n - toxic.sum()))
-    telling[(held[0] + held[1]) < 3] = 0
-    kept = np.argsort(-telling, kind="stable")[:FEATURES]
-    kept = kept[telling[kept] > 3]
-    column = np.full(size, -1)
-    column[kept] = np.arange(len(kept))
-    use = column[slots] >= 0
-    r, c = rows[use], column[slots[use]]
-    value = ratio[kept][c]
-    w, b, speed, target = np.zeros(len(kept)), np.log(toxic.mean() / (1 - toxic.mean())), np.zeros(len(kept) + 1), toxic.astype(float)
-    step = 4 / max(1.0, np.bincount(r, value**2, n).max())
-    for i in range(steps):
+def fit(rows: np.ndarray, columns: np.ndarray, ratio: np.ndarray, toxic: np.ndarray,
+        steps: int = 300, ridge: float = 1e-3) -> tuple[np.ndarray, float]:
+    """Weight of each column and bias of a logistic model.
+
+    Each (row, column) pair is a feature that occurs, with the column's
+    ``ratio`` as its value; ``toxic`` is the label of each row.
+    """
+    n, value = len(toxic), ratio[columns]
+    w, b, speed = np.zeros(len(ratio)), np.log(toxic.mean() / (1 - toxic.mean())), np.zeros(len(ratio) + 1)
+    step = 4 / max(1.0, np.bincount(rows, value**2, n).max())
+    for _ in range(steps):
         ahead = w + 0.9 * speed[:-1]
-        p = 1 / (1 + np.exp(-np.clip(b + np.bincount(r, value * ahead[c], n), -30, 30)))
-        miss = p - target
-        pull = np.append(np.bincount(c, value * miss[r], len(kept)) / n + ridge * ahead, miss.mean())
-        speed = 0.9 * speed - step * np.append(pull[:-1] * np.sqrt(n), pull[-1])
+        p = 1 / (1 + np.exp(-np.clip(b + np.bincount(rows, value * ahead[columns], n), -30, 30)))
+        miss = p - toxic
+        pull = np.bincount(columns, value * miss[rows], len(ratio)) / n + ridge * ahead
+        speed = 0.9 * speed - step * np.append(pull * np.sqrt(n), miss.mean())
         w, b = w + speed[:-1], b + speed[-1]
-    weights[kept] = w * ratio[kept]
-    return Model(weights, float(b))
+    return w, float(b)
+
+
+def telling_features(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray, tuple[int, int]]:
+    """(slots, log-count ratios, (toxic, other) texts) of the n-grams that say most about the label.
+
+    Counted where the texts are read; only the ``FEATURES`` best leave Spark.
+    """
+    def count(batches):
+        held = np.zeros((2, (1 << SLOT_BITS) + 1), np.int64)  # the last slot counts the texts
+        for batch in slices(batches):
+            rows, slots = features(batch)
+            toxic = np.array(batch.column("toxic").to_pylist(), np.int64)
+            for label in (0, 1):
+                held[label, :-1] += np.bincount(slots[toxic[rows] == label], minlength=1 << SLOT_BITS)
+                held[label, -1] += (toxic == label).sum()
+        slot = np.flatnonzero(held.any(0))
+        yield pa.RecordBatch.from_arrays([pa.array(slot), *[pa.array(h[slot]) for h in held]], ["slot", "other", "toxic"])
+
+    held = stage(labelled.mapInArrow(count, "slot bigint, other bigint, toxic bigint").groupBy("slot").agg(
+        F.sum("toxic").alias("toxic"), F.sum("other").alias("other")))
+    texts = held.where(F.col("slot") == 1 << SLOT_BITS).first()
+    if texts is None or not texts.toxic or not texts.other:
+        return np.zeros(0, np.int64), np.zeros(0), (texts.toxic, texts.other) if texts else (0, 0)
+    share, base = [(F.col(c) + 0.5) / (texts[c] + 1) for c in ("toxic", "other")]
+    # How far the shares differ, in units of chance.
+    telling = F.abs(share - base) / F.sqrt(share / texts.toxic + base / texts.other)
+    best = (
+        held.where((F.col("slot") < 1 << SLOT_BITS) & (F.col("toxic") + F.col("other") >= 3) & (telling > 3))
+        .orderBy(telling.desc(), "slot").limit(FEATURES).select("slot", F.log(share / base).alias("ratio")).toArrow())
+    return best["slot"].to_numpy(), best["ratio"].to_numpy(), (texts.toxic, texts.other)
 
 
 def train(docs: DataFrame, labels: DataFrame) -> Model:
     """Fit on at most ``SAMPLE_ROWS`` labelled documents.
 
-    ``labels`` holds (doc_id, toxic); rows without a label or a text teach
-    nothing. The sample is bounded, so it is sent to all tasks.
+    ``labels`` holds (doc_id, toxic); rows without a label teach nothing. With
+    one kind of label only, every text gets the share of that kind. The sample
+    is bounded, so its ids are sent to all tasks.
     """
-    sample = (
-        labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    sample = stage(
+        labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull())
+        .groupBy("doc_id").agg((F.max("toxic") > 0).cast("int").alias("toxic"))
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_ROWS))
     labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "toxic")
+    chosen, ratio, (n_toxic, n_other) = telling_features(labelled)
+    weights = np.zeros(1 << SLOT_BITS, np.float32)
+    if not len(chosen):
+        return Model(weights, math.log((n_toxic + 0.5) / (n_other + 0.5)))
+    column = np.full(1 << SLOT_BITS, -1, np.int32)
+    column[chosen] = np.arange(len(chosen))
 
     def extract(batch: pa.RecordBatch) -> pa.RecordBatch:
-        rows, slots = features(batch)
+        rows, slots = features(batch, column >= 0)
         cuts = np.searchsorted(rows, np.arange(batch.num_rows + 1))
-        packed = [slots[i:j].astype(np.int32).tobytes() for i, j in zip(cuts, cuts[1:])]
-        return pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(packed, pa.binary())], ["toxic", "slots"])
+        packed = [column[slots[i:j]].tobytes() for i, j in zip(cuts, cuts[1:])]
+        return pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(packed, pa.binary())], ["toxic", "columns"])
 
-    got = map_slices(labelled, extract, f"toxic {labelled.schema['toxic'].dataType.simpleString()}, slots binary").toArrow()
-    parts = [np.frombuffer(x.as_buffer(), np.int32) for x in got["slots"]]
+    got = map_slices(labelled, extract, "toxic int, columns binary").toArrow()
+    parts = [np.frombuffer(x.as_buffer(), np.int32) for x in got["columns"]]
     rows = np.repeat(np.arange(len(parts)), [len(p) for p in parts])
-    slots = np.concatenate(parts) if parts else np.zeros(0, np.int32)
-    return fit(rows, slots, np.array(got["toxic"].to_pylist(), bool))
+    found, bias = fit(rows, np.concatenate(parts), ratio, got["toxic"].to_numpy().astype(float))
+    weights[chosen] = found * ratio
+    return Model(weights, bias)
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
