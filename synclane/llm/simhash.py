@@ -132,16 +132,18 @@ def bucket_keys(fps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _forest(fps: np.ndarray, ids: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
-    """Links that join exactly what the close pairs of one bucket join: fewer than its rows."""
+    """Links from the least id of every group that close pairs of one bucket form to its others."""
     left, links = np.arange(len(fps)), []
     while len(left):
-        found, left = [left[0]], left[1:]
-        while found and len(left):
+        group, found, left = [], [left[0]], left[1:]
+        while found:
             at = found.pop()
+            group.append(at)
             close = np.bitwise_count(fps[left] ^ fps[at]) <= max_bits
-            links += [(ids[at], ids[i]) for i in left[close]]
             found += left[close].tolist()
             left = left[~close]
+        least = ids[group].min()
+        links += [(least, i) for i in ids[group].tolist() if i != least]
     return links
 
 
