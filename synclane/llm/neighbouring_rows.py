@@ -14,9 +14,10 @@ RANGE_BITS = 10
 def _next_range(ranges: DataFrame) -> DataFrame:
     """(id, next): the next larger id of a distinct bigint column; the largest is followed by the least."""
     low, high = ranges.agg(F.min("id"), F.max("id")).first()
-    group = F.shiftright("id", RANGE_BITS)
+    single = low is None or high - low < 1 << RANGE_BITS  # also where the ids lie on both sides of 0
+    group = F.lit(0) if single else F.shiftright("id", RANGE_BITS)
     inside = ranges.select("id", group.alias("g"), F.lead("id").over(Window.partitionBy(group).orderBy("id")).alias("next"))
-    if low is None or low >> RANGE_BITS == high >> RANGE_BITS:
+    if single:
         return inside.select("id", F.coalesce("next", F.lit(low)).alias("next"))
     first = stage(ranges.groupBy(group.alias("g")).agg(F.min("id").alias("head")))
     after = _next_range(first.select(F.col("g").alias("id"))).join(first, F.col("next") == F.col("g"))
