@@ -48,8 +48,8 @@ def test_duplicate_ccn_profile_equals_grouped_rows(spark, folder):
             continue
         first = min(members, key=lambda r: (r["priority"], r[ORD]))
         for r in members:
-            expected.add((ccn, r["external_id"], r["name"], r["facility_type"], r["state"], r[ORD],
-                          len(members), r is first))
+            expected.add((ccn, r["external_id"], r["name"], r["facility_type"], r["state"],
+                          len(members), r is first, r[ORD]["file"], r[ORD]["row"]))
     got = jobs.duplicate_ccn_profile(spark, root).collect()
     assert len(got) == len(expected)
     assert {tuple(r) for r in got} == expected
