@@ -3,9 +3,9 @@
 Each rule reduces a group to its winning position with ``min``/``max`` (which
 Spark pre-aggregates map-side), then joins that single row per key back. A key
 that holds a third of all rows therefore never lands whole in one task: the
-aggregate is combined per partition and AQE can split the join by key. Rows
-that take no part in a rule (for example rows with a blank key) join on a null
-key spread by a salt, so they never pile up on one key either.
+aggregate is combined per partition and adaptive execution can split the join
+(see :func:`hot_key_join`). Rows that take no part in a rule (for example rows
+with a blank key) are spread out, so they never pile up on one key either.
 """
 
 from __future__ import annotations
@@ -22,19 +22,21 @@ def order_struct(order: Sequence[str]) -> Column:
     return F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)])
 
 
-# Rows that take no part in a join get a null key, which never matches; the
-# salt spreads them over this many hash buckets instead of one.
-SPREAD_BUCKETS = 1024
+def hot_key_join(rows: Sequence[Column], per_key: Sequence[Column], taking_part: Column | None = None,
+                 spread: Sequence[Column] = ()) -> list[Column]:
+    """Conditions that join rows with an aggregate holding one row per key.
 
-
-def spread_salt(participates: Column, *spread: Column) -> Column:
-    """0 for participating rows; for the others a hash bucket of ``spread``.
-
-    Joined on together with a key that is null for non-participants, this keeps
-    such rows from all hashing to the partition of the null key.
+    The aggregate is laid out by its keys, and a join on those alone would take
+    over that layout, which adaptive execution can't split. Comparing a hash of
+    the keys as well has both sides shuffled for the join, so the rows of a hot
+    key are shared out between tasks. Rows outside ``taking_part`` match nothing
+    and are spread by a hash of ``spread`` instead of meeting on a null key.
     """
-    return F.when(participates, F.lit(0)).otherwise(
-        F.pmod(F.xxhash64(*spread), F.lit(SPREAD_BUCKETS)).cast("int"))
+    salt = F.xxhash64(*rows)
+    if taking_part is not None:
+        salt = F.when(taking_part, salt).otherwise(F.xxhash64(*spread))
+        rows = [F.when(taking_part, key) for key in rows]
+    return [*[a == b for a, b in zip(rows, per_key)], salt == F.xxhash64(*per_key)]
 
 
 def flag_first(df: DataFrame, keys: Sequence[str], order: Sequence[str],
@@ -61,16 +63,13 @@ def flag_first(df: DataFrame, keys: Sequence[str], order: Sequence[str],
         df.filter(taking_part)
         .groupBy(*[F.col(k).alias(f"_wk{i}") for i, k in enumerate(keys)])
         .agg(*[F.min(F.when(cond, pos)).alias(f"_win_{n}") for n, cond in flags.items()])
-        .withColumn("_wsalt", F.lit(0))
     )
-    keyed = df.withColumn("_salt", spread_salt(taking_part, *[F.col(c) for c in order]))
-    on = [F.when(taking_part, keyed[k]) == winners[f"_wk{i}"] for i, k in enumerate(keys)]
-    on.append(keyed["_salt"] == winners["_wsalt"])
-    flagged = keyed.join(winners, on, "left")
+    winner_keys = [f"_wk{i}" for i in range(len(keys))]
+    on = hot_key_join([F.col(k) for k in keys], [F.col(k) for k in winner_keys], taking_part, [F.col(c) for c in order])
+    flagged = df.join(winners, on, "left")
     for n, cond in flags.items():
         flagged = flagged.withColumn(n, F.when(cond, pos == F.col(f"_win_{n}")))
-    helper = [f"_wk{i}" for i in range(len(keys))] + [f"_win_{n}" for n in flags] + ["_salt", "_wsalt"]
-    return flagged.drop(*helper)
+    return flagged.drop(*winner_keys, *[f"_win_{n}" for n in flags])
 
 
 def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str] = (ORD,)) -> DataFrame:

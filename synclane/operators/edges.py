@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from synclane.functions import standardize as S
 from synclane.operators import scope
+from synclane.operators.dedupe import hot_key_join
 from synclane.operators.match import target_lookup
 from synclane.sources.tables import ORD, Inputs
 
@@ -176,8 +177,8 @@ def resolve_edge_ids(desired: DataFrame, inputs: Inputs) -> DataFrame:
         .withColumn("_dst_entity", _end_entity(F.col("edge_type"), 1))
     )
     joined = (
-        typed.join(src, (typed["_src_entity"] == src["_se"]) & (typed["src_external_id"] == src["_sk"]), "left")
-        .join(dst, (F.col("_dst_entity") == dst["_de"]) & (F.col("dst_external_id") == dst["_dk"]), "left")
+        typed.join(src, hot_key_join([F.col("_src_entity"), F.col("src_external_id")], [F.col("_se"), F.col("_sk")]), "left")
+        .join(dst, hot_key_join([F.col("_dst_entity"), F.col("dst_external_id")], [F.col("_de"), F.col("_dk")]), "left")
     )
     resolved = F.col("src_record_id").isNotNull() & F.col("dst_record_id").isNotNull()
     return joined.drop("_se", "_sk", "_de", "_dk", "_src_entity", "_dst_entity").withColumn("resolved", resolved)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from synclane.functions import standardize as S
-from synclane.operators.dedupe import keep_last, spread_salt
+from synclane.operators.dedupe import hot_key_join, keep_last
 from synclane.sources.tables import ORD
 
 
@@ -46,7 +46,7 @@ def attach_record_ids(source: DataFrame, target: DataFrame, target_cols: Sequenc
         F.col("external_key").alias("_key"), "record_id",
         *[F.col(c).alias(prefix + c) for c in target_cols],
     )
-    return source.join(lookup, source["external_id"] == lookup["_key"], "left").drop("_key")
+    return source.join(lookup, hot_key_join([source["external_id"]], [lookup["_key"]]), "left").drop("_key")
 
 
 def match_contacts(persons: DataFrame, contacts: DataFrame, target_cols: Sequence[str] = (),
@@ -68,14 +68,11 @@ def match_contacts(persons: DataFrame, contacts: DataFrame, target_cols: Sequenc
     keyed = persons.withColumn("_email_key", S.email_key(F.col("email")))
     with_id = keyed.join(by_id, keyed["external_id"] == by_id["_id_key"], "left")
     # Only people without an id match and with an email key take part in the
-    # email join; the others get a null key spread by a salt, so blank emails
-    # never gather on one key.
+    # email join; the others are spread out, so blank emails never gather on
+    # one key.
     needs_mail = F.col("_id_rec").isNull() & F.col("_email_key").isNotNull()
-    salted = with_id.withColumn("_salt", spread_salt(needs_mail, F.col("external_id")))
-    by_email = by_email.withColumn("_mail_salt", F.lit(0))
-    on = [F.when(needs_mail, salted["_email_key"]) == by_email["_mail_key"],
-          salted["_salt"] == by_email["_mail_salt"]]
-    joined = salted.join(by_email, on, "left")
+    on = hot_key_join([F.col("_email_key")], [F.col("_mail_key")], needs_mail, [F.col("external_id")])
+    joined = with_id.join(by_email, on, "left")
     hit_id = F.col("_id_rec").isNotNull()
     hit_mail = F.col("_mail_rec").isNotNull()
     out = joined.select(

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from synclane.operators.dedupe import order_struct
+from synclane.operators.dedupe import hot_key_join, order_struct
 from synclane.operators.edges import EDGE_TYPES
 
 ENTITIES = ("company", "facility", "contact")
@@ -150,9 +150,9 @@ def shared_key_rows(rows: DataFrame, key: str, order: Sequence[str], cols: Seque
     one task's memory.
     """
     per_key = (
-        rows.groupBy(key)
+        rows.groupBy(F.col(key).alias("_key"))
         .agg(F.count(F.lit(1)).alias("sharing"), F.min(order_struct(order)).alias("_first"))
         .where(F.col("sharing") > 1)
     )
-    return rows.join(per_key, key).select(
+    return rows.join(per_key, hot_key_join([F.col(key)], [F.col("_key")])).select(
         key, *cols, "sharing", (order_struct(order) == F.col("_first")).alias("kept"))

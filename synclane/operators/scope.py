@@ -170,12 +170,11 @@ def company_projection(orgs: DataFrame) -> DataFrame:
 def roles_in_allowed_states(people: DataFrame, orgs: DataFrame) -> DataFrame:
     """In-scope roles whose employer is an organisation in an allowed state.
 
-    The employer side is reduced to distinct keys first; a hot employer then
-    meets one key row and AQE can split its side of the join.
+    The employers are not made distinct: a semi-join needs no distinct keys,
+    and adaptive execution can split a hot employer's roles only where the
+    other side is no aggregate on the same key.
     """
-    employers = (
-        state_allowlist_filter(orgs).select(F.col("external_id").alias("employer_id")).distinct()
-    )
+    employers = state_allowlist_filter(orgs).select(F.col("external_id").alias("employer_id"))
     return firm_type_filter(people).join(employers, "employer_id", "left_semi")
 
 

@@ -16,7 +16,7 @@ from synclane.operators import edges as E
 from synclane.operators import reports as R
 from synclane.operators import review as V
 from synclane.operators import scope
-from synclane.operators.dedupe import cascade_first, keep_first
+from synclane.operators.dedupe import cascade_first, hot_key_join, keep_first
 from synclane.operators.diff import COMPANY_COMPARE, CONTACT_COMPARE, FACILITY_COMPARE, changed_fields
 from synclane.operators.match import attach_record_ids, match_contacts, target_lookup
 from synclane.operators.names import match_by_name as name_match
@@ -438,8 +438,8 @@ def enrich_edge_status(spark: SparkSession, root: str) -> DataFrame:
     com = target_lookup(inputs.companies, counts).select(
         F.col("external_key").alias("_ck"), *[F.col(c).alias("_" + c) for c in counts])
     joined = (
-        fc.join(fac, fc["facility_external_id"] == fac["_fk"], "left")
-        .join(com, F.col("company_external_id") == com["_ck"], "left")
+        fc.join(fac, hot_key_join([F.col("facility_external_id")], [F.col("_fk")]), "left")
+        .join(com, hot_key_join([F.col("company_external_id")], [F.col("_ck")]), "left")
     )
     return joined.select(
         "facility_external_id", "company_external_id",

@@ -10,9 +10,12 @@ import io
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from synclane.operators.dedupe import flag_first, keep_first, keep_last
+from synclane.operators.match import attach_record_ids
 from synclane.operators.reports import employer_history, shared_key_rows
+from synclane.operators.scope import roles_in_allowed_states
 
 ROWS = 3000
 
@@ -101,3 +104,45 @@ def test_employer_history_with_a_hot_person(spark):
     assert got == {(1, 100, 100, 3), (1, 101, 100, 3), (1, 102, 100, 3), (3, 300, 1, 2), (3, 301, 1, 2)}
     text = plan_text(employer_history(roles))
     assert "partial_count" in text and "Window" not in text
+
+
+@pytest.fixture()
+def small_partitions(spark):
+    """Settings under which adaptive execution treats a few hundred kB as a skewed partition."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in before.items():
+        if v is None:
+            spark.conf.unset(k)
+        else:
+            spark.conf.set(k, v)
+
+
+@pytest.mark.parametrize("rule", ["flag_first", "shared_key_rows", "attach_record_ids", "roles_in_allowed_states"])
+def test_a_hot_key_is_split_between_tasks(spark, small_partitions, rule):
+    n = 60_000
+    rows = spark.range(0, n, 1, 8).select(
+        F.when(F.col("id") % 2 == 0, F.lit(1)).otherwise(F.col("id")).cast("long").alias("external_id"),
+        F.col("id").alias("_ord"), F.sha2(F.col("id").cast("string"), 256).alias("name"))
+    target = spark.range(0, n, 1, 8).select(
+        F.col("id").cast("string").alias("external_id"), F.col("id").alias("record_id"), F.col("id").alias("_ord"),
+        F.lit("TX").alias("state"))
+    built = {
+        "flag_first": lambda: flag_first(rows, ["external_id"], ["_ord"], {"first": F.col("external_id") > 0}),
+        "shared_key_rows": lambda: shared_key_rows(rows, "external_id", ["_ord"], ["_ord", "name"]),
+        "attach_record_ids": lambda: attach_record_ids(rows, target),
+        "roles_in_allowed_states": lambda: roles_in_allowed_states(
+            rows.select(F.col("external_id").alias("employer_id"), "name",
+                        F.lit("Skilled Nursing Facility").alias("firm_type")),
+            target.withColumn("external_id", F.col("external_id").cast("long"))),
+    }[rule]()
+    assert len(built.collect()) == (n // 2 + 1 if rule == "shared_key_rows" else n)
+    assert "skew=true" in plan_text(built)
