@@ -2,11 +2,14 @@
 
 An exact match on the comparison key wins; otherwise one key must contain the
 other. A containment join written as ``contains`` plans as a nested loop, so
-it is turned into an equi-join instead: every key that may contain others is
-exploded into its distinct substrings of three characters up to the longest
-key it may contain, and those substrings are joined with the keys themselves.
-Only true containments meet in the join, so no false candidate pair is ever
-formed, and each key adds rows bounded by its length times the longest key.
+candidates come from an equi-join instead: a key that may lie inside others is
+looked up by its beginning, cut to a length from ``STEPS``, and a key that may
+hold others gives its text of each such length from every position. Each match
+is then confirmed on the text that follows. A key of n characters gives about
+2 n log2(n) rows, whatever the other keys are.
+
+Only distinct keys are compared, and of the records that share a key only the
+one with the smallest id, as no other can win.
 """
 
 from __future__ import annotations
@@ -15,62 +18,49 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from synclane.functions.standardize import company_name_key
+from synclane.operators.dedupe import hot_key_join
 
 MIN_CONTAINED = 3
 
+# 3, 4, 6, 8, 12, 16, ... up to the longest text that a column can hold.
+STEPS = sorted(n << k for n in (3, 4) for k in range(29))
 
-def keyed_names(df: DataFrame, id_col: str) -> DataFrame:
-    return df.select(F.col(id_col).alias("id"), company_name_key(F.col("name")).alias("name_key"))
 
+def distinct_keys(df: DataFrame, id_col: str) -> DataFrame:
+    """(name_key, id): each comparison key with the smallest id that has it."""
+    named = df.select(F.col(id_col).alias("id"), company_name_key(F.col("name")).alias("name_key"))
+    return named.where(F.col("name_key").isNotNull()).groupBy("name_key").agg(F.min("id").alias("id"))
 
-def substrings(df: DataFrame, key: str, shortest: int, longest: int, out: str) -> DataFrame:
-    """One row per (row of ``df``, substring of ``key`` from ``shortest`` to
-    ``longest`` characters), the substring in column ``out``.
 
-    Lengths and start positions are exploded sequences and the substring a
-    plain ``substr``, so the whole step stays in generated code. A substring
-    that occurs twice in a key gives two rows.
+def pieces(keys: DataFrame) -> DataFrame:
+    """Every text of a step's length in each key, as (piece, rest, id, size).
+
+    ``rest`` starts with the piece and reaches past the next step, so it holds
+    any key whose beginning is the piece; ``size`` is the whole key's length.
     """
-    top = F.least(F.length(key), F.lit(longest))
-    by_length = df.where(top >= shortest).withColumn("_n", F.explode(F.sequence(F.lit(shortest), top)))
-    by_start = by_length.withColumn("_i", F.explode(F.sequence(F.lit(1), F.length(key) - F.col("_n") + 1)))
-    return by_start.withColumn(out, F.expr(f"substr({key}, _i, _n)")).drop("_n", "_i")
+    sized = keys.select("id", "name_key", F.length("name_key").alias("size"))
+    steps = sized.withColumn("_n", F.explode(F.array(*map(F.lit, STEPS)))).where(F.col("_n") <= F.col("size"))
+    starts = steps.withColumn("_i", F.explode(F.sequence(F.lit(1), F.col("size") - F.col("_n") + 1)))
+    return starts.select(
+        F.substring("name_key", F.col("_i"), F.col("_n")).alias("piece"),
+        F.substring("name_key", F.col("_i"), F.least(F.col("_n"), F.lit(1 << 29)) * 2).alias("rest"), "id", "size")
 
 
-def _contained_pairs(inner: DataFrame, outer: DataFrame, longest: int | None) -> DataFrame:
-    """Pairs (inner.id, outer.id) where inner's key lies inside outer's key.
+def contained_pairs(inner: DataFrame, outer: DataFrame) -> DataFrame:
+    """(inner_id, outer_id, gap) where inner's key lies inside outer's.
 
-    ``longest`` is the length of the longest inner key (None when there is
-    no key); it bounds the substrings worth producing.
+    ``gap`` is the difference of their lengths. A key found several times in
+    another gives its pair several times.
     """
-    inner = inner.where(F.length("name_key") >= MIN_CONTAINED)
-    outer = outer.where(F.length("name_key") >= MIN_CONTAINED)
-    probe = inner.select(F.col("id").alias("inner_id"), F.col("name_key").alias("inner_key"))
-    if longest is None or longest < MIN_CONTAINED:
-        # No inner key is long enough: an empty frame of the same columns.
-        return probe.where(F.lit(False)).select(
-            "inner_id", "inner_key", F.col("inner_id").alias("outer_id"), F.col("inner_key").alias("outer_key"))
-    parts = substrings(
-        outer.select(F.col("id").alias("outer_id"), F.col("name_key").alias("outer_key")),
-        "outer_key", MIN_CONTAINED, longest, "inner_key")
-    # A key found twice inside another gives its pair twice; matched pairs
-    # are few, so they are made distinct after the join.
+    size = F.length("name_key")
+    step = F.greatest(*[F.when(size >= n, F.lit(n)) for n in STEPS])
+    probe = inner.where(size >= MIN_CONTAINED).select(
+        F.col("id").alias("inner_id"), F.col("name_key").alias("inner_key"),
+        F.substring("name_key", F.lit(1), step).alias("piece"))
     return (
-        probe.join(parts, "inner_key")
-        .select("inner_id", "inner_key", "outer_id", "outer_key")
-        .dropDuplicates(["inner_id", "outer_id"])
-    )
-
-
-def longest_keys(source: DataFrame, target: DataFrame) -> tuple[int | None, int | None]:
-    """Lengths of the longest source and target keys, read in one job (two numbers)."""
-    sides = (
-        source.select(F.lit("s").alias("side"), F.length("name_key").alias("n"))
-        .unionByName(target.select(F.lit("t").alias("side"), F.length("name_key").alias("n")))
-        .groupBy("side").agg(F.max("n").alias("n"))
+        probe.join(pieces(outer), "piece").where(F.startswith("rest", "inner_key"))
+        .select("inner_id", F.col("id").alias("outer_id"), (F.col("size") - F.length("inner_key")).alias("gap"))
     )
-    found = {r["side"]: r["n"] for r in sides.collect()}
-    return found.get("s"), found.get("t")
 
 
 def match_by_name(source: DataFrame, target: DataFrame) -> DataFrame:
@@ -82,27 +72,21 @@ def match_by_name(source: DataFrame, target: DataFrame) -> DataFrame:
     length difference, then the smallest record id. Unmatched companies get
     null ``record_id`` and ``match_kind``.
     """
-    s = keyed_names(source, "external_id")
-    t = keyed_names(target, "record_id")
-    exact = (
-        s.where(F.col("name_key").isNotNull())
-        .join(t.select(F.col("id").alias("record_id"), "name_key"), "name_key")
-        .select(F.col("id").alias("external_id"), "record_id", F.lit(0).alias("_kind"), F.lit(0).alias("_gap"))
-    )
-    s_longest, t_longest = longest_keys(s, t)
-    s_in_t = _contained_pairs(s, t, s_longest).select(
-        F.col("inner_id").alias("external_id"), F.col("outer_id").alias("record_id"),
-        F.lit(1).alias("_kind"), (F.length("outer_key") - F.length("inner_key")).alias("_gap"),
-    )
-    t_in_s = _contained_pairs(t, s, t_longest).select(
-        F.col("outer_id").alias("external_id"), F.col("inner_id").alias("record_id"),
-        F.lit(1).alias("_kind"), (F.length("outer_key") - F.length("inner_key")).alias("_gap"),
-    )
-    candidates = exact.unionByName(s_in_t).unionByName(t_in_s)
-    best = candidates.groupBy("external_id").agg(
-        F.min(F.struct("_kind", "_gap", "record_id")).alias("_best"))
-    picked = best.select(
-        "external_id", F.col("_best.record_id").alias("record_id"),
-        F.when(F.col("_best._kind") == 0, F.lit("exact")).otherwise(F.lit("contains")).alias("match_kind"),
+    s, t = distinct_keys(source, "external_id"), distinct_keys(target, "record_id")
+    exact = s.join(t.withColumnRenamed("id", "record_id"), "name_key").select(
+        "id", F.lit(0).alias("kind"), F.lit(0).alias("gap"), "record_id")
+    inside_target = contained_pairs(s, t).select(
+        F.col("inner_id").alias("id"), F.lit(1).alias("kind"), "gap", F.col("outer_id").alias("record_id"))
+    inside_source = contained_pairs(t, s).select(
+        F.col("outer_id").alias("id"), F.lit(1).alias("kind"), "gap", F.col("inner_id").alias("record_id"))
+    best = (
+        exact.unionByName(inside_target).unionByName(inside_source)
+        .groupBy("id").agg(F.min(F.struct("kind", "gap", "record_id")).alias("best"))
     )
-    return source.select("external_id").join(picked, "external_id", "left")
+    per_key = s.join(best, "id").select(
+        F.col("name_key").alias("_key"), F.col("best.record_id").alias("record_id"),
+        F.when(F.col("best.kind") == 0, F.lit("exact")).otherwise(F.lit("contains")).alias("match_kind"))
+    rows = source.select("external_id", company_name_key(F.col("name")).alias("name_key"))
+    keyed = F.col("name_key").isNotNull()
+    found = hot_key_join([F.col("name_key")], [F.col("_key")], keyed, [F.col("external_id")])
+    return rows.join(per_key, found, "left").select("external_id", "record_id", "match_kind")
