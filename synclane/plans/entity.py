@@ -15,6 +15,8 @@ plan. The plan is one lazy Spark job; the batch sinks trigger it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +27,9 @@ from synclane.operators.match import attach_record_ids, match_contacts
 from synclane.sources.sinks import stage
 from synclane.sources.tables import ORD, Inputs
 
+# Compared fields of an entity, each with its canonical kind.
+Compared = Sequence[tuple[str, str]]
+
 PLAN_COLUMNS = ("record_id", "action", "reject_reason", "changed_fields")
 
 
@@ -59,15 +64,15 @@ def _reject(missing: Column, insert_first: Column, update_kept: Column) -> Colum
     )
 
 
-def facility_candidates(orgs: DataFrame, facilities: DataFrame) -> DataFrame:
+def facility_candidates(orgs: DataFrame, facilities: DataFrame, compare: Compared = FACILITY_COMPARE) -> DataFrame:
     """Row-local part of the facility plan: projection, match and diff.
 
     Each source row is handled on its own against the target snapshot, so
     this step can run per micro-batch of a stream.
     """
     source = scope.in_scope_facilities(orgs)
-    matched = attach_record_ids(source, facilities, _fields(FACILITY_COMPARE))
-    return _classify(matched, FACILITY_COMPARE)
+    matched = attach_record_ids(source, facilities, _fields(compare))
+    return _classify(matched, compare)
 
 
 def label_facility_plan(candidates: DataFrame, order: list[str] | None = None) -> DataFrame:
@@ -86,16 +91,16 @@ def label_facility_plan(candidates: DataFrame, order: list[str] | None = None) -
     return plan.withColumn("reject_reason", reject).drop("_insert_first", "_update_kept")
 
 
-def facility_plan(inputs: Inputs) -> DataFrame:
+def facility_plan(inputs: Inputs, compare: Compared = FACILITY_COMPARE) -> DataFrame:
     """Plan for in-scope facilities, deduplicated by provider number."""
-    return label_facility_plan(stage(facility_candidates(inputs.orgs, inputs.facilities)))
+    return label_facility_plan(stage(facility_candidates(inputs.orgs, inputs.facilities, compare)))
 
 
-def company_plan(inputs: Inputs) -> DataFrame:
+def company_plan(inputs: Inputs, compare: Compared = COMPANY_COMPARE) -> DataFrame:
     """Plan for parent companies, deduplicated by external id then record."""
     source = scope.company_projection(inputs.orgs)
-    matched = attach_record_ids(source, inputs.companies, _fields(COMPANY_COMPARE))
-    plan = stage(_classify(matched, COMPANY_COMPARE))
+    matched = attach_record_ids(source, inputs.companies, _fields(compare))
+    plan = stage(_classify(matched, compare))
     order = [ORD]
     plan = cascade_first(plan, ["external_id"], ["record_id"], order, "_update_kept",
                          F.col("action") == "update", also={"_insert_first": F.col("action") == "insert"})
@@ -103,15 +108,15 @@ def company_plan(inputs: Inputs) -> DataFrame:
     return plan.withColumn("reject_reason", reject).drop("_insert_first", "_update_kept")
 
 
-def contact_plan(inputs: Inputs) -> DataFrame:
+def contact_plan(inputs: Inputs, compare: Compared = CONTACT_COMPARE) -> DataFrame:
     """Plan for surviving people, one row per person.
 
     People match target contacts by id, then by email. Of several people
     updating one record the smallest person id is kept.
     """
     persons = scope.contact_survivorship(inputs.people)
-    matched = match_contacts(persons, inputs.contacts, _fields(CONTACT_COMPARE))
-    plan = stage(_classify(matched, CONTACT_COMPARE))
+    matched = match_contacts(persons, inputs.contacts, _fields(compare))
+    plan = stage(_classify(matched, compare))
     plan = flag_first(plan, ["record_id"], ["external_id"],
                       {"_update_kept": F.col("action") == "update"})
     reject = _reject(F.lit(False), F.lit(True), F.col("_update_kept"))

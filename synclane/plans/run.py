@@ -1,16 +1,18 @@
 """Whole runs: every batch, review and report from the five inputs.
 
 A run publishes each plan once as a table and derives batches, reports and
-row counts from the written tables, so no plan is computed twice. Outputs live
-in fixed folders under the run's root and each write replaces its folder, so a
-repeated run leaves exactly one set of outputs.
+row counts from the written tables, so no plan is computed twice. A full sync
+writes a folder of its own and is published when all of it is there, so readers
+of the latest run never see half of one.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Mapping
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from synclane.operators import edges as E
@@ -24,6 +26,9 @@ from synclane.sources.sinks import file_row_counts, read_csv, write_csv, write_t
 from synclane.sources.tables import Inputs, read_table
 
 
+RUN_SCHEMA = "folder string, finished timestamp"
+
+
 def publish(df: DataFrame, path: str) -> DataFrame:
     write_table(df, path)
     return df.sparkSession.read.parquet(path)
@@ -64,13 +69,27 @@ def write_snapshots(plans: dict[str, DataFrame], root: str) -> DataFrame:
     return _union_all(counts)
 
 
-def full_sync(inputs: Inputs, root: str, pipeline: str = P.DEFAULT_PIPELINE) -> DataFrame:
-    """Run the whole reconciliation, writing every output under ``root``.
+def latest_run(spark: SparkSession, root: str) -> str:
+    """Folder of the last full sync under ``root`` that was written to its end."""
+    runs = spark.read.schema(RUN_SCHEMA).parquet(f"{root}/published")
+    return runs.agg(F.max_by("folder", "finished")).first()[0]
+
 
-    Returns one row per output with its row count, counted from the written
-    tables.
+def full_sync(inputs: Inputs, root: str, pipeline: str = P.DEFAULT_PIPELINE,
+              compare: Mapping[str, P.Compared] | None = None) -> DataFrame:
+    """Run the whole reconciliation, writing every output to a new folder under ``root``.
+
+    The folder is published at the end in one step: until then, and if the run
+    stops midway, ``latest_run`` names the previous one. Older runs stay until
+    the storage's lifecycle rules remove them. ``compare`` replaces the
+    compared fields of the entities it names. Returns one row per output with
+    its row count, counted from the written tables.
     """
-    plans = {e: publish(fn(inputs), f"{root}/_plans/{e}") for e, fn in P.ENTITY_PLANS.items()}
+    base, root = root, f"{root}/runs/{uuid.uuid4().hex}"
+    plans = {
+        e: publish(fn(inputs, compare[e]) if compare and e in compare else fn(inputs), f"{root}/_plans/{e}")
+        for e, fn in P.ENTITY_PLANS.items()
+    }
     for entity, plan in plans.items():
         write_csv(P.new_batch(plan, entity, pipeline), f"{root}/batches/{entity}_new")
         write_csv(P.update_batch(plan, entity), f"{root}/batches/{entity}_update")
@@ -98,6 +117,8 @@ def full_sync(inputs: Inputs, root: str, pipeline: str = P.DEFAULT_PIPELINE) ->
     ])
     rejects = publish(rejects, f"{root}/_plans/rejects")
     write_csv(rejects, f"{root}/rejects")
+    done = rejects.sparkSession.range(1).select(F.lit(root).alias("folder"), F.current_timestamp().alias("finished"))
+    done.coalesce(1).write.mode("append").parquet(f"{base}/published")
 
     counts = []
     for entity, plan in plans.items():

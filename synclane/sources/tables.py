@@ -132,20 +132,21 @@ def check_schema(df: DataFrame, declared: T.StructType, table: str) -> DataFrame
     return df.select(*cols, *extra)
 
 
-def row_position() -> Column:
+def row_position(row: Column | None = None) -> Column:
     """Stored position of a scanned row: (part number, file path, row index).
 
     Part files sort by their number, not by its text, so part 99,999 comes
     before part 100,000. A table stored as one file has no part number and
     sorts by row index alone. Each row carries its own position, so reading
     many files needs no list of them, no join and no extra pass. The streaming
-    reader uses the same positions.
+    reader uses the same positions. ``row`` replaces Parquet's row index for files
+    of another format; it must grow along each file.
     """
     number = F.regexp_extract(F.col("_metadata.file_name"), r"(?i)^part-(\d{1,18})", 1)
     return F.struct(
         F.when(number != "", number.cast("bigint")).otherwise(F.lit(-1).cast("bigint")).alias("part"),
         F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.row_index").alias("row"),
+        (F.col("_metadata.row_index") if row is None else row).alias("row"),
     )
 
 
