@@ -2,9 +2,10 @@
 
 One suffix automaton holds all runs of words of all templates. A text streams
 through it word by word; the state tells the longest run ending here that some
-template holds, in one pass however many templates there are. Long runs are
-chained, in order and with small gaps, into spans of a template, so an edited
-or wrapped notice is found too.
+template holds, in one pass however many templates there are. Runs are placed
+wherever a template holds them and chained, in order and with small gaps, into
+the spans that cover most of a template, so an edited or wrapped notice is
+found too, whatever stands before it.
 """
 
 from __future__ import annotations
@@ -40,16 +41,15 @@ class Automaton:
     def __init__(self, sequences: Sequence[Sequence[bytes]]):
         self.step: list[dict[bytes, int]] = [{}]
         self.link, self.length = [-1], [0]
-        self.places: list[dict[int, int]] = [{}]  # by state: sequence -> where in it the run ends first
+        self.places: list[dict[int, set[int]]] = [{}]  # by state: sequence -> where in it the run ends
         for n, sequence in enumerate(sequences):
             state = 0
             for i, word in enumerate(sequence):
                 state = self._extend(state, word)
-                self.places[state].setdefault(n, i + 1)
+                self.places[state].setdefault(n, set()).add(i + 1)
         for state in sorted(range(1, len(self.link)), key=lambda s: -self.length[s]):
-            for n, end in self.places[state].items():
-                own = self.places[self.link[state]]
-                own[n] = min(end, own.get(n, end))
+            for n, ends in self.places[state].items():
+                self.places[self.link[state]].setdefault(n, set()).update(ends)
 
     def _state(self, length: int, step: dict[bytes, int], link: int) -> int:
         self.step.append(step), self.link.append(link), self.length.append(length), self.places.append({})
@@ -111,33 +111,56 @@ class Scanner:
                     up = self.automaton.link[up]
                 if up == home:
                     self.phrase_ends[state].append(n)
+        # By state: (template, place) wherever the last RUN_WORDS words of its runs end in a template.
+        self.tails: list[list[tuple[int, int]]] = []
+        for state in range(len(self.automaton.link)):
+            while state and self.automaton.length[self.automaton.link[state]] >= RUN_WORDS:
+                state = self.automaton.link[state]
+            self.tails.append([(n, end) for n, ends in self.automaton.places[state].items() if n < self.n_templates
+                               for end in sorted(ends) if end >= RUN_WORDS])
+
+    def chains(self, n: int, runs: list[list[int]]) -> list[tuple[int, int, int, int]]:
+        """For each run (text end, template end, length) of template ``n``, the chain ending there that covers most.
+
+        Returns (text end, template end, words covered, first word).
+        """
+        chains: list[tuple[int, int, int, int]] = []
+        for end, place, run in sorted(runs):
+            covered, first = run, end - run
+            for before, at, had, start in reversed(chains):
+                if end - run - before > GAP_WORDS:
+                    break
+                fresh = min(run, end - before, place - at)
+                if fresh > 0 and had + fresh > covered:
+                    covered, first = had + fresh, start
+            chains.append((end, place, covered, first))
+        return chains
 
     def scan(self, words: Sequence[bytes]) -> tuple[list[tuple[int, str]], dict[str, float]]:
         """((first word, label) of every base phrase, covered share by label of every template notice)."""
-        found, spans, last = [], {}, (0, 0, 0)
-        runs = []
+        found, spans = [], {}
+        runs: dict[int, list[list[int]]] = {}  # template -> (text end, template end, length) of its runs
+        growing, at = {}, 0  # (template, template end) -> run that ends at word ``at``
         for end, run, state in self.automaton.statistics(words):
             for n in self.phrase_ends[state]:
                 if run >= self.sizes[n]:
                     found.append((end - self.sizes[n], self.labels[n]))
-            if last[1] >= RUN_WORDS and (end != last[0] + 1 or run != last[1] + 1):
-                runs.append(last)
-            last = end, run, state
-        if last[1] >= RUN_WORDS:
-            runs.append(last)
-        open_spans: dict[int, tuple[int, int, int]] = {}  # template -> (text end, template end, words covered)
-        for end, run, state in runs:
-            for n, place in self.automaton.places[state].items():
-                if n >= self.n_templates:
-                    continue
-                before, at, covered = open_spans.get(n, (0, 0, 0))
-                fresh = min(run, end - before, place - at)
-                if not covered or fresh <= 0 or end - run - before > GAP_WORDS:
-                    fresh, covered = run, 0
-                open_spans[n] = end, place, covered + fresh
-                share = (covered + fresh) / self.sizes[n]
-                if share >= COVERED:
-                    spans[self.labels[n]] = max(share, spans.get(self.labels[n], 0))
+            if run < RUN_WORDS:
+                continue
+            before, growing = growing if at == end - 1 else {}, {}
+            at = end
+            for n, place in self.tails[state]:
+                own = before.get((n, place - 1))
+                if own is None:
+                    own = [end, place, RUN_WORDS]
+                    runs.setdefault(n, []).append(own)
+                else:
+                    own[:] = end, place, own[2] + 1
+                growing[n, place] = own
+        for n, own in runs.items():
+            share = max(covered for _, _, covered, _ in self.chains(n, own)) / self.sizes[n]
+            if share >= COVERED:
+                spans[self.labels[n]] = max(share, spans.get(self.labels[n], 0))
         return found, spans
 
 

@@ -75,3 +75,14 @@ def test_notices_whole_edited_and_absent(spark):
     assert [got[i].labels for i in range(7)] == ["mit", "mit", "apache-2,cc-by-nc", "", "", "", "cc-by-nc"]
     assert got[2].base_labels == "apache-2,cc-by-nc" and got[1].base_labels == "" and 0.7 <= got[1].score < 1
     assert licenses.scan_licenses(df.limit(0)).count() == 0
+
+
+def test_whole_notices_after_words_of_the_same_wording():
+    scanner, wording = licenses.Scanner(), dict(licenses.TEMPLATES[:5])
+    for label, before in [("mit", "of the software"), ("mit", "the software is furnished"), ("gpl-3", "the GNU General Public License")]:
+        _, spans = scanner.scan(licenses.notice_words(f"{before} {wording[label]}"))
+        assert spans == {label: 1.0}
+    # "above copyright notice, this list of conditions and the following disclaimer" stands twice in this wording.
+    edited = wording["bsd-3"].replace("reproduce the", "show this").replace("disclaimer in", "disclaimer within")
+    _, spans = scanner.scan(licenses.notice_words(edited))
+    assert spans["bsd-3"] > 0.9
