@@ -5,13 +5,17 @@ through it word by word; the state tells the longest run ending here that some
 template holds, in one pass however many templates there are. Runs are placed
 wherever a template holds them and chained, in order and with small gaps, into
 the spans that cover most of a template, so an edited or wrapped notice is
-found too, whatever stands before it.
+found too, whatever stands before it. Licences that share most of their wording
+are told apart by the words that the templates mark, and where spans of several
+lie over each other, the one that covers most words counts.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +39,30 @@ def notice_words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").translate(_WORD_BYTES).split()
 
 
+class Telling:
+    """The words in braces of a template, each group of which a span must hold whole."""
+
+    def __init__(self, text: str):
+        self.before = [0]  # by place: telling words before it
+        self.start = [0]  # by place: where the group starts that the place cuts in two, else the place
+        for i, part in enumerate(re.split("[{}]", text)):
+            first = len(self.start) - 1
+            for place in range(first + 1, first + len(notice_words(part)) + 1):
+                self.before.append(self.before[-1] + i % 2)
+                self.start.append(first if i % 2 else place)
+            self.start[-1] = len(self.start) - 1
+
+    def skips(self, start: int, end: int) -> bool:
+        """Whether telling words lie between two places."""
+        return self.before[start] != self.before[end]
+
+    def joins(self, at: int, place: int, run: int, fresh: int) -> bool:
+        """Whether a run up to ``place`` that adds ``fresh`` words may follow a chain up to ``at``."""
+        if self.start[at] < at:  # the run has to hold the whole group itself
+            return fresh == place - at and place - run <= self.start[at]
+        return not self.skips(at, place - fresh)
+
+
 class Automaton:
     """Suffix automaton of several word sequences."""
 
@@ -98,8 +126,10 @@ class Scanner:
 
     def __init__(self, templates=TEMPLATES, phrases=PHRASES):
         self.labels = [label for label, _ in [*templates, *phrases]]
+        self.names = {label: i for i, label in enumerate(self.labels)}
         words = [notice_words(text) for _, text in [*templates, *phrases]]
         self.sizes, self.n_templates = [len(w) for w in words], len(templates)
+        self.telling = [Telling(text) for _, text in templates]
         self.automaton = Automaton(words)
         # By state: the phrases that end wherever a run of this state ends, if it is as long.
         self.phrase_ends: list[list[int]] = [[] for _ in self.automaton.link]
@@ -122,16 +152,18 @@ class Scanner:
     def chains(self, n: int, runs: list[list[int]]) -> list[tuple[int, int, int, int]]:
         """For each run (text end, template end, length) of template ``n``, the chain ending there that covers most.
 
-        Returns (text end, template end, words covered, first word).
+        Returns (text end, template end, words covered, first word). Chains
+        that lack telling words so far cover nothing.
         """
+        telling = self.telling[n]
         chains: list[tuple[int, int, int, int]] = []
         for end, place, run in sorted(runs):
-            covered, first = run, end - run
+            covered, first = 0 if telling.skips(0, place - run) else run, end - run
             for before, at, had, start in reversed(chains):
                 if end - run - before > GAP_WORDS:
                     break
                 fresh = min(run, end - before, place - at)
-                if fresh > 0 and had + fresh > covered:
+                if had and fresh > 0 and had + fresh > covered and telling.joins(at, place, run, fresh):
                     covered, first = had + fresh, start
             chains.append((end, place, covered, first))
         return chains
@@ -157,10 +189,21 @@ class Scanner:
                 else:
                     own[:] = end, place, own[2] + 1
                 growing[n, place] = own
+        notices: dict[tuple[int, int], tuple[int, int]] = {}  # (first word, template) -> (words covered, text end)
         for n, own in runs.items():
-            share = max(covered for _, _, covered, _ in self.chains(n, own)) / self.sizes[n]
-            if share >= COVERED:
-                spans[self.labels[n]] = max(share, spans.get(self.labels[n], 0))
+            for end, place, covered, first in self.chains(n, own):
+                if covered >= COVERED * self.sizes[n] and not self.telling[n].skips(place, self.sizes[n]):
+                    notices[first, n] = max((covered, end), notices.get((first, n), (0, 0)))
+        if notices:
+            best, owner = np.zeros(len(words), int), np.full(len(words), -1)
+            ranked = sorted((covered, first, end, n) for (first, n), (covered, end) in notices.items())
+            for covered, first, end, n in ranked:
+                best[first:end], owner[first:end] = covered, self.names[self.labels[n]]
+            for covered, first, end, n in ranked:
+                label = self.labels[n]
+                lost = (best[first:end] > covered) & (owner[first:end] != self.names[label])
+                if 2 * lost.sum() <= end - first:
+                    spans[label] = max(covered / self.sizes[n], spans.get(label, 0))
         return found, spans
 
 

@@ -86,3 +86,24 @@ def test_whole_notices_after_words_of_the_same_wording():
     edited = wording["bsd-3"].replace("reproduce the", "show this").replace("disclaimer in", "disclaimer within")
     _, spans = scanner.scan(licenses.notice_words(edited))
     assert spans["bsd-3"] > 0.9
+
+
+def test_sibling_licences_are_told_apart():
+    scanner = licenses.Scanner()
+    for label, text in licenses.TEMPLATES:
+        assert scanner.scan(licenses.notice_words(text))[1] == {label: 1.0}
+    gpl = dict(licenses.TEMPLATES[:5])["gpl-3"]
+    lines = {
+        gpl.replace("version 3", "version 2"): {"gpl-2"},
+        gpl.replace("version 3", "version 2 or version 3"): {"gpl-2", "gpl-3"},
+        gpl.replace("This program", "Our tool").replace("at your option", "if you like"): {"gpl-3"},
+        "Licensed under the GNU General Public License, version 2": {"gpl-2"},
+        "Licensed under the terms of the GNU General Public License": {"gpl"},
+        "Licensed under the Apache License, Version 1.1": {"apache-1.1"},
+        "Licensed under the Apache License, Version 2": {"apache-2"},
+        "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License": {"cc-by-sa"},
+        "licensed under a Creative Commons Attribution 3.0 International License": {"cc-by"},
+        "a book on the GNU General Public License": set(),
+    }
+    for text, labels in lines.items():
+        assert set(scanner.scan(licenses.notice_words(text))[1]) == labels, text
