@@ -16,38 +16,51 @@ from synclane.llm.text import words
 from synclane.sources.sinks import stage
 
 
-def _matching(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` with the columns of ``ids`` (_id, ...), one row an id; a null id matches null."""
-    return docs.join(ids, F.col("doc_id").eqNullSafe(F.col("_id"))).drop("_id")
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` stored with a key of its own for every row, as documents may share an id or have none."""
+    return stage(docs.withColumn("_row", F.monotonically_increasing_id()))
+
+
+def _by_row(keyed: DataFrame) -> DataFrame:
+    """The same rows, known by their keys."""
+    return keyed.drop("doc_id").withColumnRenamed("_row", "doc_id")
+
+
+def _only(keyed: DataFrame, rows: DataFrame) -> DataFrame:
+    """The documents whose keys are in ``rows`` (_row), without their keys."""
+    return keyed.join(stage(rows.select("_row")), "_row", "left_semi").drop("_row")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that the classifier, fitted to the labelled ones, doesn't call toxic."""
+    docs = _keyed(docs)
     model = toxicity.train(read(spark, sf_dir, "documents"), read(spark, sf_dir, "labels"))
-    scored = toxicity.score(docs, model).where(F.col("score") < TOXIC)
-    return _matching(docs, stage(scored.select(F.col("doc_id").alias("_id")).distinct()))
+    return _only(docs, toxicity.score(_by_row(docs), model).where(F.col("score") < TOXIC).withColumnRenamed("doc_id", "_row"))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents with a main language: one that makes up half of the words at least."""
-    found = language.identify(docs, language.train(read(spark, sf_dir, "documents")))
+    docs = _keyed(docs)
+    found = language.identify(_by_row(docs), language.train(read(spark, sf_dir, "documents")))
     kept = found.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= 0.5))
-    return _matching(docs, stage(kept.select(F.col("doc_id").alias("_id")).distinct()))
+    return _only(docs, kept.withColumnRenamed("doc_id", "_row"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of every near-duplicate group, once."""
-    groups = simhash.near_duplicates(docs)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_id")).distinct()
-    return _matching(docs, stage(first)).dropDuplicates(["doc_id"])
+    """Keep one document of every near-duplicate group: that with the least id, if any has one."""
+    docs = _keyed(docs)
+    groups = simhash.near_duplicates(_by_row(docs)).select(F.col("doc_id").alias("_row"), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")
+    first = docs.select("doc_id", "_row").join(groups, "_row").groupBy("component_id").agg(F.min(order).alias("first"))
+    return _only(docs, first.select("first._row"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources reach their targets."""
-    sizes = docs.groupBy("doc_id").agg(F.min("source").alias("source"), F.sum(F.size(words(F.col("text")))).alias("size"))
-    sizes = stage(sizes)
-    mix = mixing.whole_copies(sizes, mixing.source_targets(sizes, WEIGHTS, BUDGET, MOST)).where("copies > 0")
-    due = _matching(docs, mix.select(F.col("doc_id").alias("_id"), F.col("copies").alias("_copies")))
+    docs = _keyed(docs)
+    sizes = stage(docs.select("doc_id", "source", F.size(words(F.col("text"))).cast("bigint").alias("size"), "_row"))
+    mix = mixing.whole_copies(sizes, mixing.source_targets(sizes, WEIGHTS, BUDGET, MOST), carry=["_row"]).where("copies > 0")
+    due = docs.join(mix.select("_row", F.col("copies").alias("_copies")), "_row").drop("_row")
     return due.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).drop("_copies", "_copy")
 
 

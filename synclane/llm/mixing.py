@@ -85,17 +85,18 @@ def _meeting(level: int, last: bool):
     return meet
 
 
-def whole_copies(docs: DataFrame, targets: DataFrame, seed: int = 0) -> DataFrame:
+def whole_copies(docs: DataFrame, targets: DataFrame, seed: int = 0, carry: Sequence[str] = ()) -> DataFrame:
     """(doc_id, source, size, source_size, target, copies) for every row of ``docs``.
 
     ``docs`` holds doc_id, source and size, ``targets`` the rows of
     ``source_targets``. Copies are the whole part of target / source_size, or
     one more. Random numbers follow from the documents and the seed, so reruns
     agree. Repeated rows are separate documents, null is a source like others,
-    and documents of size 0 add nothing whether taken or not.
+    and documents of size 0 add nothing whether taken or not. Columns named in
+    ``carry`` come along, to tell rows apart that share a doc_id.
     """
     due = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    rows = docs.select("doc_id", "source", "size").join(
+    rows = docs.select("doc_id", "source", "size", *carry).join(
         F.broadcast(targets.withColumnRenamed("source", "_source")), F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
     rows = rows.withColumns({
         "whole": F.floor(due + 1e-9), "dice": F.xxhash64(F.lit(seed), "doc_id", "size"),
@@ -121,4 +122,4 @@ def whole_copies(docs: DataFrame, targets: DataFrame, seed: int = 0) -> DataFram
     out = settled[0]
     for more in settled[1:]:
         out = out.unionByName(more)
-    return out.select("doc_id", "source", "size", "source_size", "target", (F.col("whole") + F.col("share")).cast("int").alias("copies"))
+    return out.select("doc_id", "source", "size", "source_size", "target", (F.col("whole") + F.col("share")).cast("int").alias("copies"), *carry)
