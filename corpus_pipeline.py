@@ -39,10 +39,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents with a main language: one that makes up half of the words at least."""
+    """Keep documents that the learned languages explain, one alone or several together."""
     docs = _keyed(docs)
     found = language.identify(_by_row(docs), language.train(read(spark, sf_dir, "documents")))
-    kept = found.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= 0.5))
+    kept = found.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("fit") >= 0))
     return _only(docs, kept.withColumnRenamed("doc_id", "_row"))
 
 

@@ -63,11 +63,12 @@ def train(docs: DataFrame) -> Model:
     return Model(names, np.log(seen / seen.sum(1, keepdims=True)).astype(np.float32))
 
 
-def mixtures(likely: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def mixtures(likely: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Language shares of each text, from (word, language) log-likelihoods.
 
     Text i owns the words from cuts[i] to cuts[i + 1], one at least. Returns
-    the shares and the number of languages chosen.
+    the shares, the number of languages chosen and the log-likelihood of each
+    word under its text's mixture.
     """
     n_words = np.diff(cuts)
     text = np.repeat(np.arange(len(n_words)), n_words)
@@ -91,21 +92,26 @@ def mixtures(likely: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarr
         better = score > best_score
         best, best_score = np.where(better[:, None], share, best), np.where(better, score, best_score)
         chosen[better] = size
-    return best, chosen
+    return best, chosen, np.log((p * best[text]).sum(1) + 1e-300) + likely.max(1)
 
 
 def identify(docs: DataFrame, model: Model) -> DataFrame:
-    """(doc_id, lang_pred, score, n_languages) for every row.
+    """(doc_id, lang_pred, score, n_languages, fit) for every row.
 
     ``lang_pred`` has the largest share of the text's words and ``score`` is
     that share. A text that is null or has no letter is ``und`` with score 0
     and no language, as is every text if nothing was learned. Ties go to the
-    language that sorts first.
+    language that sorts first. ``fit`` tells how well the languages
+    together explain the text, whatever their shares: the log-likelihood of an
+    n-gram over that of n-grams drawn evenly, on average over the words that
+    have letters. It is below 0 for texts in none of the learned languages, and
+    null for ``und``.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         m = shared.value
+        fit = np.full(batch.num_rows, np.nan)
         lang, score, count = [UNKNOWN] * batch.num_rows, np.zeros(batch.num_rows), np.zeros(batch.num_rows, np.int32)
         rows = [i for i, t in enumerate(batch.column("text").to_pylist()) if t and LETTER.search(t)] if m.languages else []
         if rows:
@@ -114,14 +120,18 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
             at = np.flatnonzero(space[:-9] & ~space[1:-8])  # the white space before each word
             slots = gram_slots(data, GRAM_BYTES, SLOT_BITS)
             likely = np.stack([np.add.reduceat(share[slots], at) for share in m.log_share], 1)
-            share, sizes = mixtures(likely, np.append(np.searchsorted(at, starts[:-1]), len(at)))
+            cuts = np.append(np.searchsorted(at, starts[:-1]), len(at))
+            share, sizes, told = mixtures(likely, cuts)
             top = share.argmax(1)
             for i, best in zip(rows, top.tolist()):
                 lang[i] = m.languages[best]
             score[rows], count[rows] = np.minimum(1, share.max(1)), sizes
+            letters = np.maximum.reduceat((data[:-8] >= 97) & (data[:-8] <= 122) | (data[:-8] >= 128), at)
+            n_grams = np.add.reduceat(letters * np.diff(at, append=len(slots)), cuts[:-1])
+            fit[rows] = np.add.reduceat(letters * told, cuts[:-1]) / np.maximum(n_grams, 1) + SLOT_BITS * np.log(2)
         return pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(lang), pa.array(score), pa.array(count)],
-            ["doc_id", "lang_pred", "score", "n_languages"])
+            [batch.column("doc_id"), pa.array(lang), pa.array(score), pa.array(count), pa.array(fit, from_pandas=True)],
+            ["doc_id", "lang_pred", "score", "n_languages", "fit"])
 
     return map_slices(docs.select(F.col("doc_id").cast("bigint"), "text"), work,
-                      "doc_id bigint, lang_pred string, score double, n_languages int")
+                      "doc_id bigint, lang_pred string, score double, n_languages int, fit double")

@@ -28,3 +28,14 @@ def test_rows_that_share_an_id_are_judged_alone(spark, scratch):
     assert sorted((r.text, r.doc_id or 0) for r in once.collect()) == sorted((t, i or 0) for i, t in zip(ids, clean))
     mixed = P.mix_sources(spark, once, scratch)
     assert {r.text for r in mixed.collect()} == set(clean) and 8 <= mixed.count() <= 10
+
+
+def test_mixed_languages_stay_and_unknown_ones_go(spark, scratch):
+    rng = random.Random(6)
+    sounds = {"aa": ["ka", "lo", "mi"], "bb": ["sch", "ung", "ver"], "cc": ["eau", "que", "éti"]}
+    rows = [(i, prose(rng, sounds[k], 40), k, "web") for i in range(120) for k in [list(sounds)[i % 3]]]
+    spark.createDataFrame(rows, COLUMNS).write.parquet(f"{scratch}/documents.parquet")
+    mixed = " ".join(prose(rng, sounds[k], n) for k, n in [("aa", 40), ("bb", 30), ("cc", 30)])
+    texts = [mixed, prose(rng, sounds["bb"], 9), "xqzj wwkpq jjxz pqrr zzxyw", "12 34", None]
+    docs = spark.createDataFrame([(None, t, None, "web") for t in texts], COLUMNS)
+    assert {r.text for r in P.keep_known_languages(spark, docs, scratch).collect()} == set(texts[:2])
