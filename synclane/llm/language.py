@@ -2,8 +2,8 @@
 
 Every word is taken to come from one language, with a likelihood from its
 character n-grams. Expectation-maximisation finds each text's shares of the
-languages; a set of languages is chosen by its likelihood less a penalty for
-each, so a stray word doesn't add a language.
+languages; languages are added while the likelihood, less a penalty for each,
+still rises, so a stray word doesn't add a language.
 """
 
 from __future__ import annotations
@@ -22,8 +22,6 @@ GRAM_BYTES = 4
 SLOT_BITS = 16
 # Labelled documents that a language is learned from, about, picked by a hash of their id.
 SAMPLE_ROWS = 4_000
-# Languages that one text may be found to mix.
-MOST_LANGUAGES = 3
 UNKNOWN = "und"
 LETTER = re.compile(r"[^\W\d_]")
 
@@ -74,32 +72,38 @@ def mixtures(likely: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarr
     text = np.repeat(np.arange(len(n_words)), n_words)
     p = np.exp(likely - likely.max(1, keepdims=True))
 
-    def fit(share: np.ndarray, steps: int) -> tuple[np.ndarray, np.ndarray]:
+    def fit(share: np.ndarray, steps: int, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Shares after some steps, and the log-likelihood, of the texts in ``rows``."""
+        n = n_words[rows]
+        own, starts = np.repeat(np.arange(len(n)), n), np.cumsum(n) - n
+        q = p if len(n) == len(n_words) else p[np.isin(text, rows)]
         for _ in range(steps):
-            part = p * share[text]
+            part = q * share[own]
             part /= part.sum(1, keepdims=True) + 1e-300
-            share = np.add.reduceat(part, cuts[:-1]) / n_words[:, None]
-        return share, np.add.reduceat(np.log((p * share[text]).sum(1) + 1e-300), cuts[:-1])
+            share = np.add.reduceat(part, starts) / n[:, None]
+        return share, np.add.reduceat(np.log((q * share[own]).sum(1) + 1e-300), starts)
 
-    k = likely.shape[1]
-    every, _ = fit(np.full((len(n_words), k), 1 / k), 5)
+    k, rising = likely.shape[1], np.arange(len(n_words))
+    every, _ = fit(np.full((len(n_words), k), 1 / k), 5, rising)
     rank = np.argsort(np.argsort(-every, 1, "stable"), 1)
-    best, best_score, chosen = every, np.full(len(n_words), -np.inf), np.ones(len(n_words), int)
-    for size in range(1, min(k, MOST_LANGUAGES) + 1):
-        start = np.where(rank < size, every + 1e-6, 0)
-        share, score = fit(start / start.sum(1, keepdims=True), 3 if size > 1 else 0)
-        score = score - size * (1 + np.log(n_words + 1))
-        better = score > best_score
-        best, best_score = np.where(better[:, None], share, best), np.where(better, score, best_score)
-        chosen[better] = size
+    best, best_score, chosen = every.copy(), np.full(len(n_words), -np.inf), np.ones(len(n_words), int)
+    for size in range(1, k + 1):
+        start = np.where(rank[rising] < size, every[rising] + 1e-6, 0)
+        share, score = fit(start / start.sum(1, keepdims=True), 3 if size > 1 else 0, rising)
+        score = score - size * (1 + np.log(n_words[rising] + 1))
+        better = score > best_score[rising]
+        rising = rising[better]
+        best[rising], best_score[rising], chosen[rising] = share[better], score[better], size
+        if not len(rising):
+            break
     return best, chosen, np.log((p * best[text]).sum(1) + 1e-300) + likely.max(1)
 
 
 def identify(docs: DataFrame, model: Model) -> DataFrame:
-    """(doc_id, lang_pred, score, n_languages, fit) for every row.
+    """(doc_id, lang_pred, score, n_languages, shares, fit) for every row.
 
-    ``lang_pred`` has the largest share of the text's words and ``score`` is
-    that share. A text that is null or has no letter is ``und`` with score 0
+    ``shares`` maps each language of the text to its share of the words;
+    ``lang_pred`` has the largest and ``score`` is that share. A text that is null or has no letter is ``und`` with score 0
     and no language, as is every text if nothing was learned. Ties go to the
     language that sorts first. ``fit`` tells how well the languages
     together explain the text, whatever their shares: the log-likelihood of an
@@ -111,7 +115,7 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         m = shared.value
-        fit = np.full(batch.num_rows, np.nan)
+        fit, shares = np.full(batch.num_rows, np.nan), np.zeros((batch.num_rows, len(m.languages)))
         lang, score, count = [UNKNOWN] * batch.num_rows, np.zeros(batch.num_rows), np.zeros(batch.num_rows, np.int32)
         rows = [i for i, t in enumerate(batch.column("text").to_pylist()) if t and LETTER.search(t)] if m.languages else []
         if rows:
@@ -126,12 +130,18 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
             for i, best in zip(rows, top.tolist()):
                 lang[i] = m.languages[best]
             score[rows], count[rows] = np.minimum(1, share.max(1)), sizes
+            shares[rows] = np.minimum(1, share)
             letters = np.maximum.reduceat((data[:-8] >= 97) & (data[:-8] <= 122) | (data[:-8] >= 128), at)
             n_grams = np.add.reduceat(letters * np.diff(at, append=len(slots)), cuts[:-1])
             fit[rows] = np.add.reduceat(letters * told, cuts[:-1]) / np.maximum(n_grams, 1) + SLOT_BITS * np.log(2)
+        row, of = np.nonzero(shares)
+        ends = np.append(0, np.cumsum(np.bincount(row, minlength=batch.num_rows))).astype(np.int32)
+        by_language = pa.MapArray.from_arrays(
+            pa.array(ends), pa.array([m.languages[i] for i in of], pa.string()), pa.array(shares[row, of]))
         return pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(lang), pa.array(score), pa.array(count), pa.array(fit, from_pandas=True)],
-            ["doc_id", "lang_pred", "score", "n_languages", "fit"])
+            [batch.column("doc_id"), pa.array(lang), pa.array(score), pa.array(count), by_language, pa.array(fit, from_pandas=True)],
+            ["doc_id", "lang_pred", "score", "n_languages", "shares", "fit"])
 
     return map_slices(docs.select(F.col("doc_id").cast("bigint"), "text"), work,
-                      "doc_id bigint, lang_pred string, score double, n_languages int, fit double")
+                      "doc_id bigint, lang_pred string, score double, n_languages int, "
+                      "shares map<string,double>, fit double")
