@@ -1,152 +1,164 @@
 """Log-probabilities of texts by context-tree weighting.
 
-A token is written as bytes between spaces and each byte as eight yes-or-no
-choices. Every context of up to five bytes before a byte, back to the token's
-start, counts how its choices fell in the training texts and estimates the
-next one after Krichevsky and Trofimov. No depth is picked: a context mixes
-its own estimate with those of the longer contexts below it, weighted by how
-well each would have told the training texts.
-
-Tokens depend on nothing outside them, so the tree learns from a table of
-distinct words, and each word is scored once. The whole token
-is one more context, beyond the bytes: a known word is also expected as often as
-it occurred. The tree speaks for new words, whose share is that of the words
-seen once (the Good-Turing estimate).
+A text is written as lower-case words between single spaces, and each byte as
+eight yes-or-no choices. Every context of up to five bytes before a byte, across
+spaces too, counts how its choices fell in the training texts and estimates the
+next one after Krichevsky and Trofimov. No depth is picked: a context mixes its
+own estimate with those of the longer contexts below it, weighted by how well
+each would have told the training texts.
+
+Each choice in a byte has a tree of its own. A tree is a table of contexts for
+each depth, weighted from the longest contexts up and read from the shortest
+down by joins, so it may grow with the corpus.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from synclane.llm.text import byte_words, slices
 from synclane.sources.sinks import stage
 
 DEPTH = 5
-# A context is kept if it stands before one byte in so many; so at most that many are kept at each depth.
-CONTEXTS = 1 << 13
-# A word is common if it is one token in so many; so at most that many are sent to all tasks.
+# A context that saw fewer choices is left to the shorter one that it ends in.
+LEAST_SEEN = 2
+# A word is common if it is one token in so many, a gram if it is one byte in so many; at most that many go to all tasks.
 COMMON = 1 << 18
+COMMON_GRAMS = 1 << 20
 # The pseudo-count of every word in the unigram model.
 SMOOTHING = 0.1
-# Distinct words that a task remembers at a time.
+# Distinct words, and grams, that a task remembers at a time.
 REMEMBERED = 300_000
+GRAMS_HELD = 4_000_000
 END = b""
 
 
-def log_gamma(x: np.ndarray) -> np.ndarray:
+def log_gamma(x: Column) -> Column:
     """Logarithm of the gamma function by Stirling's series, moved up to where it is exact."""
-    shift, y = np.zeros_like(x), x.copy()
-    for _ in range(7):
-        small = y < 7
-        shift[small] += np.log(y[small])
-        y[small] += 1
-    return (y - 0.5) * np.log(y) - y + 0.9189385332046727 + 1 / (12 * y) - 1 / (360 * y**3) + 1 / (1260 * y**5) - shift
+    y, below = x + 7, x
+    for i in range(1, 7):
+        below = below * (x + i)
+    series = 1 / (12 * y) - 1 / (360 * y * y * y) + 1 / (1260 * y * y * y * y * y)
+    return (y - 0.5) * F.log(y) - y + 0.9189385332046727 + series - F.log(below)
 
 
-def log_blocks(counts: np.ndarray) -> np.ndarray:
-    """Krichevsky-Trofimov log-probability of all choices seen, from (..., 2) counts."""
-    no, yes = counts[..., 0], counts[..., 1]
-    return log_gamma(no + 0.5) + log_gamma(yes + 0.5) - log_gamma(no + yes + 1) - np.log(np.pi)
+def log_block(no: Column, yes: Column) -> Column:
+    """Krichevsky-Trofimov log-probability of all choices seen."""
+    return log_gamma(no + 0.5) + log_gamma(yes + 0.5) - log_gamma(no + yes + 1.0) - float(np.log(np.pi))
 
 
-def choices(counts: np.ndarray) -> np.ndarray:
-    """(context, 255, 2) counts of the choices that lead to each byte, from (context, 256) byte counts."""
-    return np.concatenate([counts.reshape(len(counts), 1 << bit, 2, -1).sum(-1) for bit in range(8)], 1)
+def next_yes(no: Column, yes: Column) -> Column:
+    return (yes + 0.5) / (no + yes + 1)
 
 
-def grams(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For every byte of every word and its closing space: (word, context of DEPTH bytes, byte).
+def grams(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
+    """(text, gram) for every byte after a text's opening space.
 
-    A context is a number; bytes before the word's opening space count as 0.
+    A gram is a number of the DEPTH bytes before a byte and the byte itself;
+    bytes before the opening space count as 0. Each text ends with a space
+    after its last word's.
     """
-    data = np.frombuffer(b"".join(b" " + w + b" " for w in words), np.uint8).astype(np.int64)
-    sizes = np.array([len(w) + 2 for w in words])
+    parts = [b" " + b" ".join([*words, END]) + b" " if words else b"  " for words in texts]
+    data = np.frombuffer(b"".join(parts), np.uint8).astype(np.int64)
+    sizes = np.array([len(p) for p in parts])
     starts = np.cumsum(sizes) - sizes
-    word = np.repeat(np.arange(len(words)), sizes)
-    place = np.arange(len(data)) - starts[word]
-    context = np.zeros(len(data), np.int64)
-    for back in range(DEPTH, 0, -1):
+    gram = data.copy()
+    for back in range(1, DEPTH + 1):
         older = np.concatenate([np.zeros(back, np.int64), data[:-back]])[:len(data)]
-        context = context << 8 | np.where(place >= back, older, 0)
-    use = place > 0
-    return word[use], context[use], data[use]
-
-
-def suffix(context: np.ndarray, depth: int) -> np.ndarray:
-    """The last ``depth`` bytes of contexts, tagged with the depth."""
-    return context & (1 << 8 * depth) - 1 | depth << 8 * DEPTH
-
-
-@dataclass(frozen=True)
-class Tree:
-    contexts: np.ndarray  # sorted
-    log10: np.ndarray  # (context, byte)
-
-    def score(self, words: list[bytes]) -> np.ndarray:
-        """log10 probability of each word with its closing space."""
-        if not words:
-            return np.zeros(0)
-        word, context, byte = grams(words)
-        row = np.zeros(len(word), np.int64)
-        open_ = np.arange(len(word))
-        for depth in range(DEPTH, -1, -1):
-            key = suffix(context[open_], depth)
-            at = np.minimum(np.searchsorted(self.contexts, key), len(self.contexts) - 1)
-            hit = self.contexts[at] == key
-            row[open_[hit]] = at[hit]
-            open_ = open_[~hit]
-        return np.bincount(word, self.log10[row, byte], len(words))
-
-
-def grow_tree(contexts: np.ndarray, counts: np.ndarray) -> Tree:
-    """Weight a tree from its contexts, sorted and closed under suffixes, and their (context, 256) byte counts."""
-    depth = contexts >> 8 * DEPTH
-    parent = np.zeros(len(contexts), np.int64)
-    for d in range(1, DEPTH + 1):
-        at = depth == d
-        parent[at] = np.searchsorted(contexts, suffix(contexts[at], d - 1))
-    seen = choices(counts)
-    own = log_blocks(seen)
-    rest, below = seen.copy(), np.zeros_like(own)  # choices under no longer context; log-probability of those under one
-    has_longer = np.zeros(len(contexts), bool)
-    whole = own.copy()
-    for d in range(DEPTH, -1, -1):
-        at = np.flatnonzero(depth == d)
-        split = at[has_longer[at]]
-        whole[split] = np.logaddexp(own[split], below[split] + log_blocks(rest[split])) - np.log(2)
-        if d:
-            np.add.at(below, parent[at], whole[at])
-            np.subtract.at(rest, parent[at], seen[at])
-            has_longer[parent[at]] = True
-    stop = np.where(has_longer[:, None], np.exp(own - whole) / 2, 1.0)  # weight of a context's own estimate
-
-    def next_yes(n: np.ndarray) -> np.ndarray:
-        return (n[..., 1] + 0.5) / (n.sum(-1) + 1)
-
-    mixed, open_weight = np.zeros_like(own), np.ones_like(own)
-    yes = np.zeros_like(own)
-    for d in range(DEPTH + 1):
-        at = np.flatnonzero(depth == d)
-        if d:
-            up = parent[at]
-            mixed[at] = mixed[up] + open_weight[up] * stop[up] * next_yes(seen[up])
-            open_weight[at] = open_weight[up] * (1 - stop[up])
-        inner = stop[at] * next_yes(seen[at]) + (1 - stop[at]) * next_yes(rest[at])
-        yes[at] = mixed[at] + open_weight[at] * inner
-    table, byte = np.zeros((len(contexts), 256), np.float32), np.arange(256)
-    yes = np.clip(yes, 1e-12, 1 - 1e-12)
+        for i in range(back):  # these places have no byte of their own text so far back
+            at = starts[sizes > i] + i
+            older[at] = 0
+        gram |= older << 8 * back
+    use = np.ones(len(data), bool)
+    use[starts] = False
+    return np.repeat(np.arange(len(parts)), sizes)[use], gram[use]
+
+
+def count_grams(docs: DataFrame) -> DataFrame:
+    """(gram, n) of all texts; a gram may have several rows."""
+    def count(batches):
+        held, size = [], 0
+
+        def merged():
+            key, own = np.unique(np.concatenate([k for k, _ in held]), return_inverse=True)
+            return key, np.bincount(own, np.concatenate([n for _, n in held]), len(key)).astype(np.int64)
+
+        for batch in slices(batches):
+            held.append(np.unique(grams([byte_words(t) for t in batch.column("text").to_pylist()])[1], return_counts=True))
+            size += len(held[-1][0])
+            if size > GRAMS_HELD:
+                held = [merged()]
+                size = len(held[0][0])
+                if size > GRAMS_HELD // 2:
+                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in held[0]], ["gram", "n"])
+                    held, size = [], 0
+        if held:
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in merged()], ["gram", "n"])
+
+    return docs.select("text").mapInArrow(count, "gram bigint, n bigint")
+
+
+def _weighted(level: DataFrame) -> DataFrame:
+    """Add to each context its log-probability of all it saw (whole) and the weight of its own estimate (stop)."""
+    own, split = log_block(F.col("no"), F.col("yes")), F.col("long_no") + F.col("long_yes") > 0
+    level = level.withColumns({
+        "own": own, "rest_no": F.col("no") - F.col("long_no"), "rest_yes": F.col("yes") - F.col("long_yes")})
+    level = level.withColumn("longer", F.when(split, F.col("below") + log_block(F.col("rest_no"), F.col("rest_yes"))))
+    both = F.greatest("own", "longer") + F.log1p(F.exp(-F.abs(F.col("own") - F.col("longer")))) - float(np.log(2))
+    level = level.withColumn("whole", F.when(split, both).otherwise(F.col("own")))
+    return level.withColumn("stop", F.when(split, F.exp(F.col("own") - F.col("whole")) / 2).otherwise(1.0))
+
+
+def gram_scores(seen: DataFrame) -> DataFrame:
+    """(gram, score): log10 probability of each gram's byte after its context, from (gram, n); n may be 0.
+
+    A context of a choice is the number of its bytes, then eight bits for the
+    choices made so far in the byte.
+    """
+    kept = F.col("no") + F.col("yes") >= LEAST_SEEN
+    choice = "shiftleft(1, bit) | shiftright(gram & 255, 8 - bit)"
+    level = (
+        seen.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(7))))
+        .select(F.expr(f"(gram & ~255L) | ({choice})").alias("at"), "n", F.expr("shiftright(gram, 7 - bit) & 1").alias("up"))
+        .groupBy("at").agg(F.sum(F.col("n") * (1 - F.col("up"))).alias("no"), F.sum(F.col("n") * F.col("up")).alias("yes"))
+        .withColumns({"below": F.lit(0.0), "long_no": F.lit(0).cast("bigint"), "long_yes": F.lit(0).cast("bigint")}))
+    levels = [stage(level)]
+    for depth in range(DEPTH - 1, -1, -1):
+        shorter = F.col("at").bitwiseAND((1 << 8 * depth + 8) - 1).alias("at")
+        levels.append(stage(_weighted(levels[-1]).groupBy(shorter).agg(
+            F.sum("no").alias("no"), F.sum("yes").alias("yes"),
+            F.coalesce(F.sum(F.when(kept, F.col("whole"))), F.lit(0.0)).alias("below"),
+            F.sum(F.when(kept, F.col("no")).otherwise(0)).alias("long_no"),
+            F.sum(F.when(kept, F.col("yes")).otherwise(0)).alias("long_yes"))))
+
+    # chance: of a yes where no longer context is kept; mixed and open: what longer contexts start from.
+    read = None
+    for depth, level in enumerate(reversed(levels)):
+        level = _weighted(level).select("at", "no", "yes", "rest_no", "rest_yes", "stop")
+        if read is None:
+            level = level.withColumns({"up_chance": F.lit(0.5), "up_mixed": F.lit(0.0), "up_open": F.lit(1.0)})
+        else:
+            shorter = F.col("at").bitwiseAND((1 << 8 * depth) - 1)
+            level = level.withColumn("shorter", shorter).join(read.select(
+                F.col("at").alias("shorter"), *[F.col(c).alias(f"up_{c}") for c in ("chance", "mixed", "open")]), "shorter")
+        own, rest = next_yes(F.col("no"), F.col("yes")), next_yes(F.col("rest_no"), F.col("rest_yes"))
+        stop, mixed, open_ = F.col("stop"), F.col("up_mixed"), F.col("up_open")
+        read = stage(level.select(
+            "at", F.when(kept, mixed + open_ * (stop * own + (1 - stop) * rest)).otherwise(F.col("up_chance")).alias("chance"),
+            (mixed + open_ * stop * own).alias("mixed"), (open_ * (1 - stop)).alias("open")))
+
+    by_context = read.groupBy(F.shiftright("at", 8).alias("context")).agg(F.map_from_entries(F.collect_list(
+        F.struct(F.col("at").bitwiseAND(255).cast("int"), "chance"))).alias("chances"))
+    score = F.lit(0.0)
     for bit in range(8):
-        node = (1 << bit) - 1 + (byte >> 8 - bit)
-        chosen = byte >> 7 - bit & 1
-        table += np.log10(np.where(chosen, yes[:, node], 1 - yes[:, node])).astype(np.float32)
-    return Tree(contexts, table)
+        chance = F.expr(f"element_at(chances, cast({1 << bit} | shiftright(gram & 255, {8 - bit}) as int))")
+        score = score + F.log10(F.when(F.shiftright("gram", 7 - bit).bitwiseAND(1) == 1, chance).otherwise(1 - chance))
+    return seen.withColumn("context", F.shiftright("gram", 8)).join(by_context, "context").select("gram", score.alias("score"))
 
 
 def vocabulary(docs: DataFrame) -> DataFrame:
@@ -171,73 +183,48 @@ def vocabulary(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(count, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def learn_tree(words: DataFrame) -> Tree:
-    """Weight the contexts of a table of distinct words.
-
-    Every byte of every word counts once, however frequent the word: the tree
-    has to foretell new words, which resemble the mass of rare ones. Contexts too rare to be kept are counted
-    in the longest kept context that they end in, so their number stays below
-    ``CONTEXTS`` a depth however large the table is.
-    """
-    def count(batches):
-        for batch in batches:
-            for at in range(0, batch.num_rows, 50_000):
-                part = batch.slice(at, 50_000)
-                word, context, byte = grams(part.column("word").to_pylist())
-                n = np.ones(len(word))
-                for depth in range(DEPTH, -1, -1):
-                    key, own = np.unique(suffix(context, depth) << 8 | byte, return_inverse=True)
-                    n = np.bincount(own, n, len(key)).astype(np.int64)
-                    context, byte = key >> 8 & (1 << 8 * DEPTH) - 1, key & 255
-                    yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(n)], ["key", "n"])
-
-    seen = stage(words.select("word").mapInArrow(count, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n")))
-    context = F.shiftright("key", 8)
-    totals = seen.groupBy(context.alias("context")).agg(F.sum("n").alias("total"))
-    every = seen.where(context == 0).agg(F.sum("n")).first()[0] or 0  # the empty context sees every byte
-    kept = totals.where(F.col("total") * CONTEXTS >= max(every, 1))
-    got = seen.withColumn("context", context).join(F.broadcast(kept), "context").select("key", "n").toArrow()
-    key, n = got["key"].to_numpy(), got["n"].to_numpy()
-    contexts = np.unique(np.append(key >> 8, 0))
-    counts = np.zeros((len(contexts), 256))
-    counts[np.searchsorted(contexts, key >> 8), key & 255] = n
-    return grow_tree(contexts, counts)
-
-
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     """Score every row of ``docs`` (doc_id, text) by models of the ``training`` texts.
 
     Returns doc_id, n_tokens (words and one end), n_known (tokens that occur in
     training), train_tokens, base_score (the smoothed unigram model's log10
-    probability) and score (the context tree's). A null text is an end alone,
-    and with nothing to learn from every choice is even. Common words are
-    scored where the text is read; only rarer ones meet their counts in a join.
+    probability) and score (the context tree's, of the running text). A null
+    text is an end alone, and with nothing to learn from every choice is even.
+    Common words and grams are scored where the text is read; only rarer ones
+    meet their counts and scores in a join.
     """
     words = stage(vocabulary(training))
-    total, distinct, once = words.agg(
-        F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1)).first()
-    new_share = (once + 1) / (total + 1)
-    known_share = (1 - new_share) / max(total, 1)
-    tree = learn_tree(words)
+    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     common = words.where(F.col("n") * COMMON >= total).toArrow()
     counts = dict(zip(common["word"].to_pylist(), common["n"].to_pylist()))
-    shared = docs.sparkSession.sparkContext.broadcast((tree, counts))
     floor = total + SMOOTHING * (distinct + 1)
 
+    none = F.lit(0).cast("bigint")
+    seen = stage(count_grams(training).withColumn("due", none).unionByName(
+        count_grams(docs).select("gram", none.alias("n"), F.col("n").alias("due"))
+    ).groupBy("gram").agg(F.sum("n").alias("n"), F.sum("due").alias("due")))
+    scores = stage(gram_scores(seen.select("gram", "n")))
+    n_bytes = seen.agg(F.coalesce(F.sum("due"), F.lit(0))).first()[0]
+    often = seen.where((F.col("due") > 0) & (F.col("due") * COMMON_GRAMS >= n_bytes)).select("gram")
+    often = stage(scores.join(often, "gram")).toArrow().sort_by("gram")
+    shared = docs.sparkSession.sparkContext.broadcast((counts, often["gram"].to_numpy(), often["score"].to_numpy()))
+
     def work(batches):
-        tree, counts = shared.value
+        counts, known_grams, gram_score = shared.value
         place: dict[bytes, int] = {}
-        score, count, keys = np.zeros(0), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        count, keys = np.zeros(0, np.int64), np.zeros(0, np.int64)
         row = TaskContext.get().partitionId() << 40
         for batch in slices(batches):
             if len(place) > REMEMBERED:
                 place.clear()
-                score, count, keys = score[:0], count[:0], keys[:0]
-            texts = [[*byte_words(t), END] for t in batch.column("text").to_pylist()]
+                count, keys = count[:0], keys[:0]
+            texts = [byte_words(t) for t in batch.column("text").to_pylist()]
+            of, gram = grams(texts)
+            for text in texts:
+                text.append(END)
             known = len(place)
             at = np.array([place.setdefault(w, len(place)) for text in texts for w in text])
             new = list(place)[known:]
-            score = np.append(score, tree.score(new))
             count = np.append(count, np.array([counts.get(w, 0) for w in new], np.int64))
             keys = np.append(keys, np.array([xxhash.xxh64_intdigest(w, 42) for w in new], np.uint64).view(np.int64))
             sizes = np.array([len(t) for t in texts])
@@ -246,33 +233,34 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
             base = np.where(seen > 0, np.log10((seen + SMOOTHING) / floor) if total else 0, 0)
             rows, ids = row + np.arange(len(texts)), batch.column("doc_id")
             row += len(texts)
-            own = score[at]
-            full = np.where(seen > 0, np.log10(known_share * seen + new_share * 10**own), 0)
-            rare = np.flatnonzero(seen == 0)
-            n, m = len(texts), len(rare)
-            yield pa.RecordBatch.from_arrays([
-                pa.array(rows), ids, pa.nulls(n, pa.int64()), pa.array(sizes), pa.array(np.bincount(text, seen > 0, n).astype(np.int64)),
-                pa.array(np.bincount(text, base, n)), pa.array(np.bincount(text, full, n))], NAMES)
-            zero = pa.array(np.zeros(m, np.int64))
+            found = np.minimum(np.searchsorted(known_grams, gram), max(len(known_grams) - 1, 0))
+            hit = known_grams[found] == gram if len(known_grams) else np.zeros(len(gram), bool)
+            full = np.bincount(of[hit], gram_score[found[hit]], len(texts)).astype(float)
+            n = len(texts)
             yield pa.RecordBatch.from_arrays([
-                pa.array(rows[text[rare]]), pa.nulls(m, pa.int64()), pa.array(keys[at[rare]]), zero, zero,
-                pa.array(np.zeros(m)), pa.array(own[rare])], NAMES)
-
-    parts = docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
-        work, "row bigint, doc_id bigint, word bigint, n_tokens bigint, n_known bigint, base_score double, score double")
-    parts = stage(parts)
+                pa.array(rows), ids, pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64()), pa.array(sizes),
+                pa.array(np.bincount(text, seen > 0, n).astype(np.int64)), pa.array(np.bincount(text, base, n)), pa.array(full)], NAMES)
+            rare = np.flatnonzero(seen == 0)
+            for owner, word, rare_gram in ((text[rare], keys[at[rare]], None), (of[~hit], None, gram[~hit])):
+                m = len(owner)
+                none, zero = pa.nulls(m, pa.int64()), pa.array(np.zeros(m))
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(rows[owner]), none, none if word is None else pa.array(word),
+                    none if rare_gram is None else pa.array(rare_gram), none, none, zero, zero], NAMES)
+
+    parts = stage(docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
+        work, "row bigint, doc_id bigint, word bigint, gram bigint, n_tokens bigint, n_known bigint, base_score double, score double"))
     rarer = stage(words.where(F.col("n") * COMMON < total).groupBy(F.xxhash64("word").alias("word")).agg(F.sum("n").alias("n")))
-    n = F.coalesce("n", F.lit(0))
-    rare = parts.where("word is not null").select("row", "word", "score").join(rarer, "word", "left").groupBy("row").agg(
-        F.count_if(n > 0).alias("n_known"), F.sum(F.log10((n + SMOOTHING) / floor)).alias("base_score"),
-        F.sum(F.when(n > 0, F.log10(known_share * n + new_share * F.pow(F.lit(10.0), "score")))
-              .otherwise(F.log10(F.lit(new_share)) + F.col("score"))).alias("score"))
-    rare = rare.select("row", F.lit(None).cast("bigint").alias("doc_id"), F.lit(0).cast("bigint").alias("n_tokens"),
-                       "n_known", "base_score", "score")
-    both = parts.where("word is null").drop("word").unionByName(rare)
-    return both.groupBy("row").agg(
+    n, no_id, no_score = F.coalesce("n", F.lit(0)), F.lit(None).cast("bigint").alias("doc_id"), F.lit(0.0)
+    rare_words = parts.where("word is not null").select("row", "word").join(rarer, "word", "left").select(
+        "row", no_id, none.alias("n_tokens"), (n > 0).cast("bigint").alias("n_known"),
+        F.log10((n + SMOOTHING) / floor).alias("base_score"), no_score.alias("score"))
+    rare_grams = parts.where("gram is not null").select("row", "gram").join(scores, "gram").select(
+        "row", no_id, none.alias("n_tokens"), none.alias("n_known"), no_score.alias("base_score"), "score")
+    every = parts.where("word is null and gram is null").drop("word", "gram").unionByName(rare_words).unionByName(rare_grams)
+    return every.groupBy("row").agg(
         F.max("doc_id").alias("doc_id"), *[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")],
     ).select("doc_id", "n_tokens", "n_known", F.lit(total).cast("bigint").alias("train_tokens"), "base_score", "score")
 
 
-NAMES = ["row", "doc_id", "word", "n_tokens", "n_known", "base_score", "score"]
+NAMES = ["row", "doc_id", "word", "gram", "n_tokens", "n_known", "base_score", "score"]

@@ -6,24 +6,69 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from synclane.llm import context_tree as C
 from synclane.llm import neighbours as N
 
 
-def test_log_gamma_and_total_probability():
-    x = np.array([0.5, 1, 3.5, 40, 1e6])
-    assert np.allclose(C.log_gamma(x), [math.lgamma(v) for v in x])
-    words = [b"banana", b"band", b"an", b""]
-    _, context, byte = C.grams(words)
-    contexts = np.unique(np.concatenate([C.suffix(context, d) for d in range(C.DEPTH + 1)]))
-    counts = np.zeros((len(contexts), 256))
-    for d in range(C.DEPTH + 1):
-        np.add.at(counts, (np.searchsorted(contexts, C.suffix(context, d)), byte), 1)
-    tree = C.grow_tree(contexts, counts)
-    assert np.allclose((10.0**tree.log10).sum(1), 1, atol=1e-4)
-    band, other = tree.score([b"band", b"qzxj"])
-    assert other < band < 0
+def test_log_gamma_and_total_probability(spark):
+    x = [0.5, 1.0, 3.5, 40.0, 1e6]
+    got = [r[0] for r in spark.createDataFrame([(v,) for v in x], "x double").select(C.log_gamma(F.col("x"))).collect()]
+    assert np.allclose(got, [math.lgamma(v) for v in x])
+    _, gram = C.grams([b"banana band an".split(), [], [b"band"]])
+    seen = Counter(gram.tolist())
+    asked = [int.from_bytes(c) for c in (b"bana", b" band", b"xx an", b"qzxjk")]
+    rows = [*seen.items(), *[(c << 8 | byte, 0) for c in asked for byte in range(256)]]
+    table = spark.createDataFrame(rows, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
+    got = {r.gram: r.score for r in C.gram_scores(table).collect()}
+    for c in asked:
+        assert sum(10 ** got[c << 8 | byte] for byte in range(256)) == pytest.approx(1)
+
+    def block(no, yes):
+        return math.lgamma(no + 0.5) + math.lgamma(yes + 0.5) - math.lgamma(no + yes + 1) - math.log(math.pi)
+
+    def falls(context, depth, node, bit):
+        mask = (1 << 8 * depth) - 1
+        ns = [0, 0]
+        for g, n in seen.items():
+            if (g >> 8 & mask) == context and (1 << bit | (g & 255) >> 8 - bit) == node:
+                ns[g >> 7 - bit & 1] += n
+        return ns
+
+    def whole(context, depth, node, bit):
+        """(log-probability, weight of the own estimate, choices left to no longer context)"""
+        own = falls(context, depth, node, bit)
+        longer = {g >> 8 & (1 << 8 * depth + 8) - 1 for g in seen if (g >> 8 & (1 << 8 * depth) - 1) == context} if depth < C.DEPTH else set()
+        longer = {c: f for c in longer if sum(f := falls(c, depth + 1, node, bit)) >= C.LEAST_SEEN}
+        if not longer:
+            return block(*own), 1.0, own
+        rest = [own[i] - sum(f[i] for f in longer.values()) for i in (0, 1)]
+        both = np.logaddexp(block(*own), block(*rest) + sum(whole(c, depth + 1, node, bit)[0] for c in longer)) - math.log(2)
+        return both, math.exp(block(*own) - both) / 2, rest
+
+    def chance(context, depth, node, bit):
+        own, (_, stop, rest) = falls(context & (1 << 8 * depth) - 1, depth, node, bit), whole(context & (1 << 8 * depth) - 1, depth, node, bit)
+        more = depth < C.DEPTH and sum(falls(context & (1 << 8 * depth + 8) - 1, depth + 1, node, bit)) >= C.LEAST_SEEN
+        below = chance(context, depth + 1, node, bit) if more else (rest[1] + 0.5) / (sum(rest) + 1)
+        return stop * (own[1] + 0.5) / (sum(own) + 1) + (1 - stop) * below
+
+    for g in [*list(seen)[:8], asked[2] << 8 | ord("d")]:
+        ways = [(chance(g >> 8, 0, 1 << bit | (g & 255) >> 8 - bit, bit), g >> 7 - bit & 1) for bit in range(8)]
+        assert got[g] == pytest.approx(sum(math.log10(p if up else 1 - p) for p, up in ways))
+
+
+def test_order_of_words_counts(spark, monkeypatch):
+    rng = random.Random(8)
+    line = "one red fox met two old owls".split()
+    texts = [" ".join(line * 3) for _ in range(30)]
+    docs = spark.createDataFrame(list(enumerate([texts[0], " ".join(rng.sample(line * 3, 21))])), "doc_id bigint, text string").coalesce(1)
+    training = spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1)
+    got = {r.doc_id: r for r in C.score_texts(docs, training).collect()}
+    assert got[0].base_score == pytest.approx(got[1].base_score) and got[0].score > got[1].score + 5
+    monkeypatch.setattr(C, "COMMON_GRAMS", 20)  # so that most grams are rare
+    again = {r.doc_id: r.score for r in C.score_texts(docs, training).collect()}
+    assert again == pytest.approx({i: r.score for i, r in got.items()})
 
 
 def test_scores_equal_counts_made_one_by_one(spark, monkeypatch):
