@@ -6,14 +6,19 @@ other tables, and runs over whole tables and whole texts.
 
 from __future__ import annotations
 
+import os
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from synclane.llm import (
-    context_tree, language, licenses, mixing, neighbours, packing, sharding, simhash, sketches, toxicity,
+    context_tree, item_search, language, licenses, merkle, mixing, neighbours, packing, sharding, simhash, sketches, token_files,
+    toxicity,
 )
 from synclane.llm.neighbouring_rows import with_next
 from synclane.llm.text import in_fold, words
+from synclane.sources.sinks import output_dir
 from synclane.sources.tables import table_path
 
 
@@ -114,3 +119,39 @@ def model_scores(spark: SparkSession, root: str) -> DataFrame:
     """Log-probability of every document, learned from nine tenths of them."""
     docs, held_out = read(spark, root, "documents"), in_fold(F.col("doc_id"), 10, 0)
     return context_tree.score_texts(docs, docs.where(~held_out)).withColumn("held_out", held_out)
+
+
+# Every 7th document by its id's checksum is checked as if its length had been changed.
+TAMPERED = 7
+
+
+def document_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Every document checked against the root of a Merkle tree over all, some after a change."""
+    docs = read(spark, root, "documents")
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    changed = merkle.leaf([F.col(c) + 1 if c == "n_chars" else c for c in columns])
+    digest = merkle.leaf(columns)
+    hit = F.crc32(F.col("doc_id").cast("string")) % TAMPERED == 0
+    rows = docs.select("doc_id", "lang", digest.alias("digest"), F.when(hit, changed).alias("changed"))
+    manifest = merkle.build(rows, "lang", "doc_id")
+    checked = replace(manifest, rows=manifest.rows.withColumn("claimed", F.coalesce("changed", "digest")))
+    return merkle.prove(checked, ["doc_id", "digest"], "claimed").select(
+        "doc_id", F.col("digest").alias("leaf"), "subroot", F.lit(manifest.root).alias("root"), F.col("proof").alias("proof_sha256"),
+        "folded_root", (F.col("folded_root") == F.lit(manifest.root)).alias("verified"))
+
+
+def documents_for_items(spark: SparkSession, root: str) -> DataFrame:
+    """The 50 documents that share most with each benchmark item."""
+    return item_search.rank_documents(read(spark, root, "benchmark"), read(spark, root, "documents"))
+
+
+# Ends a document in the token files.
+END_ID = 2
+
+
+def document_token_ids(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:
+    """Place, number and checksum of every document's token ids, read back from the files that hold them."""
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    files = token_files.write_files(read(spark, root, "documents"), output_dir(spark, "token_files"), tokenizer, END_ID)
+    return token_files.read_files(files).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
