@@ -37,7 +37,7 @@ HEAD = struct.Struct("<8s3Q")
 BLOCK = 1 << 16
 # A file is closed once it holds so many tokens; documents stay whole.
 FILE_TOKENS = 1 << 22
-# Words whose ids a task remembers.
+# Words whose ids a task remembers, besides as many from before.
 KNOWN_WORDS = 1 << 19
 
 # Byte-level tokenizers never join what these pieces part: a word before a space or
@@ -75,20 +75,23 @@ class Encoder(dict):
             b'"add_prefix_space":false' in state and b'"use_regex":true' in state and self.tokenizer.normalizer is None
             and not any(PLAIN.match(t) or re.search(r"\s", t) for t in added))
         self.symbols = byte_symbols()
+        self.earlier: dict[str, bytes] = {}
 
     def __missing__(self, piece: str) -> bytes:
-        if PLAIN.fullmatch(piece):
-            found = self.tokenizer.model.tokenize(piece.encode().decode("latin-1").translate(self.symbols))
-            ids = [token.id for token in found]
-        else:
-            ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
-        packed = np.array(ids, "<u4").tobytes()
+        packed = self.earlier.get(piece) or self._ids(piece)
         if len(piece) < 64:
-            if len(self) >= KNOWN_WORDS:
+            if len(self) >= KNOWN_WORDS:  # words used since the last change stay known
+                self.earlier = dict(self)
                 self.clear()
             self[piece] = packed
         return packed
 
+    def _ids(self, piece: str) -> bytes:
+        if piece.removeprefix(" ").isalpha():  # one word, which the vocabulary's model takes as it is
+            found = self.tokenizer.model.tokenize(piece.encode().decode("latin-1").translate(self.symbols))
+            return b"".join([token.id.to_bytes(4, "little") for token in found])
+        return np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
+
     def encode(self, text: str) -> bytes:
         if not self.by_piece:
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
