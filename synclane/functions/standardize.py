@@ -28,6 +28,10 @@ _EXP_NUMBER = r"^[0-9]+(\.[0-9]*)?[eE][+-]?[0-9]+$"
 
 # A signed decimal number with optional fraction and exponent (for NPIs).
 _SIGNED_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# Its sign, whole part, fraction and exponent.
+_NUMBER_PARTS = r"^([+-]?)([0-9]*)\.?([0-9]*)(?:[eE]([+-]?[0-9]+))?$"
+# The longest number that an exponent may spell out.
+MOST_DIGITS = 1000
 
 # Legal-form words dropped from the end of company names when comparing them.
 COMPANY_SUFFIXES = (
@@ -94,13 +98,22 @@ def standardize_zip(c: Column) -> Column:
 
 
 def standardize_npi(c: Column) -> Column:
-    """Print a numeric NPI as an integer, truncated toward zero; junk is null."""
+    """Print a numeric NPI as an integer, truncated toward zero; junk is null.
+
+    The decimal point moves by the exponent in the text itself, so no digit is
+    lost however long the number is. Exponents that would print over
+    ``MOST_DIGITS`` digits give null.
+    """
     s = strip(c)
-    plain = r"^[+]?(-?)0*(\d+)(?:\.\d*)?$"
-    digits = F.regexp_extract(s, plain, 2)  # text, so that no length is too long
-    whole = F.when(digits == "0", digits).otherwise(F.concat(F.regexp_extract(s, plain, 1), digits))
-    scientific = s.try_cast("decimal(38,18)").try_cast("bigint").cast("string")
-    return F.when(s.rlike(plain), whole).when(s.rlike(_SIGNED_NUMBER), scientific)
+    sign, whole, fraction, exponent = [F.regexp_extract(s, _NUMBER_PARTS, i) for i in range(1, 5)]
+    digits = F.concat(whole, fraction)
+    shift = F.when(exponent == "", F.lit(0)).otherwise(F.coalesce(
+        exponent.try_cast("int"), F.when(F.startswith(exponent, F.lit("-")), -MOST_DIGITS).otherwise(MOST_DIGITS)))
+    point = F.length(whole) + F.greatest(F.least(shift, F.lit(MOST_DIGITS)), -F.length(whole))
+    kept = F.ltrim(F.rpad(F.substring(digits, F.lit(1), point), point, F.lit("0")), F.lit("0"))
+    number = F.when(F.ltrim(digits, F.lit("0")) == "", F.lit("0")).when((exponent != "") & (point > MOST_DIGITS), None).when(
+        kept == "", F.lit("0")).otherwise(F.concat(F.when(sign == "-", sign).otherwise(F.lit("")), kept))
+    return F.when(s.rlike(_SIGNED_NUMBER), number)
 
 
 def compose_address(*parts: Column) -> Column:

@@ -95,12 +95,12 @@ def sync_summary(plans: dict[str, DataFrame], desired: DataFrame) -> DataFrame:
 
 
 # The work order a person follows when loading the batches:
-# (seq, step, kind, batch).
+# (seq, step, kind, batch). Link removes and adds form one step, removes first.
 MANIFEST = (
     [(i + 1, 1, "new", e) for i, e in enumerate(ENTITIES)]
     + [(i + 4, 2, "update", e) for i, e in enumerate(ENTITIES)]
     + [(i + 7, 3, "remove", t) for i, t in enumerate(EDGE_TYPES)]
-    + [(i + 10, 4, "add", t) for i, t in enumerate(EDGE_TYPES)]
+    + [(i + 10, 3, "add", t) for i, t in enumerate(EDGE_TYPES)]
 )
 
 

@@ -90,7 +90,7 @@ def transition_review(transitions: DataFrame, facilities: DataFrame, companies:
         F.coalesce("name", F.lit("Unknown")).alias("facility_name"),
         F.coalesce("ccn", blank).alias("facility_ccn"),
         F.coalesce("facility_type", blank).alias("facility_type"),
-        F.col("external_label").alias("facility_external_id"),
+        F.coalesce("external_label", blank).alias("facility_external_id"),
         F.coalesce("address_label", blank).alias("facility_address"),
         "transition_type",
         F.coalesce("old_company_name", blank).alias("old_company_name"),

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from synclane.functions import standardize as S
@@ -36,19 +38,45 @@ ALLOWED_STATES = (
 COUNTRY = "United States"
 
 
-def active_subtype_filter(orgs: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class ScopeRules:
+    """Which organisations the target should hold as facilities; values compare exactly."""
+
+    subtypes: tuple[str, ...] = (SNF, ALF)
+    statuses: tuple[str, ...] = ("Active",)
+    states: tuple[str, ...] = ALLOWED_STATES
+
+
+DEFAULT_RULES = ScopeRules()
+
+
+def active_subtype_filter(orgs: DataFrame, rules: ScopeRules = DEFAULT_RULES) -> DataFrame:
     """Active skilled nursing and assisted living facilities (exact text)."""
-    return orgs.filter(F.col("subtype").isin(SNF, ALF) & (F.col("status") == "Active"))
+    return orgs.filter(F.col("subtype").isin(*rules.subtypes) & F.col("status").isin(*rules.statuses))
+
+
+def has_needed_ccn() -> Column:
+    """A skilled nursing facility needs a provider number; others do not."""
+    return (F.col("subtype") != SNF) | S.present(F.col("ccn"))
 
 
 def conditional_ccn_filter(facilities: DataFrame) -> DataFrame:
-    """A skilled nursing facility needs a provider number; an ALF does not."""
-    needs_ccn = F.col("subtype") == SNF
-    return facilities.filter(~needs_ccn | S.present(F.col("ccn")))
+    return facilities.filter(has_needed_ccn())
+
+
+def state_allowlist_filter(df: DataFrame, col: str = "state", rules: ScopeRules = DEFAULT_RULES) -> DataFrame:
+    return df.filter(F.col(col).isin(*rules.states))
 
 
-def state_allowlist_filter(df: DataFrame, col: str = "state") -> DataFrame:
-    return df.filter(F.col(col).isin(*ALLOWED_STATES))
+def failed_rule(rules: ScopeRules = DEFAULT_RULES) -> Column:
+    """The first rule that keeps an organisation out of the facility scope; null for one in scope."""
+    passed = {
+        "subtype": F.col("subtype").isin(*rules.subtypes),
+        "status": F.col("status").isin(*rules.statuses),
+        "ccn": has_needed_ccn(),
+        "state": F.col("state").isin(*rules.states),
+    }
+    return F.coalesce(*[F.when(~F.coalesce(ok, F.lit(False)), F.lit(name)) for name, ok in passed.items()])
 
 
 def firm_type_filter(people: DataFrame) -> DataFrame:
@@ -70,9 +98,9 @@ def facility_type_code(c):
     return F.coalesce(recode_subtype(s), s)
 
 
-def edge_facilities(orgs: DataFrame) -> DataFrame:
+def edge_facilities(orgs: DataFrame, rules: ScopeRules = DEFAULT_RULES) -> DataFrame:
     """Facilities that link to a parent: active, in-scope subtype, CCN rule."""
-    return conditional_ccn_filter(active_subtype_filter(orgs))
+    return conditional_ccn_filter(active_subtype_filter(orgs, rules))
 
 
 def priority(subtype_col="subtype"):
@@ -98,9 +126,9 @@ FACILITY_FIELDS = (
 )
 
 
-def in_scope_facilities(orgs: DataFrame) -> DataFrame:
+def in_scope_facilities(orgs: DataFrame, rules: ScopeRules = DEFAULT_RULES) -> DataFrame:
     """Clean facility records in the target's field layout, plus ``priority``."""
-    facilities = state_allowlist_filter(edge_facilities(orgs))
+    facilities = state_allowlist_filter(edge_facilities(orgs, rules), rules=rules)
     zip_clean = S.standardize_zip(F.col("zip"))
     address = S.compose_address(F.col("street"), F.col("city"), F.col("state"), zip_clean)
     return facilities.select(

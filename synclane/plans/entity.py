@@ -64,13 +64,14 @@ def _reject(missing: Column, insert_first: Column, update_kept: Column) -> Colum
     )
 
 
-def facility_candidates(orgs: DataFrame, facilities: DataFrame, compare: Compared = FACILITY_COMPARE) -> DataFrame:
+def facility_candidates(orgs: DataFrame, facilities: DataFrame, compare: Compared = FACILITY_COMPARE,
+                        rules: scope.ScopeRules = scope.DEFAULT_RULES) -> DataFrame:
     """Row-local part of the facility plan: projection, match and diff.
 
     Each source row is handled on its own against the target snapshot, so
     this step can run per micro-batch of a stream.
     """
-    source = scope.in_scope_facilities(orgs)
+    source = scope.in_scope_facilities(orgs, rules)
     matched = attach_record_ids(source, facilities, _fields(compare))
     return _classify(matched, compare)
 
@@ -91,9 +92,10 @@ def label_facility_plan(candidates: DataFrame, order: list[str] | None = None) -
     return plan.withColumn("reject_reason", reject).drop("_insert_first", "_update_kept")
 
 
-def facility_plan(inputs: Inputs, compare: Compared = FACILITY_COMPARE) -> DataFrame:
+def facility_plan(inputs: Inputs, compare: Compared = FACILITY_COMPARE,
+                  rules: scope.ScopeRules = scope.DEFAULT_RULES) -> DataFrame:
     """Plan for in-scope facilities, deduplicated by provider number."""
-    return label_facility_plan(stage(facility_candidates(inputs.orgs, inputs.facilities, compare)))
+    return label_facility_plan(stage(facility_candidates(inputs.orgs, inputs.facilities, compare, rules)))
 
 
 def company_plan(inputs: Inputs, compare: Compared = COMPANY_COMPARE) -> DataFrame:

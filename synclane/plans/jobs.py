@@ -22,6 +22,7 @@ from synclane.operators.match import attach_record_ids, match_contacts, target_l
 from synclane.operators.names import match_by_name as name_match
 from synclane.plans import entity as P
 from synclane.plans import run
+from synclane.plans.contacts import contact_errors
 from synclane.plans.edge import CHANGE_COLUMNS, EdgePlan
 from synclane.plans.sequence import with_sequence
 from synclane.sources import loaders as L
@@ -663,15 +664,7 @@ def firm_type_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def validate_contact_fields(spark: SparkSession, root: str) -> DataFrame:
     persons = scope.contact_survivorship(_people(spark, root))
-    def blank(c: str):
-        return F.coalesce(S.strip(F.col(c)), F.lit("")) == ""
-
-    errors = F.array_compact(F.array(
-        F.when(blank("first_name") | blank("last_name"), F.lit("missing_name")),
-        F.when(blank("email"), F.lit("missing_email")),
-        F.when(~blank("email") & ~S.email_is_well_formed(F.col("email")), F.lit("bad_email")),
-    ))
-    checked = persons.select("external_id", "first_name", "last_name", "title", "email", errors.alias("errors"))
+    checked = persons.select("external_id", "first_name", "last_name", "title", "email", F.array_compact(F.array(*contact_errors())).alias("errors"))
     checked = checked.withColumn("valid", F.size("errors") == 0)
     out = output_dir(spark, "validate_contact_fields")
     checked = _publish(checked, f"{out}/checked")
@@ -719,7 +712,8 @@ def enrich_matched_records(spark: SparkSession, root: str) -> DataFrame:
     return (
         inputs.companies.join(chosen, "record_id", "left")
         .join(src, "src_external_id", "left")
-        .select("record_id", "name", "src_external_id", "src_name", "src_state", "src_zip", "src_phone")
+        .select(*[c for c in inputs.companies.columns if c != ORD],
+                "src_external_id", "src_name", "src_state", "src_zip", "src_phone")
     )
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from synclane.functions.standardize import to_key
 from synclane.sources.sinks import stage
-from synclane.sources.tables import ORD, SCHEMAS, Inputs, SchemaMismatch, row_position
+from synclane.sources.tables import INPUT_TABLES, ORD, SCHEMAS, SOURCE_TABLES, Inputs, SchemaMismatch, row_position
 
 CSV_OPTIONS = {
     "header": "true",
@@ -29,8 +29,15 @@ CSV_OPTIONS = {
 }
 
 
-def read_csv_table(spark: SparkSession, path: str, table: str, missing: Sequence[str] = ()) -> DataFrame:
-    """Read one input table from a CSV file or a folder of them.
+# What spreadsheets and data tools write for a missing value.
+MISSING_VALUES = (
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA", "NULL",
+    "NaN", "None", "n/a", "nan", "null",
+)
+
+
+def open_csv_table(spark: SparkSession, path: str, table: str, missing: Sequence[str] = ()) -> DataFrame:
+    """One input table over a CSV file or a folder of them, of which only the header is read yet.
 
     Columns are found by the header's names, in any order, and others are left
     out; a declared column that the header lacks raises ``SchemaMismatch``.
@@ -54,10 +61,19 @@ def read_csv_table(spark: SparkSession, path: str, table: str, missing: Sequence
         return raw.alias(field.name)
 
     position = row_position(F.monotonically_increasing_id()).alias(ORD)
-    return stage(text.select(*[value(f) for f in SCHEMAS[table].fields], position))
+    return text.select(*[value(f) for f in SCHEMAS[table].fields], position)
+
+
+def read_csv_table(spark: SparkSession, path: str, table: str, missing: Sequence[str] = ()) -> DataFrame:
+    """One input table, stored as Parquet; see :func:`open_csv_table`."""
+    return stage(open_csv_table(spark, path, table, missing))
 
 
 def load_csv_inputs(spark: SparkSession, root: str, with_targets: bool = True, missing: Sequence[str] = ()) -> Inputs:
-    """The input tables stored as ``<root>/<table>.csv``, each a file or a folder of files."""
-    tables = list(SCHEMAS) if with_targets else ["org_master", "person_roles"]
-    return Inputs(*[read_csv_table(spark, f"{root.rstrip('/')}/{t}.csv", t, missing) for t in tables])
+    """The input tables stored as ``<root>/<table>.csv``, each a file or a folder of files.
+
+    A missing file or column stops the load before anything is written.
+    """
+    tables = INPUT_TABLES if with_targets else SOURCE_TABLES
+    opened = [open_csv_table(spark, f"{root.rstrip('/')}/{t}.csv", t, missing) for t in tables]
+    return Inputs(*map(stage, opened))

@@ -95,14 +95,35 @@ CRM_CONTACTS = T.StructType([
     T.StructField("last_modified", T.TimestampNTZType()),
 ])
 
+PERSON_DETAILS = T.StructType([
+    T.StructField("person_id", T.LongType()),
+    T.StructField("department", T.StringType()),
+    T.StructField("position_level", T.StringType()),
+    T.StructField("standard_title", T.StringType()),
+    T.StructField("direct_phone", T.StringType()),
+    T.StructField("mobile_phone", T.StringType()),
+])
+
+CRM_CONTACT_STATUS = T.StructType([
+    T.StructField("record_id", T.LongType()),
+    T.StructField("status_a", T.StringType()),
+    T.StructField("status_b", T.StringType()),
+])
+
 SCHEMAS = {
     "org_master": ORG_MASTER,
     "person_roles": PERSON_ROLES,
     "crm_facilities": CRM_FACILITIES,
     "crm_companies": CRM_COMPANIES,
     "crm_contacts": CRM_CONTACTS,
+    "person_details": PERSON_DETAILS,
+    "crm_contact_status": CRM_CONTACT_STATUS,
 }
 
+# The tables that a reconciliation reads, in the order of ``Inputs``; the others serve single jobs.
+SOURCE_TABLES = ("org_master", "person_roles")
+INPUT_TABLES = (*SOURCE_TABLES, "crm_facilities", "crm_companies", "crm_contacts")
+
 
 class SchemaMismatch(ValueError):
     """A table lacks a declared column or holds it with another type."""

@@ -70,8 +70,7 @@ def std_npi(s):
     s = strip(s)
     if s is None or not re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?", s):
         return None
-    value = truncate(s)
-    return None if value is None else str(value)
+    return str(int(Decimal(s)))
 
 
 def to_key(s):
@@ -98,7 +97,7 @@ def canon(value, kind):
 
 
 COMPARE = [("name", "text"), ("street", "text"), ("city", "text"), ("state", "text"), ("zip", "code"),
-           ("phone", "number"), ("npi", "number"), ("website", "text"), ("beds", "number"), ("ccn", "code")]
+           ("phone", "text"), ("npi", "number"), ("website", "text"), ("beds", "number"), ("ccn", "code")]
 
 
 def expected_plan(root):
