@@ -100,7 +100,8 @@ COMPARE = [("name", "text"), ("street", "text"), ("city", "text"), ("state", "te
            ("phone", "text"), ("npi", "number"), ("website", "text"), ("beds", "number"), ("ccn", "code")]
 
 
-def expected_plan(root):
+def plan_rows(root, statuses=("Active",), states=STATES, compare=COMPARE):
+    """The facility plan's rows; ``order`` ends in the source row's position."""
     orgs = pq.read_table(table_path(root, "org_master")).to_pylist()
     targets = pq.read_table(table_path(root, "crm_facilities")).to_pylist()
     lookup = {}
@@ -110,11 +111,11 @@ def expected_plan(root):
             lookup[key] = t
     rows = []
     for pos, o in enumerate(orgs):
-        if o["subtype"] not in ("Skilled Nursing Facility", "Assisted Living Facility") or o["status"] != "Active":
+        if o["subtype"] not in ("Skilled Nursing Facility", "Assisted Living Facility") or o["status"] not in statuses:
             continue
         if o["subtype"] == "Skilled Nursing Facility" and o["ccn"] in (None, ""):
             continue
-        if o["state"] not in STATES:
+        if o["state"] not in states:
             continue
         src = {
             "name": o["name"], "street": o["street"], "city": o["city"], "state": o["state"],
@@ -128,11 +129,11 @@ def expected_plan(root):
             action, changed, record_id = "insert", None, None
         else:
             record_id = target["record_id"]
-            changed = [f for f, kind in COMPARE if canon(src[f], kind) != canon(target[f], kind)]
+            changed = [f for f, kind in compare if canon(src[f], kind) != canon(target[f], kind)]
             action = "update" if changed else "unchanged"
         priority = 1 if o["subtype"] == "Skilled Nursing Facility" else 2
         rows.append({"external_id": o["external_id"], "ccn": src["ccn"], "record_id": record_id,
-                     "action": action, "changed": changed, "order": (priority, pos), "reject": None})
+                     "action": action, "changed": changed, "order": (priority, pos), "reject": None, "source": src})
     ranked = sorted(rows, key=lambda r: r["order"])
     insert_seen, update_ccn_seen, update_record_seen = set(), set(), set()
     for r in ranked:
@@ -149,10 +150,14 @@ def expected_plan(root):
             update_ccn_seen.add(r["ccn"])
             r["reject"] = "duplicate_key" if r["record_id"] in update_record_seen else None
             update_record_seen.add(r["record_id"])
+    return rows
+
+
+def expected_plan(root):
     return Counter(
         (r["external_id"], r["ccn"], r["record_id"], r["action"], r["reject"],
          None if r["changed"] is None else tuple(r["changed"]))
-        for r in rows
+        for r in plan_rows(root)
     )
 
 
@@ -232,9 +237,10 @@ def test_contact_plan_equals_row_by_row_rules(spark, folder):
     assert got == expected_contact_plan(root)
 
 
-def expected_edge_plan(root):
+def expected_edge_plan(root, changed=None):
+    """``changed`` replaces the rows of the tables that it names."""
     def read(table):
-        return pq.read_table(table_path(root, table)).to_pylist()
+        return (changed or {}).get(table) or pq.read_table(table_path(root, table)).to_pylist()
 
     orgs, roles = read("org_master"), read("person_roles")
     targets = {"facility": read("crm_facilities"), "company": read("crm_companies"), "contact": read("crm_contacts")}

@@ -2,7 +2,9 @@
 
 import pytest
 
+from synclane.operators.review import transition_review
 from synclane.plans import jobs
+from synclane.sources.tables import SCHEMAS, load_inputs
 from tests.scenario import FACILITIES, TABLES, write_tables
 
 
@@ -91,6 +93,26 @@ def test_summary_and_manifest(spark, root):
     assert manifest[6:9] == [(7, "remove", "Facility-Company", 2), (8, "remove", "Contact-Facility", 0),
                              (9, "remove", "Contact-Company", 0)]
     assert len(manifest) == 12
+    assert [r[0] for r in (rows(jobs.import_manifest(spark, root), "step", "seq"))] == [1] * 3 + [2] * 3 + [3] * 6
+
+
+def test_review_of_an_unreadable_external_id(spark, tmp_path):
+    facilities = [tuple("n/a" if (i == 1 and r[0] == 18) else v for i, v in enumerate(r)) for r in FACILITIES]
+    labels = jobs.format_review_labels(spark, write_tables(spark, str(tmp_path), {**TABLES, "crm_facilities": facilities}))
+    assert (18, None) in rows(labels, "record_id", "external_label")
+    transitions = spark.createDataFrame([(18, None, 21, "NEW COMPANY")], "record_id bigint, old_company_id bigint, new_company_id bigint, transition_type string")
+    inputs = load_inputs(spark, str(tmp_path))
+    sheet = transition_review(transitions, inputs.facilities, inputs.companies).first()
+    assert (sheet.facility_external_id, sheet.old_company_name, sheet.new_company_name) == ("", "", "North Group")
+
+
+def test_enriched_companies_keep_their_columns(spark, root):
+    enriched = {r["record_id"]: r.asDict() for r in jobs.enrich_matched_records(spark, root).collect()}
+    assert list(enriched[21]) == [f.name for f in SCHEMAS["crm_companies"].fields] + ["src_external_id", "src_name", "src_state", "src_zip", "src_phone"]
+    assert enriched[21]["external_id"] == "100" and enriched[21]["zip"] == "2110.0"
+    assert [enriched[21][c] for c in ("src_external_id", "src_name", "src_state", "src_zip", "src_phone")] == [
+        100, "North Group", "MA", "02110", "(617) 555-0100"]
+    assert enriched[29]["src_external_id"] is None and enriched[29]["name"] == "Hand-made"
 
 
 def test_full_sync_counts_and_rerun(spark, root):

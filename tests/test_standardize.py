@@ -31,6 +31,9 @@ def test_zips(spark):
 def test_npis(spark):
     got = run(spark, S.standardize_npi, ["1234567893.0", "1.234567893E9", "12.9", "abc", "pending", "", None, " 0042 "])
     assert got == ["1234567893", "1234567893", "12", None, None, None, None, "42"]
+    got = run(spark, S.standardize_npi, ["1E19", "+-5", "-0.5", "-12.9", "+1.5e1", "123E-2", "9E-99999999999", "0E99999999999", "1E99999999999",
+                                         "12345678901234567890.5", ".5", "1.", "-1.25E3", "."])
+    assert got == ["1" + "0" * 19, None, "0", "-12", "15", "1", "0", "0", None, "12345678901234567890", "0", "1", "-1250", None]
 
 
 def test_keys(spark):
