@@ -8,7 +8,6 @@ still rises, so a stray word doesn't add a language.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,14 +15,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from synclane.llm.text import gram_slots, joined_bytes, map_slices, slices
+from synclane.llm.text import filter_slices, gram_slots, joined_bytes, map_slices, slices
 
 GRAM_BYTES = 4
 SLOT_BITS = 16
 # Labelled documents that a language is learned from, about, picked by a hash of their id.
 SAMPLE_ROWS = 4_000
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
+# Shares have settled when a step moves none by more than this.
+SETTLED = 0.005
 
 
 @dataclass(frozen=True)
@@ -72,24 +72,29 @@ def mixtures(likely: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarr
     text = np.repeat(np.arange(len(n_words)), n_words)
     p = np.exp(likely - likely.max(1, keepdims=True))
 
-    def fit(share: np.ndarray, steps: int, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Shares after some steps, and the log-likelihood, of the texts in ``rows``."""
-        n = n_words[rows]
-        own, starts = np.repeat(np.arange(len(n)), n), np.cumsum(n) - n
-        q = p if len(n) == len(n_words) else p[np.isin(text, rows)]
-        for _ in range(steps):
-            part = q * share[own]
-            part /= part.sum(1, keepdims=True) + 1e-300
-            share = np.add.reduceat(part, starts) / n[:, None]
-        return share, np.add.reduceat(np.log((q * share[own]).sum(1) + 1e-300), starts)
+    def fit(share: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Shares once they have settled, and the log-likelihood, of the texts in ``rows``."""
+        done, told, left = share.copy(), np.empty(len(rows)), np.arange(len(rows))
+        q = p if len(rows) == len(n_words) else p[np.isin(text, rows)]
+        while len(left):
+            n = n_words[rows[left]]
+            own, starts = np.repeat(np.arange(len(n)), n), np.cumsum(n) - n
+            part = q * done[left][own]
+            sums = part.sum(1, keepdims=True) + 1e-300
+            told[left] = np.add.reduceat(np.log(sums[:, 0]), starts)
+            new = np.add.reduceat(part / sums, starts) / n[:, None]
+            moving = np.abs(new - done[left]).max(1) > SETTLED
+            done[left] = new
+            left, q = left[moving], q[np.repeat(moving, n)]
+        return done, told
 
     k, rising = likely.shape[1], np.arange(len(n_words))
-    every, _ = fit(np.full((len(n_words), k), 1 / k), 5, rising)
+    every, _ = fit(np.full((len(n_words), k), 1 / k), rising)
     rank = np.argsort(np.argsort(-every, 1, "stable"), 1)
     best, best_score, chosen = every.copy(), np.full(len(n_words), -np.inf), np.ones(len(n_words), int)
     for size in range(1, k + 1):
         start = np.where(rank[rising] < size, every[rising] + 1e-6, 0)
-        share, score = fit(start / start.sum(1, keepdims=True), 3 if size > 1 else 0, rising)
+        share, score = fit(start / start.sum(1, keepdims=True), rising)
         score = score - size * (1 + np.log(n_words[rising] + 1))
         better = score > best_score[rising]
         rising = rising[better]
@@ -99,6 +104,36 @@ def mixtures(likely: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return best, chosen, np.log((p * best[text]).sum(1) + 1e-300) + likely.max(1)
 
 
+def found_languages(batch: pa.RecordBatch, model: Model) -> pa.RecordBatch:
+    """What ``identify`` tells about each text of a batch."""
+    fit, shares = np.full(batch.num_rows, np.nan), np.zeros((batch.num_rows, len(model.languages)))
+    lang, score, count = [UNKNOWN] * batch.num_rows, np.zeros(batch.num_rows), np.zeros(batch.num_rows, np.int32)
+    rows = [i for i, t in enumerate(batch.column("text").to_pylist()) if t and any(map(str.isalpha, t))] if model.languages else []
+    if rows:
+        data, starts = joined_bytes(batch.take(pa.array(rows)))
+        space = (data == 32) | (data >= 9) & (data <= 13)
+        at = np.flatnonzero(space[:-9] & ~space[1:-8])  # the white space before each word
+        slots = gram_slots(data, GRAM_BYTES, SLOT_BITS)
+        likely = np.stack([np.add.reduceat(share[slots], at) for share in model.log_share], 1)
+        cuts = np.append(np.searchsorted(at, starts[:-1]), len(at))
+        share, sizes, told = mixtures(likely, cuts)
+        top = share.argmax(1)
+        for i, best in zip(rows, top.tolist()):
+            lang[i] = model.languages[best]
+        score[rows], count[rows] = np.minimum(1, share.max(1)), sizes
+        shares[rows] = np.minimum(1, share)
+        letters = np.maximum.reduceat((data[:-8] >= 97) & (data[:-8] <= 122) | (data[:-8] >= 128), at)
+        n_grams = np.add.reduceat(letters * np.diff(at, append=len(slots)), cuts[:-1])
+        fit[rows] = np.add.reduceat(letters * told, cuts[:-1]) / np.maximum(n_grams, 1) + SLOT_BITS * np.log(2)
+    row, of = np.nonzero(shares)
+    ends = np.append(0, np.cumsum(np.bincount(row, minlength=batch.num_rows))).astype(np.int32)
+    by_language = pa.MapArray.from_arrays(
+        pa.array(ends), pa.array([model.languages[i] for i in of], pa.string()), pa.array(shares[row, of]))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(lang), pa.array(score), pa.array(count), by_language, pa.array(fit, from_pandas=True)],
+        ["lang_pred", "score", "n_languages", "shares", "fit"])
+
+
 def identify(docs: DataFrame, model: Model) -> DataFrame:
     """(doc_id, lang_pred, score, n_languages, shares, fit) for every row.
 
@@ -114,34 +149,15 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
-        m = shared.value
-        fit, shares = np.full(batch.num_rows, np.nan), np.zeros((batch.num_rows, len(m.languages)))
-        lang, score, count = [UNKNOWN] * batch.num_rows, np.zeros(batch.num_rows), np.zeros(batch.num_rows, np.int32)
-        rows = [i for i, t in enumerate(batch.column("text").to_pylist()) if t and LETTER.search(t)] if m.languages else []
-        if rows:
-            data, starts = joined_bytes(batch.take(pa.array(rows)))
-            space = (data == 32) | (data >= 9) & (data <= 13)
-            at = np.flatnonzero(space[:-9] & ~space[1:-8])  # the white space before each word
-            slots = gram_slots(data, GRAM_BYTES, SLOT_BITS)
-            likely = np.stack([np.add.reduceat(share[slots], at) for share in m.log_share], 1)
-            cuts = np.append(np.searchsorted(at, starts[:-1]), len(at))
-            share, sizes, told = mixtures(likely, cuts)
-            top = share.argmax(1)
-            for i, best in zip(rows, top.tolist()):
-                lang[i] = m.languages[best]
-            score[rows], count[rows] = np.minimum(1, share.max(1)), sizes
-            shares[rows] = np.minimum(1, share)
-            letters = np.maximum.reduceat((data[:-8] >= 97) & (data[:-8] <= 122) | (data[:-8] >= 128), at)
-            n_grams = np.add.reduceat(letters * np.diff(at, append=len(slots)), cuts[:-1])
-            fit[rows] = np.add.reduceat(letters * told, cuts[:-1]) / np.maximum(n_grams, 1) + SLOT_BITS * np.log(2)
-        row, of = np.nonzero(shares)
-        ends = np.append(0, np.cumsum(np.bincount(row, minlength=batch.num_rows))).astype(np.int32)
-        by_language = pa.MapArray.from_arrays(
-            pa.array(ends), pa.array([m.languages[i] for i in of], pa.string()), pa.array(shares[row, of]))
-        return pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(lang), pa.array(score), pa.array(count), by_language, pa.array(fit, from_pandas=True)],
-            ["doc_id", "lang_pred", "score", "n_languages", "shares", "fit"])
+        found = found_languages(batch, shared.value)
+        return pa.RecordBatch.from_arrays([batch.column("doc_id"), *found.columns], ["doc_id", *found.schema.names])
 
     return map_slices(docs.select(F.col("doc_id").cast("bigint"), "text"), work,
                       "doc_id bigint, lang_pred string, score double, n_languages int, "
                       "shares map<string,double>, fit double")
+
+
+def explained(docs: DataFrame, model: Model) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose texts the learned languages explain, one alone or several together."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    return filter_slices(docs, lambda batch: np.nan_to_num(found_languages(batch, shared.value).column("fit").to_numpy(False), nan=-1) >= 0)

@@ -61,6 +61,15 @@ def map_slices(df: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch],
     return df.mapInArrow(run, schema)
 
 
+def filter_slices(df: DataFrame, keep: Callable[[pa.RecordBatch], np.ndarray], text: str = "text") -> DataFrame:
+    """The rows of ``df`` for which ``keep`` is true, decided where they are read."""
+    def run(batches):
+        for piece in slices(batches, text):
+            yield piece.filter(pa.array(keep(piece)))
+
+    return df.mapInArrow(run, df.schema)
+
+
 _LOWER_BYTES = np.arange(256, dtype=np.uint8)
 _LOWER_BYTES[65:91] += 32
 

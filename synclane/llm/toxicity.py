@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from synclane.llm.text import gram_slots, joined_bytes, map_slices, slices
+from synclane.llm.text import filter_slices, gram_slots, joined_bytes, map_slices, slices
 from synclane.sources.sinks import stage
 
 GRAM_BYTES = (4, 5, 6)
@@ -131,6 +131,13 @@ def train(docs: DataFrame, labels: DataFrame) -> Model:
     return Model(weights, bias)
 
 
+def probabilities(batch: pa.RecordBatch, model: Model) -> np.ndarray:
+    """How likely each text of a batch is toxic."""
+    rows, slots = features(batch, model.weights != 0)
+    total = model.bias + np.bincount(rows, model.weights[slots], batch.num_rows)
+    return 1 / (1 + np.exp(-np.clip(total, -50, 50)))
+
+
 def score(docs: DataFrame, model: Model) -> DataFrame:
     """(doc_id, score) for every row: the probability that its text is toxic.
 
@@ -140,10 +147,12 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
-        m = shared.value
-        rows, slots = features(batch, m.weights != 0)
-        total = m.bias + np.bincount(rows, m.weights[slots], batch.num_rows)
-        return pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(1 / (1 + np.exp(-np.clip(total, -50, 50))))], ["doc_id", "score"])
+        return pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(probabilities(batch, shared.value))], ["doc_id", "score"])
 
     return map_slices(docs.select(F.col("doc_id").cast("bigint"), "text"), work, "doc_id bigint, score double")
+
+
+def clean(docs: DataFrame, model: Model, limit: float) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose texts score below ``limit``."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    return filter_slices(docs, lambda batch: probabilities(batch, shared.value) < limit)

@@ -39,3 +39,22 @@ def test_mixed_languages_stay_and_unknown_ones_go(spark, scratch):
     texts = [mixed, prose(rng, sounds["bb"], 9), "xqzj wwkpq jjxz pqrr zzxyw", "12 34", None]
     docs = spark.createDataFrame([(None, t, None, "web") for t in texts], COLUMNS)
     assert {r.text for r in P.keep_known_languages(spark, docs, scratch).collect()} == set(texts[:2])
+
+
+def test_a_whole_run_and_an_empty_one(spark, scratch):
+    rng, plain = random.Random(8), ["ka", "lo", "mi", "ter", "an", "su", "ple"]
+    rows = [(i, prose(rng, plain, 60) + (" zorgwit" if i % 4 == 0 else ""), "aa", "web", str(i)) for i in range(200)]  # an invented insult
+    rows += [(i + 200, rows[i][1], "aa", "web", "copy") for i in range(1, 200, 4)]
+    schema = COLUMNS + ", _row string"
+    docs, labels = spark.createDataFrame(rows, schema), spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(200)], "doc_id bigint, toxic int")
+    docs.write.parquet(f"{scratch}/some/documents.parquet")
+    labels.write.parquet(f"{scratch}/some/labels.parquet")
+    packed = P.run(spark, f"{scratch}/some")
+    assert {r.doc_id for r in packed.select("doc_id").collect()} == {i for i in range(200) if i % 4}
+    kept = docs.where("doc_id < 8")
+    for _, step in P.STAGES[:-1]:
+        kept = step(spark, kept, f"{scratch}/some")
+        assert kept.columns == docs.columns and all(r._row == str(r.doc_id) for r in kept.collect())
+    docs.limit(0).write.parquet(f"{scratch}/none/documents.parquet")
+    labels.limit(0).write.parquet(f"{scratch}/none/labels.parquet")
+    assert P.run(spark, f"{scratch}/none").count() == 0
