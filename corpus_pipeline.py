@@ -16,52 +16,42 @@ from synclane.llm.text import words
 from synclane.sources.sinks import stage
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    """``docs`` stored with a key of its own for every row, as documents may share an id or have none."""
-    return stage(docs.withColumn("_row", F.monotonically_increasing_id()))
-
-
-def _by_row(keyed: DataFrame) -> DataFrame:
-    """The same rows, known by their keys."""
-    return keyed.drop("doc_id").withColumnRenamed("_row", "doc_id")
-
-
-def _only(keyed: DataFrame, rows: DataFrame) -> DataFrame:
-    """The documents whose keys are in ``rows`` (_row), without their keys."""
-    return keyed.join(stage(rows.select("_row")), "_row", "left_semi").drop("_row")
+def _keyed(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` stored with a key of its own for every row, as documents may share an id or have none; and the key's name."""
+    key = "_row"
+    while key in docs.columns:
+        key += "_"
+    return stage(docs.withColumn(key, F.monotonically_increasing_id())), key
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that the classifier, fitted to the labelled ones, doesn't call toxic."""
-    docs = _keyed(docs)
-    model = toxicity.train(read(spark, sf_dir, "documents"), read(spark, sf_dir, "labels"))
-    return _only(docs, toxicity.score(_by_row(docs), model).where(F.col("score") < TOXIC).withColumnRenamed("doc_id", "_row"))
+    return toxicity.clean(docs, toxicity.train(read(spark, sf_dir, "documents"), read(spark, sf_dir, "labels")), TOXIC)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that the learned languages explain, one alone or several together."""
-    docs = _keyed(docs)
-    found = language.identify(_by_row(docs), language.train(read(spark, sf_dir, "documents")))
-    kept = found.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("fit") >= 0))
-    return _only(docs, kept.withColumnRenamed("doc_id", "_row"))
+    return language.explained(docs, language.train(read(spark, sf_dir, "documents")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of every near-duplicate group: that with the least id, if any has one."""
-    docs = _keyed(docs)
-    groups = simhash.near_duplicates(_by_row(docs)).select(F.col("doc_id").alias("_row"), "component_id")
-    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")
-    first = docs.select("doc_id", "_row").join(groups, "_row").groupBy("component_id").agg(F.min(order).alias("first"))
-    return _only(docs, first.select("first._row"))
+    docs, key = _keyed(docs)
+    groups = simhash.near_duplicates(docs.select(F.col(key).alias("doc_id"), "text"))
+    order = F.struct(F.col("id").isNull().alias("no_id"), "id", "row")
+    ids = docs.select(F.col("doc_id").alias("id"), F.col(key).alias("row"))
+    first = ids.join(groups, F.col("row") == F.col("doc_id")).groupBy("component_id").agg(F.min(order).alias("first"))
+    return docs.join(stage(first.select(F.col("first.row").alias(key))), key, "left_semi").drop(key)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources reach their targets."""
-    docs = _keyed(docs)
-    sizes = stage(docs.select("doc_id", "source", F.size(words(F.col("text"))).cast("bigint").alias("size"), "_row"))
-    mix = mixing.whole_copies(sizes, mixing.source_targets(sizes, WEIGHTS, BUDGET, MOST), carry=["_row"]).where("copies > 0")
-    due = docs.join(mix.select("_row", F.col("copies").alias("_copies")), "_row").drop("_row")
-    return due.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).drop("_copies", "_copy")
+    columns = docs.columns
+    docs, key = _keyed(docs)
+    sizes = stage(docs.select("doc_id", "source", F.size(words(F.col("text"))).cast("bigint").alias("size"), F.col(key).alias("row")))
+    mix = mixing.whole_copies(sizes, mixing.source_targets(sizes, WEIGHTS, BUDGET, MOST), carry=["row"]).where("copies > 0")
+    copies = mix.select(F.col("row").alias(key), F.explode(F.sequence(F.lit(1), "copies")))
+    return docs.join(copies, key).select(*columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
