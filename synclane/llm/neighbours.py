@@ -75,6 +75,15 @@ class Index:
         return list(zip(best_d.tolist(), best_i.tolist()))
 
 
+def one_each(ids: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One vector for each id: of several, the one whose values sort first."""
+    if len(np.unique(ids)) < len(ids):
+        order = np.lexsort((*vectors.T[::-1], ids))
+        order = order[np.append(True, np.diff(ids[order]) != 0)]
+        ids, vectors = ids[order], vectors[order]
+    return ids, vectors
+
+
 def usable(vectors: DataFrame) -> DataFrame:
     """(vec_id, v) of vectors that have a direction: not null, not zero, all finite.
 
@@ -92,7 +101,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """(query_id, rank, vec_id, score) of the k nearest vectors to each query.
 
     Both tables hold (vec_id, embedding). A query's own id is no candidate;
-    fewer candidates give fewer rows. Queries and vectors meet in blocks, each
+    fewer candidates give fewer rows. Rows that share a vec_id count once. Queries and vectors meet in blocks, each
     vector block with its own index, and a query's k best of all blocks remain.
     """
     rows, asked = usable(vectors), usable(queries)
@@ -105,9 +114,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     def search(some: pa.Table, wanted: pa.Table) -> pa.Table:
         found = []
         if some.num_rows and wanted.num_rows:
-            table = [np.stack([x.values.to_numpy() for x in t["v"]]) for t in (some, wanted)]
-            index = Index(some["vec_id"].to_numpy(), table[0])
-            for own, query in zip(wanted["vec_id"].to_pylist(), table[1]):
+            held, asked = [one_each(t["vec_id"].to_numpy(), np.stack([x.values.to_numpy() for x in t["v"]])) for t in (some, wanted)]
+            index = Index(*held)
+            for own, query in zip(asked[0].tolist(), asked[1]):
                 found += [(own, i, d) for d, i in index.search(own, query, k)]
         columns = zip(*found) if found else ([], [], [])
         return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()))],

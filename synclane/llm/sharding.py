@@ -79,23 +79,25 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
 
     Shard sizes differ by one at most, and every such deal is equally likely.
     Random numbers are hashes of the row and the seed, so a repeated run or a
-    lost task gives the same deal. Equal rows may swap places unseen; they and
-    null values need no care, and an empty table stays empty. Columns of type
-    map can't be hashed. Existing columns named shard or slot are refused.
+    lost task gives the same deal. Equal rows are counted first and then drawn
+    one by one like others; null values need no care, and an empty table stays
+    empty. Columns of type map can't be hashed. Existing columns named shard or slot are refused.
     Keep ``rows`` narrow and join wide columns by id: each row moves twice.
     """
     if {"shard", "slot"} & {c.lower() for c in rows.columns}:
         raise ValueError("rows already have a column named shard or slot")
-    columns = [F.col(f"`{c}`") for c in rows.columns]
+    # The row's own columns stay together, so that no name can clash.
+    row = F.struct(*[F.col(f"`{c}`") for c in rows.columns]).alias("row")
 
     def dice(step: int):
-        return F.xxhash64(F.lit(f"{seed}/{step}"), *columns)
+        return F.xxhash64(F.lit(f"{seed}/{step}"), "row", "copy")
 
     # Both the number of blocks and their size grow with the root of the row
     # count: 100 billion rows make 40,000 blocks, for each of which the driver
     # draws one count a shard.
     n_blocks = max(1, math.ceil(math.sqrt(rows.count()) / 8))
-    keyed = rows.withColumns({"_block": F.pmod(dice(0), F.lit(n_blocks)), "_dice": dice(1), "_dice2": dice(2)})
+    copies = rows.groupBy(row).count().select("row", F.explode(F.sequence(F.lit(1), F.col("count"))).alias("copy"))
+    keyed = copies.withColumns({"_block": F.pmod(dice(0), F.lit(n_blocks)), "_dice": dice(1), "_dice2": dice(2)})
     sizes = {r["_block"]: r["count"] for r in keyed.groupBy("_block").count().collect()}
     order = sorted(sizes)
     matrix = communication_matrix([sizes[b] for b in order], shards, seed)
@@ -117,5 +119,5 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
     within = F.row_number().over(Window.partitionBy("shard", "_bucket").orderBy("_dice2", "_dice"))
     return (
         sent.withColumn("_within", within).join(starts, ["shard", "_bucket"])
-        .select(*columns, "shard", (F.col("_start") + F.col("_within") - 1).alias("slot"))
+        .select("row.*", "shard", (F.col("_start") + F.col("_within") - 1).alias("slot"))
     )

@@ -206,19 +206,28 @@ def near_links(reps: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     return dealt.mapInArrow(lambda batches: _bucket_links(batches, max_bits), "a bigint, b bigint").distinct()
 
 
+def shared_ids(prints: DataFrame, reps: DataFrame) -> DataFrame:
+    """Links (a, b) between the fingerprints of rows that share a doc_id, by the ids that stand for them."""
+    several = prints.groupBy("doc_id").agg(F.min("fp").alias("first"), F.max("fp").alias("last")).where(
+        "doc_id is not null and first != last")
+    pairs = stage(prints.join(several, "doc_id").where("fp != first").select("fp", "first").distinct())
+    far = reps.select(F.col("fp").alias("first"), F.col("rep").alias("a"))
+    return pairs.join(reps, "fp").join(far, "first").select("a", F.col("rep").alias("b"))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """(doc_id, fp, component_id) for every row of ``docs`` (doc_id, text).
 
     Documents link if their fingerprints differ in ``max_bits`` bits or fewer;
     ``component_id`` is the least doc_id reachable over links, itself included.
     Texts without words have fingerprint 0 and link like others. Rows that
-    share a doc_id count as one document. A null doc_id names no component of
+    share a doc_id count as one document, which links all their fingerprints. A null doc_id names no component of
     its own, but its row gets that of its fingerprint. An empty table gives an
     empty result, and other columns are ignored.
     """
     prints = stage(fingerprints(docs, shingle_words))
     reps = stage(prints.groupBy("fp").agg(F.min("doc_id").alias("rep")))
-    roots = components(near_links(reps.where("rep is not null"), max_bits))
+    roots = components(near_links(reps.where("rep is not null"), max_bits).unionByName(shared_ids(prints, reps)))
     ids = stage(
         reps.join(roots, F.col("rep") == F.col("node"), "left")
         .select("fp", F.coalesce("root", "rep").alias("component_id")))

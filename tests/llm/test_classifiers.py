@@ -115,7 +115,9 @@ def test_shares_of_four_languages(spark):
     docs = spark.createDataFrame([(i, sentence(rng, sounds[k], 40), k, 0.0) for i in range(120) for k in [list(sounds)[i % 4]]], EXTRA)
     parts = dict(zip(sounds, [40, 30, 20, 10]))
     text = " ".join(sentence(rng, sounds[k], n) for k, n in parts.items())
-    df = spark.createDataFrame([(1, text), (2, None)], "doc_id bigint, text string").coalesce(1)
+    bare = ["½ ¾", "12²", "①", "7 _!", " \n"]
+    df = spark.createDataFrame([(1, text), (2, None), *enumerate(bare, 3)], "doc_id bigint, text string").coalesce(1)
     got = {r.doc_id: r for r in language.identify(df, language.train(docs)).collect()}
     assert got[1].n_languages == 4 and got[1].lang_pred == "aa" and got[2].shares == {}
+    assert {(r.lang_pred, r.score) for i, r in got.items() if i > 1} == {("und", 0.0)}
     assert all(abs(got[1].shares[k] - n / 100) < 0.03 for k, n in parts.items())

@@ -110,3 +110,5 @@ def test_nearest_with_ties_and_odd_vectors(spark, monkeypatch):
             assert [r.vec_id for r in mine] == best
     assert found >= 81 and {r.query_id for r in got} == set(range(0, 900, 100))
     assert N.nearest(df.limit(0), df.limit(0)).count() == 0
+    twice = df.unionByName(df)
+    assert sorted(map(tuple, N.nearest(twice, twice.where("vec_id % 100 = 0"), 10).collect())) == sorted(map(tuple, got))

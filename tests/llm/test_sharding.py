@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from synclane.llm.sharding import communication_matrix, hypergeometric, shuffle_into_shards
 
@@ -53,3 +54,11 @@ def test_small_and_clashing_tables(spark):
     assert sorted(r.slot for r in shuffle_into_shards(spark.range(3), 5).collect()) == [0, 0, 0]
     with pytest.raises(ValueError):
         shuffle_into_shards(spark.range(3).withColumnRenamed("id", "Slot"), 5)
+
+
+def test_copies_of_a_row_spread_over_all_shards_and_names_dont_clash(spark):
+    df = spark.createDataFrame([(1, 5, "a")] * 400, "_dice bigint, _block bigint, row string")
+    got = shuffle_into_shards(df, 8).collect()
+    assert {tuple(r)[:3] for r in got} == {(1, 5, "a")} and Counter(r.shard for r in got) == {i: 50 for i in range(8)}
+    mixed = shuffle_into_shards(df.unionByName(df.withColumn("_block", F.monotonically_increasing_id() + 10)), 8).collect()
+    assert min(Counter(r.shard for r in mixed if r._block == 5).values()) > 20

@@ -90,3 +90,10 @@ def test_components_of_chain_and_star(spark):
 def test_distance_beyond_the_keys_is_refused(spark, bits):
     with pytest.raises(ValueError):
         simhash.near_links(spark.range(1).select(F.col("id").alias("fp"), F.col("id").alias("rep")), bits)
+
+
+def test_rows_that_share_an_id_are_one_document(spark):
+    texts = {k: " ".join(f"{k}{i * i % 17}" for i in range(30)) for k in "abc"}
+    rows = [(3, texts["a"]), (7, texts["a"]), (7, texts["b"]), (9, texts["b"]), (8, texts["c"]), (None, texts["b"])]
+    got = simhash.near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {(r.doc_id, r.component_id) for r in got} == {(3, 3), (7, 3), (9, 3), (8, 8), (None, 3)}
