@@ -2,7 +2,9 @@
 
 ``STAGES`` lists the steps in order. Each takes (spark, docs, sf_dir) and
 returns what it keeps, with the columns of documents; the last returns packed
-sequences. ``run`` applies them, storing each step's result.
+sequences. ``run`` applies them, storing each step's result. The keys of kept
+rows grow with the corpus, so texts meet them in merge joins and never in a
+broadcast.
 """
 
 from __future__ import annotations
@@ -41,7 +43,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     order = F.struct(F.col("id").isNull().alias("no_id"), "id", "row")
     ids = docs.select(F.col("doc_id").alias("id"), F.col(key).alias("row"))
     first = ids.join(groups, F.col("row") == F.col("doc_id")).groupBy("component_id").agg(F.min(order).alias("first"))
-    return docs.join(stage(first.select(F.col("first.row").alias(key))), key, "left_semi").drop(key)
+    kept = stage(first.select(F.col("first.row").alias(key)))
+    return docs.join(kept.hint("merge"), key, "left_semi").drop(key)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,7 +54,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     sizes = stage(docs.select("doc_id", "source", F.size(words(F.col("text"))).cast("bigint").alias("size"), F.col(key).alias("row")))
     mix = mixing.whole_copies(sizes, mixing.source_targets(sizes, WEIGHTS, BUDGET, MOST), carry=["row"]).where("copies > 0")
     copies = mix.select(F.col("row").alias(key), F.explode(F.sequence(F.lit(1), "copies")))
-    return docs.join(copies, key).select(*columns)
+    return docs.join(copies.hint("merge"), key).select(*columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
