@@ -92,7 +92,8 @@ def contact_company_edges(people: DataFrame, orgs: DataFrame) -> DataFrame:
         F.col("facility_external_id").alias("_fid"), "company_external_id", "company_name",
         F.col("_o1").alias("_o2"), F.col("_o2").alias("_o3"),
     )
-    return roles.join(fc, roles["employer_id"] == fc["_fid"]).select(
+    # The roles arrive laid out by employer; the hash lets a hot one be split again.
+    return roles.join(fc, hot_key_join([roles["employer_id"]], [fc["_fid"]])).select(
         F.col("person_id").alias("contact_external_id"),
         S.person_name(F.col("first_name"), F.col("last_name")).alias("contact_name"),
         "company_external_id",

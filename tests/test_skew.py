@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from synclane.operators.dedupe import flag_first, keep_first, keep_last
+from synclane.operators.edges import contact_company_edges
 from synclane.operators.match import attach_record_ids
 from synclane.operators.reports import employer_history, shared_key_rows
 from synclane.operators.scope import roles_in_allowed_states
@@ -146,3 +147,20 @@ def test_a_hot_key_is_split_between_tasks(spark, small_partitions, rule):
     }[rule]()
     assert len(built.collect()) == (n // 2 + 1 if rule == "shared_key_rows" else n)
     assert "skew=true" in plan_text(built)
+
+
+def test_a_hot_employer_is_split_on_the_way_to_its_parent_company(spark, small_partitions):
+    n = 60_000
+    people = spark.range(0, n, 1, 8).select(
+        F.col("id").alias("person_id"), F.sha2(F.col("id").cast("string"), 256).alias("first_name"), F.lit("L").alias("last_name"),
+        F.lit("T").alias("title"), F.lit("Assisted Living Facility").alias("firm_type"), F.col("id").alias("_ord"),
+        F.when(F.col("id") % 2 == 0, F.lit(1)).otherwise(F.col("id")).cast("long").alias("employer_id"))
+    # Every facility is its own parent company.
+    orgs = spark.range(0, n, 1, 8).select(
+        F.col("id").alias("external_id"), F.col("id").alias("network_id"), F.lit("N").alias("name"), F.lit("N").alias("network_name"),
+        F.lit("Assisted Living Facility").alias("subtype"), F.lit("Active").alias("status"), F.lit("").alias("ccn"),
+        F.lit("TX").alias("state"), F.col("id").alias("_ord"))
+    links = contact_company_edges(people, orgs)
+    assert len(links.collect()) == n
+    # Both the lookup of the employer's state and the join with its parents.
+    assert plan_text(links).count("skew=true") >= 2
