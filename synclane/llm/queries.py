@@ -7,16 +7,13 @@ other tables, and runs over whole tables and whole texts.
 from __future__ import annotations
 
 import os
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from synclane.llm import (
-    context_tree, item_search, language, licenses, merkle, mixing, neighbours, packing, sharding, simhash, sketches, token_files,
-    toxicity,
+    context_tree, item_search, language, licenses, mixing, neighbours, packing, sharding, simhash, token_files, toxicity,
 )
-from synclane.llm.neighbouring_rows import with_next
 from synclane.llm.text import in_fold, words
 from synclane.sources.sinks import output_dir
 from synclane.sources.tables import table_path
@@ -47,28 +44,6 @@ def balanced_shards(spark: SparkSession, root: str) -> DataFrame:
         F.lit(None).cast("int").alias("grown_shard"))
 
 
-def edited_text_sketches(spark: SparkSession, root: str) -> DataFrame:
-    """How a document's sketch compares with an edited copy's and with the next document's.
-
-    The copy's last quarter gives way to the start of the next document.
-    """
-    docs = read(spark, root, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    docs = docs.withColumn("hashes", sketches.word_hashes(F.col("text"))).withColumn("sketch", sketches.bottom_k(F.col("hashes")))
-    pairs = with_next(docs.drop("hashes"), "doc_id", ["text", "sketch"])
-    n, quarter = F.char_length("text"), F.floor(F.char_length("text") / 4).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), n - quarter), F.substring("next_text", F.lit(1), quarter))
-    compared = (
-        pairs.withColumn("edited", edited).withColumn("hashes", sketches.word_hashes(F.col("edited")))
-        .withColumn("edited_sketch", sketches.bottom_k(F.col("hashes")))
-    )
-    return compared.select(
-        "doc_id", n.cast("bigint").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
-        sketches.as_text(F.col("sketch")).alias("fingerprint"),
-        sketches.as_text(F.col("edited_sketch")).alias("edited_fingerprint"),
-        sketches.resemblance(F.col("sketch"), F.col("edited_sketch")).alias("near_edited"),
-        sketches.resemblance(F.col("sketch"), F.col("next_sketch")).alias("near_next"))
-
-
 # Sources weigh so much in turn, share 150% of all words, and give each document twice at most.
 WEIGHTS, BUDGET, MOST = (5, 2, 1), 1.5, 2
 
@@ -121,25 +96,6 @@ def model_scores(spark: SparkSession, root: str) -> DataFrame:
     return context_tree.score_texts(docs, docs.where(~held_out)).withColumn("held_out", held_out)
 
 
-# Every 7th document by its id's checksum is checked as if its length had been changed.
-TAMPERED = 7
-
-
-def document_manifest(spark: SparkSession, root: str) -> DataFrame:
-    """Every document checked against the root of a Merkle tree over all, some after a change."""
-    docs = read(spark, root, "documents")
-    columns = ["doc_id", "source", "lang", "n_chars", "text"]
-    changed = merkle.leaf([F.col(c) + 1 if c == "n_chars" else c for c in columns])
-    digest = merkle.leaf(columns)
-    hit = F.crc32(F.col("doc_id").cast("string")) % TAMPERED == 0
-    rows = docs.select("doc_id", "lang", digest.alias("digest"), F.when(hit, changed).alias("changed"))
-    manifest = merkle.build(rows, "lang", "doc_id")
-    checked = replace(manifest, rows=manifest.rows.withColumn("claimed", F.coalesce("changed", "digest")))
-    return merkle.prove(checked, ["doc_id", "digest"], "claimed").select(
-        "doc_id", F.col("digest").alias("leaf"), "subroot", F.lit(manifest.root).alias("root"), F.col("proof").alias("proof_sha256"),
-        "folded_root", (F.col("folded_root") == F.lit(manifest.root)).alias("verified"))
-
-
 def documents_for_items(spark: SparkSession, root: str) -> DataFrame:
     """The 50 documents that share most with each benchmark item."""
     return item_search.rank_documents(read(spark, root, "benchmark"), read(spark, root, "documents"))
