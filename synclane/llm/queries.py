@@ -93,7 +93,7 @@ def license_notices(spark: SparkSession, root: str) -> DataFrame:
 def model_scores(spark: SparkSession, root: str) -> DataFrame:
     """Log-probability of every document, learned from nine tenths of them."""
     docs, held_out = read(spark, root, "documents"), in_fold(F.col("doc_id"), 10, 0)
-    return context_tree.score_texts(docs, docs.where(~held_out)).withColumn("held_out", held_out)
+    return context_tree.score_texts(docs, ~held_out).withColumn("held_out", held_out)
 
 
 def documents_for_items(spark: SparkSession, root: str) -> DataFrame:

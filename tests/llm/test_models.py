@@ -12,15 +12,16 @@ from synclane.llm import context_tree as C
 from synclane.llm import neighbours as N
 
 
-def test_log_gamma_and_total_probability(spark):
+@pytest.mark.parametrize("weighed", [1, 200_000])
+def test_log_gamma_and_total_probability(spark, monkeypatch, weighed):
+    monkeypatch.setattr(C, "GRAMS_WEIGHED", weighed)
     x = [0.5, 1.0, 3.5, 40.0, 1e6]
-    got = [r[0] for r in spark.createDataFrame([(v,) for v in x], "x double").select(C.log_gamma(F.col("x"))).collect()]
-    assert np.allclose(got, [math.lgamma(v) for v in x])
+    assert np.allclose(C.log_gamma(np.array(x)), [math.lgamma(v) for v in x])
     _, gram = C.grams([b"banana band an".split(), [], [b"band"]])
     seen = Counter(gram.tolist())
     asked = [int.from_bytes(c) for c in (b"bana", b" band", b"xx an", b"qzxjk")]
     rows = [*seen.items(), *[(c << 8 | byte, 0) for c in asked for byte in range(256)]]
-    table = spark.createDataFrame(rows, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
+    table = spark.createDataFrame(rows, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n"), F.sum("n").alias("due"))
     got = {r.gram: r.score for r in C.gram_scores(table).collect()}
     for c in asked:
         assert sum(10 ** got[c << 8 | byte] for byte in range(256)) == pytest.approx(1)
@@ -62,12 +63,13 @@ def test_order_of_words_counts(spark, monkeypatch):
     rng = random.Random(8)
     line = "one red fox met two old owls".split()
     texts = [" ".join(line * 3) for _ in range(30)]
-    docs = spark.createDataFrame(list(enumerate([texts[0], " ".join(rng.sample(line * 3, 21))])), "doc_id bigint, text string").coalesce(1)
-    training = spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1)
-    got = {r.doc_id: r for r in C.score_texts(docs, training).collect()}
+    rows = list(enumerate([texts[0], " ".join(rng.sample(line * 3, 21)), *texts]))
+    docs, learn = spark.createDataFrame(rows, "doc_id bigint, text string").coalesce(1), F.col("doc_id") > 1
+    got = {r.doc_id: r for r in C.score_texts(docs, learn).collect()}
+    assert got[0].bits_per_byte == pytest.approx(-got[0].score * math.log2(10) / (len(texts[0]) + 2))
     assert got[0].base_score == pytest.approx(got[1].base_score) and got[0].score > got[1].score + 5
     monkeypatch.setattr(C, "COMMON_GRAMS", 20)  # so that most grams are rare
-    again = {r.doc_id: r.score for r in C.score_texts(docs, training).collect()}
+    again = {r.doc_id: r.score for r in C.score_texts(docs, learn).collect()}
     assert again == pytest.approx({i: r.score for i, r in got.items()})
 
 
@@ -77,7 +79,7 @@ def test_scores_equal_counts_made_one_by_one(spark, monkeypatch):
     texts = [" ".join(rng.choices(vocabulary, weights=range(1, 41), k=rng.randint(0, 50))) for _ in range(80)] + [None, "", "NEW Wé3 word"]
     docs = spark.createDataFrame([(i if i else None, t, 1.0) for i, t in enumerate(texts)], "doc_id bigint, text string, score double").coalesce(2)
     monkeypatch.setattr(C, "COMMON", 30)  # so that some words are rare
-    got = {r.doc_id: r for r in C.score_texts(docs, docs.where("doc_id < 60")).collect()}
+    got = {r.doc_id: r for r in C.score_texts(docs, F.col("doc_id") < 60).collect()}
     tokens = [[*(t or "").lower().split(), ""] for t in texts]
     seen = Counter(w for t in tokens[1:60] for w in t)
     total = sum(seen.values())
@@ -88,6 +90,14 @@ def test_scores_equal_counts_made_one_by_one(spark, monkeypatch):
         assert r.base_score == pytest.approx(base) and r.score < 0
 
 
+def test_nothing_to_learn_or_score(spark):
+    docs = spark.createDataFrame([(1, "a b"), (2, None), (2, "")], "doc_id bigint, text string")
+    got = C.score_texts(docs, F.lit(False)).collect()
+    assert sorted((r.doc_id, r.n_tokens, r.n_known, r.train_tokens, r.base_score) for r in got) == [(1, 3, 0, 0, 0), (2, 1, 0, 0, 0), (2, 1, 0, 0, 0)]
+    assert all(r.bits_per_byte == pytest.approx(8) for r in got)
+    assert C.score_texts(docs.limit(0), F.lit(True)).count() == 0
+
+
 def test_nearest_with_ties_and_odd_vectors(spark, monkeypatch):
     monkeypatch.setattr(N, "INDEX_ROWS", 400)
     rng = np.random.default_rng(1)
