@@ -4,9 +4,10 @@ An exact match on the comparison key wins; otherwise one key must contain the
 other. A containment join written as ``contains`` plans as a nested loop, so
 candidates come from an equi-join instead: a key that may lie inside others is
 looked up by its beginning, cut to a length from ``STEPS``, and a key that may
-hold others gives its text of each such length from every position. Each match
-is then confirmed on the text that follows. A key of n characters gives about
-2 n log2(n) rows, whatever the other keys are.
+hold others gives its text of each such length from every position. Only hashes
+of these texts meet, and each match is then confirmed on the keys themselves. A
+key of n characters gives about 2 n log2(n) short rows, whatever the other keys
+are.
 
 Only distinct keys are compared, and of the records that share a key only the
 one with the smallest id, as no other can win.
@@ -33,17 +34,10 @@ def distinct_keys(df: DataFrame, id_col: str) -> DataFrame:
 
 
 def pieces(keys: DataFrame) -> DataFrame:
-    """Every text of a step's length in each key, as (piece, rest, id, size).
-
-    ``rest`` starts with the piece and reaches past the next step, so it holds
-    any key whose beginning is the piece; ``size`` is the whole key's length.
-    """
-    sized = keys.select("id", "name_key", F.length("name_key").alias("size"))
-    steps = sized.withColumn("_n", F.explode(F.array(*map(F.lit, STEPS)))).where(F.col("_n") <= F.col("size"))
-    starts = steps.withColumn("_i", F.explode(F.sequence(F.lit(1), F.col("size") - F.col("_n") + 1)))
-    return starts.select(
-        F.substring("name_key", F.col("_i"), F.col("_n")).alias("piece"),
-        F.substring("name_key", F.col("_i"), F.least(F.col("_n"), F.lit(1 << 29)) * 2).alias("rest"), "id", "size")
+    """Every text of a step's length in each key, as (piece, id, start): its hash, its key's id and where it starts."""
+    steps = keys.withColumn("_n", F.explode(F.array(*map(F.lit, STEPS)))).where(F.col("_n") <= F.length("name_key"))
+    starts = steps.withColumn("start", F.explode(F.sequence(F.lit(1), F.length("name_key") - F.col("_n") + 1)))
+    return starts.select(F.xxhash64(F.substring("name_key", F.col("start"), F.col("_n"))).alias("piece"), "id", "start")
 
 
 def contained_pairs(inner: DataFrame, outer: DataFrame) -> DataFrame:
@@ -56,10 +50,11 @@ def contained_pairs(inner: DataFrame, outer: DataFrame) -> DataFrame:
     step = F.greatest(*[F.when(size >= n, F.lit(n)) for n in STEPS])
     probe = inner.where(size >= MIN_CONTAINED).select(
         F.col("id").alias("inner_id"), F.col("name_key").alias("inner_key"),
-        F.substring("name_key", F.lit(1), step).alias("piece"))
+        F.xxhash64(F.substring("name_key", F.lit(1), step)).alias("piece"))
+    held = F.substring("name_key", F.col("start"), F.length("inner_key"))
     return (
-        probe.join(pieces(outer), "piece").where(F.startswith("rest", "inner_key"))
-        .select("inner_id", F.col("id").alias("outer_id"), (F.col("size") - F.length("inner_key")).alias("gap"))
+        probe.join(pieces(outer), "piece").join(outer, "id").where(held == F.col("inner_key"))
+        .select("inner_id", F.col("id").alias("outer_id"), (size - F.length("inner_key")).alias("gap"))
     )
 
 

@@ -13,7 +13,8 @@ def test_long_names_give_few_rows(spark):
     name = "".join(chr(97 + i * i % 23) for i in range(700))
     source = frame(spark, [(1, name)], "external_id")
     target = frame(spark, [(7, name[100:621]), (8, name[:699] + "zz")], "record_id")
-    assert pieces(distinct_keys(source, "external_id")).count() <= 2 * 700 * math.log2(700)
+    found = pieces(distinct_keys(source, "external_id"))
+    assert found.count() <= 2 * 700 * math.log2(700) and {kind for _, kind in found.dtypes} == {"bigint", "int"}
     assert match_by_name(source, target).collect() == [(1, 7, "contains")]
 
 
