@@ -42,9 +42,9 @@ COMMON_GRAMS = 1 << 20
 SMOOTHING = 0.1
 # Distinct words, and grams, that a task remembers at a time.
 REMEMBERED = 300_000
-GRAMS_HELD = 4_000_000
+GRAMS_HELD = 2_000_000
 # Grams weighed at a time, about; those with the same last three bytes of context (2^24 at most) stay together.
-GRAMS_WEIGHED = 200_000
+GRAMS_WEIGHED = 50_000
 # Places where a gram may stand in a task's table of common grams.
 PROBES = 4
 END = b""
