@@ -47,6 +47,8 @@ GRAMS_HELD = 2_000_000
 GRAMS_WEIGHED = 50_000
 # Places where a gram may stand in a task's table of common grams.
 PROBES = 4
+# Bytes of text scored at a time, about.
+SCORED_BYTES = 300_000
 END = b""
 
 
@@ -329,7 +331,7 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
         counts, *known = shared.value
         known = GramTable(*known)
         row = TaskContext.get().partitionId() << 40
-        for batch in slices(batches):
+        for batch in slices(batches, most=SCORED_BYTES):
             texts = [byte_words(t) for t in batch.column("text").to_pylist()]
             of, gram = grams(texts)
             for text in texts:

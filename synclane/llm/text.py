@@ -39,12 +39,12 @@ def byte_words(text: str | None) -> list[bytes]:
     return text.encode("utf-8", "surrogatepass").lower().split() if text else []
 
 
-def slices(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that each holds about ``SLICE_BYTES`` of text, or one row."""
+def slices(batches: Iterator[pa.RecordBatch], text: str = "text", most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut record batches so that each holds about ``most`` bytes of text, or one row."""
     for batch in batches:
         start = size = 0
         for i, n in enumerate(pc.binary_length(batch.column(text)).to_pylist()):
-            if size and size + (n or 0) > SLICE_BYTES:
+            if size and size + (n or 0) > most:
                 yield batch.slice(start, i - start)
                 start, size = i, 0
             size += n or 0
