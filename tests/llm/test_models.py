@@ -99,7 +99,8 @@ def test_nothing_to_learn_or_score(spark):
 
 
 def test_nearest_with_ties_and_odd_vectors(spark, monkeypatch):
-    monkeypatch.setattr(N, "INDEX_ROWS", 400)
+    monkeypatch.setattr(N, "CELL_ROWS", 200)
+    monkeypatch.setattr(N, "SEARCH_VALUES", 16 * 90)  # so that cells are split
     rng = np.random.default_rng(1)
     table = rng.standard_normal((900, 16)).astype(np.float32)
     table[100:400] = table[7]  # a third of all rows are one vector
@@ -122,3 +123,27 @@ def test_nearest_with_ties_and_odd_vectors(spark, monkeypatch):
     assert N.nearest(df.limit(0), df.limit(0)).count() == 0
     twice = df.unionByName(df)
     assert sorted(map(tuple, N.nearest(twice, twice.where("vec_id % 100 = 0"), 10).collect())) == sorted(map(tuple, got))
+
+
+def test_queries_reach_a_smaller_share_of_more_cells():
+    rng = np.random.default_rng(3)
+    centres = rng.standard_normal((2000, 32)) * 4
+    reached = []
+    for n in (8_000, 80_000):
+        table = centres[rng.integers(0, n // 40, n)] + rng.standard_normal((n, 32)) * 0.3
+        points = table @ N.directions(32)
+        cell = N.cell_of(N.borders(points[::8], n // 500), points)
+        boxes = [points[cell == c] for c in np.unique(cell)]
+        low, high = np.array([b.min(0) for b in boxes]), np.array([b.max(0) for b in boxes])
+        visits = found = 0
+        for q in range(0, n, n // 40):
+            d = np.sqrt(((table - table[q]) ** 2).sum(1))
+            near = np.argsort(d)[1:11]
+            own = np.flatnonzero(cell == cell[q])
+            bound = np.sort(d[own])[10]
+            open_cells = np.unique(cell)[N.box_gaps(low, high, points[q]) <= N.REACH * bound ** 2]
+            visits += len(open_cells)
+            found += np.isin(cell[near], [*open_cells, cell[q]]).sum()
+        reached.append(visits / 40 / len(boxes))
+        assert found >= 0.95 * 400
+    assert reached[1] < 0.75 * reached[0] < 0.15
