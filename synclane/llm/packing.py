@@ -83,14 +83,16 @@ def best_fit(pieces: list[Piece], length: int, per_source: int) -> list[Bin]:
     return bins
 
 
-def pack(docs: DataFrame, length: int = SEQUENCE_WORDS, per_source: int = PIECES_OF_A_SOURCE) -> DataFrame:
+def pack(docs: DataFrame, length: int = SEQUENCE_WORDS, per_source: int = PIECES_OF_A_SOURCE,
+         cluster: str | None = None) -> DataFrame:
     """Pack every row of ``docs`` (doc_id, text, source) into sequences.
 
     One row for each piece: doc_id, source, sequence_id, slot (place in the
     sequence, from 0), first_word, n_words, sequence_words and the piece's
     text. Longer texts are cut; their pieces in order make the text again.
-    Equal texts, case and spacing aside, are one duplicate cluster and so are
-    the pieces of one text, repeated rows included. A null text is empty and
+    The integer column ``cluster``, if named, holds each row's duplicate
+    cluster. Where it is null or none is named, equal texts are one, case and
+    spacing aside. The pieces of one text belong to one cluster. A null text is empty and
     takes a slot without words; a null source is a source. Other columns are
     ignored. Nothing is shuffled: each task packs the rows it reads, a window
     at a time, and the last sequences of a task may stay partly empty.
@@ -116,17 +118,18 @@ def pack(docs: DataFrame, length: int = SEQUENCE_WORDS, per_source: int = PIECES
 
         size = 0
         for batch in slices(batches):
-            for doc_id, source, text in zip(*[batch.column(c).to_pylist() for c in ("doc_id", "source", "text")]):
+            for doc_id, source, text, known in zip(*[c.to_pylist() for c in batch.columns]):
                 words = byte_words(text)
-                cluster = xxhash.xxh64_intdigest(b" ".join(words))
-                pool += [Piece(doc_id, source, cluster, *piece) for piece in cut(text or "", len(words), length)]
+                own = (known,) if known is not None else xxhash.xxh64_intdigest(b" ".join(words))
+                pool += [Piece(doc_id, source, own, *piece) for piece in cut(text or "", len(words), length)]
             size += batch.num_rows
             if size >= WINDOW_ROWS or sum(len(p.text) for p in pool) > 40_000_000:
                 yield from flush(False)
                 size = 0
         yield from flush(True)
 
-    return docs.select(F.col("doc_id").cast("bigint"), F.col("source").cast("string"), "text").mapInArrow(run, SCHEMA)
+    known = (F.col(cluster) if cluster else F.lit(None)).cast("bigint").alias("cluster")
+    return docs.select(F.col("doc_id").cast("bigint"), F.col("source").cast("string"), "text", known).mapInArrow(run, SCHEMA)
 
 
 NAMES = ["doc_id", "source", "sequence_id", "slot", "first_word", "n_words", "sequence_words", "text"]

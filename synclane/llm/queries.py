@@ -57,8 +57,13 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
-    """Every document packed into training sequences."""
-    return packing.pack(read(spark, root, "documents")).drop("text")
+    """Every document packed into training sequences, near copies apart.
+
+    Groups grow with the corpus, so they meet the texts in a merge join.
+    """
+    docs = read(spark, root, "documents").select("doc_id", "text", "source")
+    groups = simhash.near_duplicates(docs).where("doc_id is not null").groupBy("doc_id").agg(F.min("component_id").alias("component_id"))
+    return packing.pack(docs.join(groups.hint("merge"), "doc_id", "left"), cluster="component_id").drop("text")
 
 
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:

@@ -87,3 +87,30 @@ def test_best_fit_takes_the_tightest_compatible_gap():
 
     bins = packing.best_fit([piece(0, 7, 1), piece(1, 6, 2), piece(2, 3, 1), piece(3, 3, 3)], 10, 2)
     assert [[p.doc_id for p in b.pieces] for b in bins] == [[0, 3], [1, 2]]
+
+
+def test_best_fit_equals_a_plain_search():
+    rng = random.Random(6)
+    for _ in range(30):
+        pieces = [packing.Piece(i, rng.choice("ab"), rng.randrange(12), 0, rng.randint(0, 40), "") for i in range(60)]
+        plain = []
+        for p in sorted(pieces, key=lambda p: -p.n_words):
+            fits = [(50 - sum(x.n_words for x in b), i) for i, b in enumerate(plain)
+                    if p.n_words <= 50 - sum(x.n_words for x in b) and sum(x.n_words for x in b) < 50
+                    and all(x.cluster != p.cluster for x in b) and sum(x.source == p.source for x in b) < 3]
+            if fits:
+                plain[min(fits)[1]].append(p)
+            else:
+                plain.append([p])
+        got = packing.best_fit(pieces, 50, 3)
+        assert [[p.doc_id for p in b.pieces] for b in got] == [[p.doc_id for p in b] for b in plain]
+
+
+def test_known_clusters_stay_apart(spark):
+    rows = [(i, f"text number {i}", "s", i % 9 if i % 2 else None) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string, group int")
+    held = defaultdict(list)
+    for r in packing.pack(docs, length=60, cluster="group").collect():
+        if rows[r.doc_id][3] is not None:
+            held[r.sequence_id].append(rows[r.doc_id][3])
+    assert sum(map(len, held.values())) == 100 and all(len(set(g)) == len(g) for g in held.values())
