@@ -44,7 +44,9 @@ def contained_pairs(inner: DataFrame, outer: DataFrame) -> DataFrame:
     """(inner_id, outer_id, gap) where inner's key lies inside outer's.
 
     ``gap`` is the difference of their lengths. A key found several times in
-    another gives its pair several times.
+    another gives its pair several times. The pieces are many times the keys
+    they come from, which Spark's size estimates miss, so the merge hint keeps
+    them from being broadcast.
     """
     size = F.length("name_key")
     step = F.greatest(*[F.when(size >= n, F.lit(n)) for n in STEPS])
@@ -53,7 +55,7 @@ def contained_pairs(inner: DataFrame, outer: DataFrame) -> DataFrame:
         F.xxhash64(F.substring("name_key", F.lit(1), step)).alias("piece"))
     held = F.substring("name_key", F.col("start"), F.length("inner_key"))
     return (
-        probe.join(pieces(outer), "piece").join(outer, "id").where(held == F.col("inner_key"))
+        probe.join(pieces(outer).hint("merge"), "piece").join(outer, "id").where(held == F.col("inner_key"))
         .select("inner_id", F.col("id").alias("outer_id"), (size - F.length("inner_key")).alias("gap"))
     )
 

@@ -1,8 +1,14 @@
 """Name matching stays small for long names and right at the edges of its lookup lengths."""
 
+import contextlib
+import io
 import math
 
+import pytest
+
 from synclane.operators.names import distinct_keys, match_by_name, pieces
+from synclane.plans import jobs
+from tests.scenario import write_tables
 
 
 def frame(spark, rows, id_col):
@@ -30,3 +36,23 @@ def test_equal_names_share_the_smallest_record(spark):
     target = frame(spark, [(9, "Oak Care"), (8, "oak care"), (7, None)], "record_id")
     assert sorted(match_by_name(source, target).collect(), key=lambda r: r[0]) == [
         (1, 8, "exact"), (2, 8, "exact"), (3, None, None), (4, None, None)]
+
+
+def broadcast_rows(df) -> list[str]:
+    """The plan's operators that work below a broadcast."""
+    out, below, depth = io.StringIO(), [], None
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    for line in out.getvalue().splitlines():
+        indent = len(line) - len(line.lstrip(" :+-"))
+        if depth is not None and indent > depth:
+            below.append(line)
+        else:
+            depth = indent if "BroadcastExchange" in line else None
+    return below
+
+
+@pytest.mark.parametrize("job", [jobs.containment_match_review])
+def test_name_pieces_are_not_broadcast(spark, scratch, job):
+    plan = broadcast_rows(job(spark, write_tables(spark, scratch)))
+    assert plan and not [line for line in plan if "explode" in line]
