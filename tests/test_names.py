@@ -52,7 +52,8 @@ def broadcast_rows(df) -> list[str]:
     return below
 
 
-@pytest.mark.parametrize("job", [jobs.containment_match_review, jobs.enrich_matched_records, jobs.match_by_name])
+@pytest.mark.parametrize("job", [
+    jobs.containment_match_review, jobs.enrich_matched_records, jobs.match_by_name, jobs.name_match_conflicts])
 def test_name_pieces_are_not_broadcast(spark, scratch, job):
     plan = broadcast_rows(job(spark, write_tables(spark, scratch)))
     assert plan and not [line for line in plan if "explode" in line]
