@@ -110,25 +110,27 @@ def desired_edges(orgs: DataFrame, people: DataFrame) -> DataFrame:
     """All desired links in one frame keyed by external ids.
 
     Columns: edge_type, src_external_id, dst_external_id, src_name, dst_name,
-    and ``_pos``, the derivation order of the link (used by last-wins review
-    rules).
+    and ``_pos``, the derivation order of the facility-company links (used by
+    last-wins review rules). Contact links, by far the most, have no such rule
+    and leave it null, so their rows stay short in every later shuffle.
     """
-    zero = F.lit(0).cast("bigint")
+    position = F.struct(F.array("_o1", "_o2").alias("rows"), F.lit(0).cast("bigint").alias("position"))
     fc = facility_company_edges(orgs).select(
         F.lit(FACILITY_COMPANY).alias("edge_type"),
         F.col("facility_external_id").alias("src_external_id"),
         F.col("company_external_id").alias("dst_external_id"),
         F.col("facility_name").alias("src_name"),
         F.col("company_name").alias("dst_name"),
-        F.struct(F.array("_o1", "_o2").alias("rows"), zero.alias("position")).alias("_pos"),
+        position.alias("_pos"),
     )
+    no_position = F.lit(None).cast(fc.schema["_pos"].dataType).alias("_pos")
     cf = contact_facility_edges(people, orgs).select(
         F.lit(CONTACT_FACILITY).alias("edge_type"),
         F.col("contact_external_id").alias("src_external_id"),
         F.col("facility_external_id").alias("dst_external_id"),
         F.col("contact_name").alias("src_name"),
         F.col("facility_name").alias("dst_name"),
-        F.struct(F.array("_o1").alias("rows"), zero.alias("position")).alias("_pos"),
+        no_position,
     )
     cc = contact_company_edges(people, orgs).select(
         F.lit(CONTACT_COMPANY).alias("edge_type"),
@@ -136,7 +138,7 @@ def desired_edges(orgs: DataFrame, people: DataFrame) -> DataFrame:
         F.col("company_external_id").alias("dst_external_id"),
         F.col("contact_name").alias("src_name"),
         F.col("company_name").alias("dst_name"),
-        F.struct(F.array("_o1", "_o2", "_o3").alias("rows"), zero.alias("position")).alias("_pos"),
+        no_position,
     )
     return fc.unionByName(cf).unionByName(cc)
 
@@ -188,7 +190,7 @@ def resolve_edge_ids(desired: DataFrame, inputs: Inputs) -> DataFrame:
 def resolved_edges(resolved: DataFrame) -> DataFrame:
     """Distinct (edge_type, record_id, association_id) of fully resolved links.
 
-    ``_pos`` is the latest derivation position of each pair.
+    ``_pos`` is the latest derivation position of each pair, if its type has one.
     """
     return (
         resolved.where("resolved")
@@ -249,10 +251,10 @@ def stale_links(current: DataFrame, inputs: Inputs) -> DataFrame:
 
 
 def current_edges(current: DataFrame) -> DataFrame:
-    """Distinct current links, with the latest (row, list position) of each."""
+    """Distinct current links, with the latest (row, list position) of each facility-company link."""
+    position = F.struct(F.array(ORD).alias("rows"), F.col("position").cast("bigint").alias("position"))
     return current.groupBy("edge_type", "record_id", "association_id").agg(
-        F.max(F.struct(F.array(ORD).alias("rows"), F.col("position").cast("bigint").alias("position"))).alias("_pos")
-    )
+        F.max(F.when(F.col("edge_type") == FACILITY_COMPANY, position)).alias("_pos"))
 
 
 EDGE_KEY = ["edge_type", "record_id", "association_id"]

@@ -36,10 +36,10 @@ class EdgePlan:
     @cached_property
     def resolved(self) -> DataFrame:
         """Desired links with record ids, stored once: the adds, the removes,
-        the live link types and the pending links all read them."""
+        the live link types and the pending links all read them, none the names."""
         if self.resolved_table is not None:
             return self.resolved_table
-        return stage(E.resolve_edge_ids(self.desired, self.inputs))
+        return stage(E.resolve_edge_ids(self.desired.drop("src_name", "dst_name"), self.inputs))
 
     @cached_property
     def resolved_distinct(self) -> DataFrame:

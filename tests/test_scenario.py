@@ -2,8 +2,10 @@
 
 import pytest
 
+from synclane.operators import edges as E
 from synclane.operators.review import transition_review
 from synclane.plans import jobs
+from synclane.plans.edge import EdgePlan
 from synclane.sources.tables import SCHEMAS, load_inputs
 from tests.scenario import FACILITIES, TABLES, write_tables
 
@@ -126,3 +128,12 @@ def test_apply_edges_keeps_protected_changes(spark, root):
     got = dict((r["record_id"], r["company_ids"]) for r in jobs.apply_edge_changes(spark, root).collect())
     # 12 gains 22 (standard) and keeps 21, whose removal waits for review.
     assert got[12] == "21;22" and got[11] == "21;29" and got[17] == "22" and got[18] is None
+
+
+def test_stored_links_are_short(spark, scratch):
+    links = EdgePlan(load_inputs(spark, write_tables(spark, scratch)))
+    assert set(links.resolved.columns) == {
+        "edge_type", "src_external_id", "dst_external_id", "src_record_id", "dst_record_id", "resolved", "_pos"}
+    for frame in (links.resolved, links.current_distinct):
+        placed = {(r.edge_type, r._pos is not None) for r in frame.collect()}
+        assert placed == {(t, t == E.FACILITY_COMPANY) for t in E.EDGE_TYPES}
