@@ -16,7 +16,7 @@ import struct
 import uuid
 from collections.abc import Iterator
 from functools import cache
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -75,6 +75,7 @@ class Encoder(dict):
             b'"add_prefix_space":false' in state and b'"use_regex":true' in state and self.tokenizer.normalizer is None
             and not any(PLAIN.match(t) or re.search(r"\s", t) for t in added))
         self.symbols = byte_symbols()
+        self.model = self.tokenizer.model
         self.earlier: dict[str, bytes] = {}
 
     def __missing__(self, piece: str) -> bytes:
@@ -88,7 +89,9 @@ class Encoder(dict):
 
     def _ids(self, piece: str) -> bytes:
         if piece.removeprefix(" ").isalpha():  # one word, which the vocabulary's model takes as it is
-            found = self.tokenizer.model.tokenize(piece.encode().decode("latin-1").translate(self.symbols))
+            plain = piece.isascii()  # of such a word only the space has another symbol
+            symbols = piece.replace(" ", self.symbols[32]) if plain else piece.encode().decode("latin-1").translate(self.symbols)
+            found = self.model.tokenize(symbols)
             return b"".join([token.id.to_bytes(4, "little") for token in found])
         return np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
 
@@ -111,12 +114,16 @@ def pack(ids: np.ndarray, docs: pa.RecordBatch) -> bytes:
     squeeze = zstandard.ZstdCompressor(level=1).compress
     blocks, ones = [], []
     for shift in range(width - 1, -1, -1):
-        bits = (rest >> shift & 1).astype(bool)
-        for at in range(0, len(bits), BLOCK):
-            part = bits[at:at + BLOCK]
-            blocks.append(squeeze(np.packbits(part)))
-            ones.append(int(part.sum()))
-        rest = np.concatenate([rest[~bits], rest[bits]])
+        zero, one = [], []
+        for at in range(0, len(rest), BLOCK):
+            part = rest[at:at + BLOCK]
+            bits = (part & part.dtype.type(1 << shift)) != 0
+            blocks.append(squeeze(np.packbits(bits)))
+            ones.append(int(np.count_nonzero(bits)))
+            # Taking places is much faster than a mask where zeros and ones alternate.
+            zero.append(part.take(np.flatnonzero(~bits)))
+            one.append(part.take(np.flatnonzero(bits)))
+        rest = np.concatenate(zero + one)
     sink = pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, docs.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
         out.write_batch(docs)
@@ -204,10 +211,12 @@ class TokenFile:
         """All ids in order."""
         ids = np.zeros(self.size, np.uint16 if self.width <= 16 else np.uint32)
         for plane in range(self.width - 1, -1, -1):
-            bits = np.concatenate([self._block(plane, b) for b in range(self.ones.shape[1] - 1)])
-            above, zeros = np.empty_like(ids), int(self.zeros[plane])
-            above[~bits] = ids[:zeros]
-            above[bits] = ids[zeros:] | 1 << self.width - 1 - plane
+            above, zeros, digit = np.empty_like(ids), int(self.zeros[plane]), ids.dtype.type(1 << self.width - 1 - plane)
+            for block, (before, after) in enumerate(pairwise(self.ones[plane].tolist())):
+                bits, at = self._block(plane, block), block * BLOCK
+                part = above[at:at + BLOCK]
+                part[np.flatnonzero(~bits)] = ids[at - before:at + len(bits) - after]
+                part[np.flatnonzero(bits)] = ids[zeros + before:zeros + after] | digit
             ids = above
         return ids.astype("<u4")
 
