@@ -95,8 +95,9 @@ def full_sync(inputs: Inputs, root: str, pipeline: str = P.DEFAULT_PIPELINE,
         write_csv(P.update_batch(plan, entity), f"{root}/batches/{entity}_update")
     write_snapshots(plans, f"{root}/snapshots")
 
-    resolved = publish(E.resolve_edge_ids(E.desired_edges(inputs.orgs, inputs.people), inputs),
-                       f"{root}/_plans/resolved_edges")
+    # No output of the links names their ends.
+    desired = E.desired_edges(inputs.orgs, inputs.people).drop("src_name", "dst_name")
+    resolved = publish(E.resolve_edge_ids(desired, inputs), f"{root}/_plans/resolved_edges")
     edges = EdgePlan(inputs, resolved)
     changes = publish(edges.changes, f"{root}/_plans/edge_changes")
     write_csv(changes.select(*CHANGE_COLUMNS), f"{root}/edge_changes", partition_by=["tier", "action", "edge_type"])

@@ -30,6 +30,8 @@ def test_csv_exports_give_the_same_run_and_a_failed_run_leaves_it(spark, scratch
         assert a == b, name
     first = counts(run.full_sync(exported, f"{scratch}/out"))
     folder = run.latest_run(spark, f"{scratch}/out")
+    # Names would be carried through every join of the links, and no output has them.
+    assert not {"src_name", "dst_name"} & set(spark.read.parquet(f"{folder}/_plans/resolved_edges").columns)
 
     def fail(*_):
         raise OSError("stopped for the test")
