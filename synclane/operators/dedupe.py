@@ -39,6 +39,34 @@ def hot_key_join(rows: Sequence[Column], per_key: Sequence[Column], taking_part:
     return [*[a == b for a, b in zip(rows, per_key)], salt == F.xxhash64(*per_key)]
 
 
+def _first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], flags: Mapping[str, Column]) -> DataFrame:
+    """The first position of each key (``_wk0``...) among the rows of every flag (``_win_<flag>``)."""
+    pos = order_struct(order)
+    return (
+        df.filter(_any_of(flags))
+        .groupBy(*[F.col(k).alias(f"_wk{i}") for i, k in enumerate(keys)])
+        .agg(*[F.min(F.when(cond, pos)).alias(f"_win_{n}") for n, cond in flags.items()])
+    )
+
+
+def _any_of(flags: Mapping[str, Column]) -> Column:
+    taking_part = F.lit(False)
+    for cond in flags.values():
+        taking_part = taking_part | F.coalesce(cond, F.lit(False))
+    return taking_part
+
+
+def _flag_winners(df: DataFrame, keys: Sequence[str], order: Sequence[str], flags: Mapping[str, Column],
+                  winners: DataFrame) -> DataFrame:
+    """Flag the rows at the positions in ``winners``; only rows that compete are shuffled to meet them."""
+    pos, taking_part = order_struct(order), _any_of(flags)
+    on = hot_key_join([F.col(k) for k in keys], [F.col(f"_wk{i}") for i in range(len(keys))])
+    competing = df.filter(taking_part).join(winners, on, "left").select(
+        *df.columns, *[F.when(cond, pos == F.col(f"_win_{n}")).alias(n) for n, cond in flags.items()])
+    others = df.filter(~taking_part).select(*df.columns, *[F.lit(None).cast("boolean").alias(n) for n in flags])
+    return competing.unionByName(others)
+
+
 def flag_first(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                flags: Mapping[str, Column]) -> DataFrame:
     """Add one boolean column per entry of ``flags``.
@@ -52,24 +80,10 @@ def flag_first(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     one partial row per input partition through the shuffle. The join back
     carries one winner row per key: AQE broadcasts that side when it is small
     at run time and otherwise splits a skewed partition of the rows. The input
-    is read twice, so callers pass a stored frame when it is costly to compute
-    (see :func:`synclane.sources.sinks.stage`).
+    is read several times, so callers pass a stored frame when it is costly to
+    compute (see :func:`synclane.sources.sinks.stage`).
     """
-    pos = order_struct(order)
-    taking_part = F.lit(False)
-    for cond in flags.values():
-        taking_part = taking_part | F.coalesce(cond, F.lit(False))
-    winners = (
-        df.filter(taking_part)
-        .groupBy(*[F.col(k).alias(f"_wk{i}") for i, k in enumerate(keys)])
-        .agg(*[F.min(F.when(cond, pos)).alias(f"_win_{n}") for n, cond in flags.items()])
-    )
-    winner_keys = [f"_wk{i}" for i in range(len(keys))]
-    on = hot_key_join([F.col(k) for k in keys], [F.col(k) for k in winner_keys], taking_part, [F.col(c) for c in order])
-    flagged = df.join(winners, on, "left")
-    for n, cond in flags.items():
-        flagged = flagged.withColumn(n, F.when(cond, pos == F.col(f"_win_{n}")))
-    return flagged.drop(*winner_keys, *[f"_win_{n}" for n in flags])
+    return _flag_winners(df, keys, order, flags, _first_per_key(df, keys, order, flags))
 
 
 def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str] = (ORD,)) -> DataFrame:
@@ -100,10 +114,24 @@ def cascade_first(df: DataFrame, first_keys: Sequence[str], then_keys: Sequence[
     This differs from one pass over the combined key: a row that loses step 1
     cannot win step 2. Rows outside ``where`` get null. ``also`` names further
     first-wins flags over ``first_keys`` and ``order`` (as in
-    :func:`flag_first`), computed in the same pass as step 1.
+    :func:`flag_first`).
+
+    Both steps work on keys and positions alone, and whole rows meet only the
+    final winners.
     """
-    step1 = flag_first(df, first_keys, order, {**(also or {}), "_step1": where})
-    survives = F.coalesce(F.col("_step1"), F.lit(False))
-    step2 = flag_first(step1, then_keys, order, {"_step2": survives})
-    kept = F.when(where, F.coalesce(F.col("_step2"), F.lit(False)))
-    return step2.withColumn(flag, kept).drop("_step1", "_step2")
+    pos = order_struct(order)
+    first_key = F.struct(*[F.col(k).alias(f"_wk{i}") for i, k in enumerate(first_keys)])
+    then_key = F.struct(*[F.col(k).alias(f"_tk{i}") for i, k in enumerate(then_keys)])
+    step1 = (
+        df.filter(where).dropna(subset=list(first_keys)).groupBy(first_key.alias("_first_key"))
+        .agg(F.min(pos).alias("_pos"), F.min_by(then_key, pos).alias("_then_key"))
+    )
+    step2 = (
+        step1.select("*", "_then_key.*").dropna(subset=[f"_tk{i}" for i in range(len(then_keys))]).groupBy("_then_key")
+        .agg(F.min("_pos").alias(f"_win_{flag}"), F.min_by("_first_key", "_pos").alias("_first_key"))
+    )
+    winners = step2.select("_first_key.*", f"_win_{flag}")
+    if also:
+        winners = _first_per_key(df, first_keys, order, also).join(winners, [f"_wk{i}" for i in range(len(first_keys))], "full_outer")
+    flagged = _flag_winners(df, first_keys, order, {**(also or {}), flag: where}, winners)
+    return flagged.withColumn(flag, F.when(where, F.coalesce(F.col(flag), F.lit(False))))

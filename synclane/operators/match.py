@@ -67,19 +67,17 @@ def match_contacts(persons: DataFrame, contacts: DataFrame, target_cols: Sequenc
     )
     keyed = persons.withColumn("_email_key", S.email_key(F.col("email")))
     with_id = keyed.join(by_id, keyed["external_id"] == by_id["_id_key"], "left")
-    # Only people without an id match and with an email key take part in the
-    # email join; the others are spread out, so blank emails never gather on
-    # one key.
-    needs_mail = F.col("_id_rec").isNull() & F.col("_email_key").isNotNull()
-    on = hot_key_join([F.col("_email_key")], [F.col("_mail_key")], needs_mail, [F.col("external_id")])
-    joined = with_id.join(by_email, on, "left")
-    hit_id = F.col("_id_rec").isNotNull()
-    hit_mail = F.col("_mail_rec").isNotNull()
-    out = joined.select(
-        *persons.columns,
-        F.when(hit_id, F.col("_id_rec")).otherwise(F.col("_mail_rec")).alias("record_id"),
-        F.when(hit_id, F.lit("id")).when(hit_mail, F.lit("email")).alias("matched_by"),
-        *[F.when(hit_id, F.col("_id_" + c)).otherwise(F.col("_mail_" + c)).alias(prefix + c)
-          for c in target_cols],
-    )
-    return out
+    # Only people without an id match go on to the email join. Those of them
+    # without an email key are spread out, so blank emails never gather on one key.
+    has_mail = F.col("_email_key").isNotNull()
+    on = hot_key_join([F.col("_email_key")], [F.col("_mail_key")], has_mail, [F.col("external_id")])
+
+    def matched(rows: DataFrame, found: str, matched_by: str) -> DataFrame:
+        record_id = F.col(f"{found}rec")
+        return rows.select(
+            *persons.columns, record_id.alias("record_id"), F.when(record_id.isNotNull(), F.lit(matched_by)).alias("matched_by"),
+            *[F.col(found + c).alias(prefix + c) for c in target_cols])
+
+    has_id = F.col("_id_rec").isNotNull()
+    by_mail = with_id.where(~has_id).join(by_email, on, "left")
+    return matched(with_id.where(has_id), "_id_", "id").unionByName(matched(by_mail, "_mail_", "email"))

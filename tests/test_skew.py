@@ -7,14 +7,15 @@ key group through a window or a collected list.
 
 import contextlib
 import io
+import re
 from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
-from synclane.operators.dedupe import flag_first, keep_first, keep_last
+from synclane.operators.dedupe import cascade_first, flag_first, keep_first, keep_last
 from synclane.operators.edges import contact_company_edges
-from synclane.operators.match import attach_record_ids
+from synclane.operators.match import attach_record_ids, match_contacts
 from synclane.operators.reports import employer_history, shared_key_rows
 from synclane.operators.scope import roles_in_allowed_states
 
@@ -95,6 +96,30 @@ def test_rules_combine_map_side(skewed, rule):
         assert node not in text, f"{rule} plans {node}"
 
 
+def shuffles_of(df, column: str) -> int:
+    """How many shuffles of the plan carry the column."""
+    return len(re.findall(rf"\) Exchange\nInput \[\d+\]: \[[^\]]*\b{column}#", plan_text(df)))
+
+
+def test_a_cascade_shuffles_whole_rows_once(spark, small_partitions):
+    rows = [(1, 7, 0), (1, 8, 1), (2, 7, 2), (3, None, 3), (None, 9, 4), (4, 9, 5), (5, 6, 6)]
+    df = spark.createDataFrame(rows, "a long, b long, pos long").withColumn("text", F.sha2(F.col("pos").cast("string"), 256))
+    built = cascade_first(df, ["a"], ["b"], ["pos"], "kept", F.col("pos") < 6, also={"first": F.col("pos") > 0})
+    assert {r["pos"]: (r["kept"], r["first"]) for r in built.collect()} == {
+        0: (True, None), 1: (False, True), 2: (False, True), 3: (False, True), 4: (False, None), 5: (True, True), 6: (None, True)}
+    assert shuffles_of(cascade_first(df, ["a"], ["b"], ["pos"], "kept", F.lit(True)), "text") == 1
+
+
+def test_only_people_without_an_id_match_are_shuffled_by_email(spark, small_partitions):
+    people = spark.createDataFrame([(1, "a@x.org"), (2, "b@x.org"), (3, None), (4, "d@x.org")], "external_id long, email string")
+    contacts = spark.createDataFrame(
+        [("1", 10, "b@x.org", 0), (None, 11, "A@x.org", 1), ("9", 12, None, 2)], "external_id string, record_id long, email string, _ord long")
+    matched = match_contacts(people, contacts, ["email"])
+    assert {tuple(r) for r in matched.collect()} == {
+        (1, "a@x.org", 10, "id", "b@x.org"), (2, "b@x.org", 10, "email", "b@x.org"), (3, None, None, None, None), (4, "d@x.org", None, None, None)}
+    assert "Condition : isnull(_id_rec" in plan_text(matched)
+
+
 def test_employer_history_with_a_hot_person(spark):
     # Person 1 holds a third of the role rows across three employers; person 2
     # has one employer; person 3 has two, one row with a null employer.
