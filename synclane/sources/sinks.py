@@ -24,6 +24,10 @@ CSV_OPTIONS = {
 }
 
 
+# Internal tables are read back soon and whole, so they are kept small.
+TABLE_OPTIONS = {"compression": "zstd"}
+
+
 def output_dir(spark: SparkSession, name: str) -> str:
     """A folder for ``name`` on the cluster's shared checkpoint storage.
 
@@ -46,7 +50,7 @@ def stage(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     path = output_dir(spark, f"_staged/{uuid.uuid4().hex}")
-    df.write.parquet(path)
+    df.write.options(**TABLE_OPTIONS).parquet(path)
     return spark.read.parquet(path)
 
 
@@ -61,13 +65,15 @@ def csv_ready(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def write_csv(df: DataFrame, path: str, max_rows: int | None = None, partition_by: list[str] | None = None) -> None:
+def write_csv(df: DataFrame, path: str, max_rows: int | None = None, partition_by: list[str] | None = None,
+              compression: str = "none") -> None:
     """Write ``df`` as headered CSV, replacing ``path``.
 
     ``max_rows`` bounds the data rows of each file (the importer's upload
-    limit). An empty frame still gets one header-only file.
+    limit). An empty frame still gets one header-only file. ``compression``
+    names a codec such as 'gzip', for files that no importer reads.
     """
-    writer = csv_ready(df).write.mode("overwrite").options(**CSV_OPTIONS, partitionOverwriteMode="static")
+    writer = csv_ready(df).write.mode("overwrite").options(**CSV_OPTIONS, partitionOverwriteMode="static", compression=compression)
     if max_rows:
         writer = writer.option("maxRecordsPerFile", int(max_rows))
     if partition_by:
@@ -86,7 +92,7 @@ def written_schema(df: DataFrame) -> T.StructType:
 
 def write_table(df: DataFrame, path: str) -> None:
     """Write an internal table as Parquet, replacing ``path``."""
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").options(**TABLE_OPTIONS).parquet(path)
 
 
 def file_row_counts(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

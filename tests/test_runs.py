@@ -65,3 +65,14 @@ def test_other_compared_fields(spark):
     changed = Counter(f for r in entity.facility_plan(inputs, [("name", "text")]).collect() for f in r.changed_fields or [])
     usual = Counter(f for r in entity.facility_plan(inputs).collect() for f in r.changed_fields or [])
     assert changed == {"name": usual["name"]} and len(usual) > 1
+
+
+def test_gzipped_exports_keep_rows_and_order(spark, scratch):
+    # Made-up rows, one of them with a line break.
+    rows = [(i, "A\nB" if i == 3 else f"N{i}", None, None, None, "F", i, "") for i in range(40)]
+    people = spark.createDataFrame(rows, SCHEMAS["person_roles"]).repartitionByRange(3, "person_id").sortWithinPartitions("person_id")
+    write_csv(people, f"{scratch}/people.csv", compression="gzip")
+    assert all(f.endswith(".csv.gz") for f in os.listdir(f"{scratch}/people.csv") if f.startswith("part-"))
+    table = read_csv_table(spark, f"{scratch}/people.csv", "person_roles", missing=["NA"])
+    assert [tuple(r) for r in table.orderBy(ORD).drop(ORD).collect()] == rows
+    assert all(".zstd." in f for f in table.inputFiles())
