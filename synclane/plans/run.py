@@ -184,7 +184,7 @@ def write_target(df: DataFrame, path: str, table: str) -> DataFrame:
     Sorting by the carried order before the write makes the part files hold
     the rows in order, so the re-read table has the same first/last rules.
     """
-    df.orderBy("_next_ord").drop("_next_ord").write.mode("overwrite").parquet(path)
+    write_table(df.orderBy("_next_ord").drop("_next_ord"), path)
     return read_table(df.sparkSession, path, table)
 
 
@@ -218,13 +218,17 @@ def _unsettled(source: DataFrame, plan: DataFrame) -> DataFrame:
 
 
 def _next_targets(inputs: Inputs, plans: dict[str, DataFrame], changes: DataFrame, root: str) -> Inputs:
-    """Load every standard batch into the target and write the next snapshot."""
-    fac = apply_entity_plan(inputs.facilities, plans["facility"], "facility")
-    fac = apply_link_changes(fac, changes, E.FACILITY_COMPANY, "company_ids")
+    """Load every standard batch into the target and write the next snapshot.
+
+    Link changes and updates both meet the target by record id, so it is laid
+    out once for them; new records, which no link change names, come last.
+    """
+    fac = apply_link_changes(inputs.facilities, changes, E.FACILITY_COMPANY, "company_ids")
+    fac = apply_entity_plan(fac, plans["facility"], "facility")
     com = apply_entity_plan(inputs.companies, plans["company"], "company")
-    con = apply_entity_plan(inputs.contacts, plans["contact"], "contact")
-    con = apply_link_changes(con, changes, E.CONTACT_FACILITY, "facility_ids")
+    con = apply_link_changes(inputs.contacts, changes, E.CONTACT_FACILITY, "facility_ids")
     con = apply_link_changes(con, changes, E.CONTACT_COMPANY, "company_ids")
+    con = apply_entity_plan(con, plans["contact"], "contact")
     return Inputs(
         inputs.orgs, inputs.people,
         write_target(fac, f"{root}/crm_facilities", "crm_facilities"),

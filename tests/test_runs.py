@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 
 from synclane.operators import reports
 from synclane.plans import entity, run
+from synclane.plans.edge import EdgePlan
 from synclane.sources.exports import load_csv_inputs, read_csv_table
 from synclane.sources.sinks import write_csv
 from synclane.sources.tables import ORD, SCHEMAS, SchemaMismatch, load_inputs, table_path
 from tests.conftest import data_dir
+from tests.scenario import write_tables
+from tests.test_skew import shuffles_of, small_partitions
 
 
 def counts(df):
@@ -67,6 +70,14 @@ def test_other_compared_fields(spark):
     assert changed == {"name": usual["name"]} and len(usual) > 1
 
 
+def test_a_target_is_shuffled_once_for_its_links_and_updates(spark, scratch, small_partitions, monkeypatch):
+    inputs = load_inputs(spark, write_tables(spark, scratch))
+    plans = {e: run.publish(plan(inputs), f"{scratch}/plans/{e}") for e, plan in entity.ENTITY_PLANS.items()}
+    monkeypatch.setattr(run, "write_target", lambda df, *_: df)
+    loaded = run._next_targets(inputs, plans, run.publish(EdgePlan(inputs).changes, f"{scratch}/changes"), f"{scratch}/next")
+    assert [shuffles_of(df, "last_modified") for df in (loaded.facilities, loaded.companies, loaded.contacts)] == [1, 1, 1]
+
+
 def test_gzipped_exports_keep_rows_and_order(spark, scratch):
     # Made-up rows, one of them with a line break.
     rows = [(i, "A\nB" if i == 3 else f"N{i}", None, None, None, "F", i, "") for i in range(40)]
